@@ -39,15 +39,27 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)"
-_YEAR = "(?:19|[2-9][0-9])[0-9]{2}"
-_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
-_MONTH_FIRST_DATE = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ")"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# The part of a number that a decimal cast needs. The cast refuses 0e99 and takes minutes over 1e-99999999,
+# while a zero needs no exponent and four digits of one already decide between nothing and too much.
+_SIGNIFICANT_PART = r"[-+0.]++(?=[eE])|[-+0-9.]+(?:[eE][+-]?0*[0-9]{1,4})?"
 
+_YEAR = "(?:19|[2-9][0-9])[0-9][0-9]"
+_ISO_DATE = _YEAR + "-[0-9][0-9]-[0-9][0-9](?:[ T][0-9][0-9]:[0-9][0-9]:[0-9][0-9])?"
+_MONTH_FIRST_DATE = f"([0-9][0-9]?)/([0-9][0-9]?)/({_YEAR})"
 
-def _whole_cell(pattern: str) -> str:
-    """A pattern that must fill the cell, apart from padding."""
-    return rf"(?U)^\s*{pattern}\s*\z"
+# What is left of a cell without its padding and one trailing ".0", unless that is nothing or "nan".
+_CODE = r"(?Us)^\s*+(?!(?:nan)?(?:\.0)?\s*\z)(.*?)(?:\.0|(?<=\S))\s*+\z"
+
+
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's leftmost match, or null if there is none.
+
+    ``regexp_extract`` gives empty text for a miss. Wrapping it in ``nullif`` would run the pattern twice, or
+    on rows that never use the result, depending on where it stands. Here the match swallows the rest of the
+    text instead, so that the list of all matches has one entry at most.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern + "(?s).*"), group), 0)
 
 
 def strip(text: Column) -> Column:
@@ -70,13 +82,9 @@ def parse_amount(cell: Column) -> Column:
 
     Thousands separators, words, infinities and magnitudes from 1e18 give null.
     """
+    general = first_match(cell, rf"(?U)^\s*+(?={_NUMBER}\s*\z)({_SIGNIFICANT_PART})")
     # Nearly all cells hold bare digits, which take a third of the time of the general case.
-    number = F.when(cell.rlike(r"^[0-9.]+\z"), cell).when(
-        cell.rlike(_whole_cell(_MANTISSA + "(?:[eE][+-]?0*[0-9]{1,3})?")), strip(cell)
-    )
-    # A decimal cast refuses 0e99 and takes minutes over 1e-99999999. Both are plainly zero.
-    vanishes = cell.rlike(_whole_cell(_MANTISSA + "[eE][+-]?[0-9]+")) & (strip(cell).try_cast("double") == 0)
-    return F.coalesce(number.try_cast(AMOUNT), F.when(vanishes, F.lit(0).cast(AMOUNT)))
+    return F.when(cell.rlike(r"^[0-9.]+\z"), cell).otherwise(general).try_cast(AMOUNT)
 
 
 def parse_date(cell: Column, formats: Sequence[str] = ()) -> Column:
@@ -85,9 +93,11 @@ def parse_date(cell: Column, formats: Sequence[str] = ()) -> Column:
     ISO dates, with or without a time of day, and month-first ``M/d/yyyy`` dates are always understood.
     ``formats`` are Spark date patterns to try before them, such as ``d/M/yyyy`` for a day-first sender.
     """
-    month_first = _whole_cell(_MONTH_FIRST_DATE)
-    iso = F.when(cell.rlike(_whole_cell(_ISO_DATE)), strip(cell)).when(
-        cell.rlike(month_first), F.regexp_replace(cell, month_first, "$3-$1-$2")
+    month_first = rf"(?U)^\s*{_MONTH_FIRST_DATE}\s*\z"
+    iso = (
+        F.when(cell.rlike(rf"^{_ISO_DATE}\z"), cell)
+        .when(cell.rlike(month_first), F.regexp_replace(cell, month_first, "$3-$1-$2"))
+        .otherwise(first_match(cell, rf"(?U)^\s*({_ISO_DATE})\s*\z"))
     )
     days = [F.try_to_date(strip(cell), pattern) for pattern in formats]
     preferred = [F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day.cast("timestamp_ntz")) for day in days]
@@ -96,8 +106,7 @@ def parse_date(cell: Column, formats: Sequence[str] = ()) -> Column:
 
 def tidy_code(cell: Column) -> Column:
     """A trader or commodity code without padding or the ``.0`` that a spreadsheet appends to numbers."""
-    bare = F.regexp_replace(strip(unless_missing(cell)), r"\.0\z", "")
-    return F.when(cell.rlike(r"^[0-9]+\z"), cell).when(~bare.isin("", "nan"), bare)
+    return F.when(cell.rlike(r"^[0-9]+\z"), cell).otherwise(first_match(unless_missing(cell), _CODE))
 
 
 def tidy_label(cell: Column) -> Column:

@@ -11,7 +11,7 @@ that starts with a choice of words first looks ahead at one letter.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.cells import unless_empty
+from quayside.functions.cells import first_match
 from quayside.schema import AMOUNT
 
 # The layouts in which senders write a description.
@@ -27,7 +27,7 @@ CAPACITY = r"(?U)(?<![0-9])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*(ML|LTR|L)\b
 
 def _amount(figure: Column) -> Column:
     """A matched run of digits, points and commas as an amount; null if it is no number."""
-    return unless_empty(F.replace(figure, F.lit(","))).try_cast(AMOUNT)
+    return F.replace(figure, F.lit(",")).try_cast(AMOUNT)
 
 
 def searchable(description: Column) -> Column:
@@ -43,40 +43,38 @@ def phrases(wording: Column, max_words: int) -> Column:
 
 def model(text: Column) -> Column:
     """Up to four leading tokens before a bracket, slash, QTY or currency; else the first four words."""
-    delimited = unless_empty(F.regexp_extract(text, MODEL_BEFORE_DELIMITER, 1))
-    return F.coalesce(delimited, F.regexp_replace(F.regexp_extract(text, FIRST_FOUR_WORDS, 1), r"(?U)\s+", " "))
+    first_words = F.regexp_replace(F.regexp_extract(text, FIRST_FOUR_WORDS, 1), r"(?U)\s+", " ")
+    return F.coalesce(first_match(text, MODEL_BEFORE_DELIMITER), first_words)
 
 
 def quantity(text: Column) -> Column:
     """The figure after QTY or, only if there is none, the figure before a unit word."""
-    labelled = unless_empty(F.regexp_extract(text, QUANTITY_AFTER_LABEL, 1))
-    return _amount(F.coalesce(labelled, F.regexp_extract(text, QUANTITY_BEFORE_UNIT, 1)))
+    return _amount(F.coalesce(first_match(text, QUANTITY_AFTER_LABEL), first_match(text, QUANTITY_BEFORE_UNIT)))
 
 
 def unit(text: Column) -> Column:
     """The first unit that stands as a word of its own."""
-    return unless_empty(F.regexp_extract(text, UNIT_WORD, 1))
+    return first_match(text, UNIT_WORD)
 
 
 def price(text: Column) -> Column:
     """The figure after a currency or, only if there is none, a decimal before PER or a slash. Never converted."""
-    with_currency = unless_empty(F.regexp_extract(text, PRICE_AFTER_CURRENCY, 2))
-    return _amount(F.coalesce(with_currency, F.regexp_extract(text, PRICE_PER_UNIT, 1)))
+    return _amount(F.coalesce(first_match(text, PRICE_AFTER_CURRENCY, 2), first_match(text, PRICE_PER_UNIT)))
 
 
 def currency(text: Column) -> Column:
     """The currency written before the price, if any."""
-    return unless_empty(F.substring(F.regexp_extract(text, PRICE_AFTER_CURRENCY, 1), 1, 3))
+    return F.substring(first_match(text, PRICE_AFTER_CURRENCY), 1, 3)
 
 
 def capacity_value(text: Column) -> Column:
     """The first figure that is followed by ML, L or LTR."""
-    return _amount(F.regexp_extract(text, CAPACITY, 1))
+    return _amount(first_match(text, CAPACITY))
 
 
 def capacity_unit(text: Column) -> Column:
     """The unit of :func:`capacity_value`, as written."""
-    return unless_empty(F.regexp_extract(text, CAPACITY, 2))
+    return first_match(text, CAPACITY, 2)
 
 
 def model_name(parsed_model: Column) -> Column:
@@ -86,4 +84,4 @@ def model_name(parsed_model: Column) -> Column:
 
 def model_number(parsed_model: Column) -> Column:
     """The first word of a model that holds both a letter and a digit."""
-    return unless_empty(F.regexp_extract(parsed_model, r"(?U)(?<!\S)(?=\S*[0-9])(?=\S*[A-Z])\S+", 0))
+    return first_match(parsed_model, r"(?U)(?<!\S)(?=\S*[0-9])(?=\S*[A-Z])(\S+)")

@@ -2,13 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import added_up
 from quayside.sources.scratch import materialize
 
 FEATURES = ("line_count", "GrandTotal_INR", "code_count", "idle_days")
+_SPEND = FEATURES.index("GrandTotal_INR")
 
 
 def supplier_activity(lines: DataFrame) -> DataFrame:
@@ -31,7 +32,17 @@ def _with_points(activity: DataFrame) -> DataFrame:
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     scales = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
     scaled = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, scales)]
-    return activity.withColumn("point", array_to_vector(F.array(*scaled)))
+    return activity.withColumn("point", F.array(*scaled))
+
+
+def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The centres of the tightest k-means fit, or the distinct points themselves where there are too few to fit."""
+    distinct = points.select("point").distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return [row.point for row in distinct]
+    vectors = points.select(array_to_vector("point").alias("features"))
+    fits = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors) for seed in range(starts))
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
 
 
 def supplier_segments(lines: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
@@ -40,12 +51,12 @@ def supplier_segments(lines: DataFrame, segments: int = 5, starts: int = 2) -> D
     The tightest of several seeded ``starts`` is kept.
     """
     activity = supplier_activity(lines)
-    if activity.isEmpty():
-        return activity.withColumn("segment", F.lit(None).cast("int"))
     points = materialize(_with_points(activity), "supplier-points")
-    kmeans = KMeans(k=segments, featuresCol="point", predictionCol="cluster", maxIter=100, tol=0.01)
-    best = min((kmeans.setSeed(seed).fit(points) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
-    spend = [centre[FEATURES.index("GrandTotal_INR")] for centre in best.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=spend.__getitem__, reverse=True)
-    segment = F.array_position(F.lit(by_spend), F.col("cluster")).cast("int")
-    return best.transform(points).select(*activity.columns, segment.alias("segment"))
+    centres = sorted(_centres(points, segments, starts), key=lambda centre: (-centre[_SPEND], centre))
+
+    def distance(centre: list[float]) -> Column:
+        return sum(F.pow(F.col("point")[axis] - position, 2) for axis, position in enumerate(centre))
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
+    segment = F.array_position(distances, F.array_min(distances)).cast("int")
+    return points.select(*activity.columns, segment.alias("segment"))

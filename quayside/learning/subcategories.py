@@ -22,27 +22,40 @@ KEYWORD_WORDS = 2
 # more often there than overall.
 MIN_COVERAGE, MIN_LIFT = 0.6, 2.0
 
-# Two words that nearly always stand together make a better keyword than either alone.
+# Two words are one name if either stands beside the other on this share of its lines. They then make
+# a better keyword than a single word.
+MIN_COHESION = 0.85
 _PHRASE_BONUS = 1.1
 
 
-def _product_names(occurrences: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The phrases that name a product, with their ``coverage`` and a ``score`` for choosing among them."""
-    coded = F.col("subheading").isNotNull()
-    sizes = materialize(wordings.where(coded).groupBy("subheading").agg(F.sum("lines").alias("size")), "subheadings")
-    lines = F.col("lines")
-    lift = ratio("coverage", ratio(lines, sizes.agg(F.sum("size")).scalar()))
+def _phrase_usage(occurrences: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Per phrase: its coded ``lines``, its ``coverage`` of their subheadings, and the ``lift`` of that over chance."""
+    coded, lines = F.col("subheading").isNotNull(), F.col("lines")
+    sizes = materialize(wordings.where(coded).groupBy("subheading").agg(F.sum(lines).alias("size")), "subheadings")
     # Coverage asks of each line with the phrase whether another line of its subheading has it too.
+    coverage = ratio(F.sum(lines * ratio(lines - 1, F.col("size") - 1)), F.sum(lines))
     return (
         occurrences.where(coded)
         .groupBy("keyword", "subheading")
         .agg(*added_up("lines"))
         .join(sizes.where(F.col("size") > 1), "subheading")
         .groupBy("keyword")
-        .agg(ratio(F.sum(lines * ratio(lines - 1, F.col("size") - 1)), F.sum(lines)).alias("coverage"), *added_up("lines"))
-        .where((F.col("coverage") >= MIN_COVERAGE) & (lift >= MIN_LIFT))
-        .withColumn("bonus", F.when(F.col("keyword").contains(" "), _PHRASE_BONUS).otherwise(1.0))
-        .select("keyword", "coverage", F.round(F.col("coverage") * F.log(lift) * F.col("bonus"), 6).alias("score"))
+        .agg(coverage.alias("coverage"), *added_up("lines"))
+        .withColumn("lift", ratio("coverage", ratio(lines, sizes.agg(F.sum("size")).scalar())))
+    )
+
+
+def _product_names(usage: DataFrame) -> DataFrame:
+    """The phrases that name a product, with a ``score`` for choosing among several in one description."""
+    words = usage.select(F.col("keyword").alias("word"), F.col("lines").alias("word_lines"))
+    bonus = F.when(F.col("keyword").contains(" "), _PHRASE_BONUS).otherwise(1.0)
+    return (
+        usage.where((F.col("coverage") >= MIN_COVERAGE) & (F.col("lift") >= MIN_LIFT))
+        .withColumn("word", F.explode(F.split("keyword", " ")))
+        .join(words, "word")
+        .where(F.col("lines") >= MIN_COHESION * F.col("word_lines"))
+        .select("keyword", "coverage", F.round(F.col("coverage") * F.log("lift") * bonus, 6).alias("score"))
+        .distinct()
     )
 
 
@@ -67,7 +80,7 @@ def discover_subcategories(lines: DataFrame, lookup: DataFrame, rules: DataFrame
     occurrences = wordings.withColumn("keyword", F.explode(phrases(F.col("wording"), KEYWORD_WORDS))).where(
         F.length("keyword") >= 3
     )
-    names = materialize(_product_names(occurrences, wordings), "product-names")
+    names = materialize(_product_names(materialize(_phrase_usage(occurrences, wordings), "phrases")), "product-names")
     proposals = (
         occurrences.where("unclassified")
         .join(names, "keyword")

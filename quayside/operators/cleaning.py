@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampNTZType, TimestampType
 
 from quayside.functions.cells import WHITE_SPACE, parse_amount, parse_date, tidy_code, unless_missing
-from quayside.operators.frames import named, with_column_once
+from quayside.operators.frames import named, split_generated_code, with_column_once
 from quayside.schema import AMOUNT_COLUMNS, RECEIPT_COLUMNS, SHEET_COLUMNS, UNKNOWN_SUPPLIER
 
 logger = logging.getLogger(__name__)
@@ -72,9 +72,9 @@ def _present_cell(name: str) -> Column:
     return unless_missing(named(name))
 
 
-def blank_missing_markers(raw: DataFrame) -> DataFrame:
+def blank_missing_markers(raw: DataFrame, except_in: Sequence[str] = ()) -> DataFrame:
     """Make empty cells and markers such as ``N/A`` null, in expected and extra columns alike."""
-    cells = [name for name, kind in raw.dtypes if kind == "string" and name not in RECEIPT_COLUMNS]
+    cells = [name for name, kind in raw.dtypes if kind == "string" and name not in (*RECEIPT_COLUMNS, *except_in)]
     return raw.withColumns({name: _present_cell(name) for name in cells})
 
 
@@ -128,20 +128,24 @@ def supplier_key(lines: DataFrame) -> DataFrame:
     return lines.withColumn("IEC", _code("IEC")).withColumn("SUPPLIER_IEC", F.coalesce("IEC", F.lit(UNKNOWN_SUPPLIER)))
 
 
-def type_cells(snapshot: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Give every cell of a raw snapshot its type. Undated lines stay, with a null ``DATE``."""
+def type_cells(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Give every cell of a raw table its type. Undated lines stay, with a null ``DATE``."""
+    # A marker is no date, amount or code anyway, so those columns need not be searched for one.
     return (
-        snapshot.transform(coerce_date, date_formats)
+        conform_columns(raw)
+        .transform(blank_missing_markers, ("DATE", "IEC", "HS_CODE", *AMOUNT_COLUMNS))
+        .transform(coerce_date, date_formats)
         .transform(add_year)
         .transform(coerce_numerics)
         .transform(normalize_hs_code)
         .transform(supplier_key)
+        .transform(split_generated_code)
     )
 
 
 def typed_shipments(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The dated lines of a raw table, with typed cells. Equal lines all stay."""
-    return drop_undated(type_cells(raw_snapshot(raw), date_formats))
+    return drop_undated(type_cells(raw, date_formats))
 
 
 def undated_shipments(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:

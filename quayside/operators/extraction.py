@@ -23,16 +23,11 @@ _RULES = {
 
 @cache
 def _attribute(name: str) -> Column:
-    return _RULES[name](F.col("_text"))
+    return _RULES[name](descriptions.searchable(F.col("GOODS_DESCRIPTION")))
 
 
 def _extract(lines: DataFrame, *names: str) -> DataFrame:
-    """Upper-case the description once and apply the named rules to it."""
-    return (
-        lines.withColumn("_text", descriptions.searchable(F.col("GOODS_DESCRIPTION")))
-        .withColumns({name: _attribute(name) for name in names})
-        .drop("_text")
-    )
+    return lines.withColumns({name: _attribute(name) for name in names})
 
 
 def extract_model(lines: DataFrame) -> DataFrame:

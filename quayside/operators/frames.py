@@ -35,6 +35,16 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows, but what follows is compiled into a method of its own.
+
+    Spark fuses a chain of projections into one Java method, and the JVM only ever interprets a method of
+    over 8,000 bytes, several times slower. A generator starts a new method, and this one of a single row
+    lets filters and column pruning pass.
+    """
+    return with_column_once(rows, "_split", F.lit(0)).drop("_split")
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)

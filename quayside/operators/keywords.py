@@ -43,7 +43,7 @@ def _match_inline(lines: DataFrame, rules: list[Row]) -> DataFrame:
 def _match_by_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Test each distinct description against the keywords whose first characters occur in it."""
     anchors = F.concat(
-        *(F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}}))")) for size in range(1, _ANCHOR_LENGTH + 1))
+        *(F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{size}}})).")) for size in range(1, _ANCHOR_LENGTH + 1))
     )
     winners = (
         lines.select("_text")

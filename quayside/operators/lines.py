@@ -13,13 +13,14 @@ from quayside.operators.classification import classify
 from quayside.operators.cleaning import typed_shipments
 from quayside.operators.costing import avg_duty_pct, flag_duty_exceptions, unit_economics
 from quayside.operators.extraction import parse_descriptions
-from quayside.operators.frames import line_key
+from quayside.operators.frames import line_key, split_generated_code
 from quayside.schema import CLEANED_COLUMNS
 
 
 def valued_lines(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The dated lines with typed cells, parsed descriptions and costs: all that a line says by itself."""
-    return typed_shipments(raw, date_formats).transform(parse_descriptions).transform(unit_economics)
+    typed = typed_shipments(raw, date_formats)
+    return typed.transform(parse_descriptions).transform(unit_economics).transform(split_generated_code)
 
 
 def classified_lines(valued: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
     filled = sum(F.col(name).isNotNull().cast("int") * 2**bit for bit, name in enumerate(SHEET_COLUMNS))
     return (
         raw_snapshot(raw)
-        .withColumn("_filled", filled)
+        .withColumn("_FILLED", filled)
         .transform(type_cells)
         .transform(parse_descriptions)
         .transform(duty_pct)
@@ -60,7 +60,7 @@ def source_file_quality(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(~dated).alias("undated_lines"),
-            (len(SHEET_COLUMNS) - F.bit_count(F.bit_or("_filled"))).alias("empty_columns"),
+            (len(SHEET_COLUMNS) - F.bit_count(F.bit_or("_FILLED"))).alias("empty_columns"),
             *(F.count_if(dated & finding).alias(name) for name, finding in findings.items()),
         )
     )
@@ -73,7 +73,7 @@ def with_file_totals(files: DataFrame, raw: DataFrame) -> DataFrame:
         "dated_rows": F.count("DATE"),
         "GrandTotal_INR": F.sum(F.when(F.col("DATE").isNotNull(), landed_cost())),
     }
-    totals = type_cells(raw_snapshot(raw)).groupBy("file_id").agg(*(value.alias(name) for name, value in figures.items()))
+    totals = type_cells(raw).groupBy("file_id").agg(*(value.alias(name) for name, value in figures.items()))
     return files.join(totals, "file_id", "left").withColumns({name: or_zero(name) for name in figures})
 
 

@@ -69,6 +69,8 @@ def approx_frequent_models(lines: DataFrame, support: float = 0.002) -> DataFram
         .where(F.col("PARSED_MODEL") != "")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(PARSED_MODEL, {counters})").alias("sketch"))
+        # Without lines, a constant key gives no row where a global aggregate would give a broken sketch.
+        .groupBy(F.lit("all"))
         .agg(F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
     )
     return (

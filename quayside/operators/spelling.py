@@ -83,7 +83,7 @@ def _models_with_trigrams(lines: DataFrame) -> DataFrame:
         "models",
     )
     occurrences = models.withColumn(
-        "trigram", F.explode(F.array_distinct(F.regexp_extract_all("model", F.lit("(?s)(?=(.{3}))"))))
+        "trigram", F.explode(F.array_distinct(F.regexp_extract_all("model", F.lit("(?s)(?=(.{3}))."))))
     ).withColumn("trigram", F.xxhash64("trigram"))
     frequencies = materialize(occurrences.groupBy("trigram").count(), "trigram-counts")
     return (

@@ -52,7 +52,7 @@ def parse_csv_files(deliveries: DataFrame) -> Intake:
     )
     fields, expected = F.size("cells"), F.size("headers")
     fault = F.when(F.col("cells").isNull(), "broken quoting").when(
-        fields != expected, F.format_string("%d fields under %d headers", fields, expected)
+        fields != expected, F.format_string("expected %d fields, found %d", expected, fields)
     )
     return Intake(
         files=file_audit(sheets),

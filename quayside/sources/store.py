@@ -27,6 +27,10 @@ from quayside.sources import files
 from quayside.sources.tables import table_reader, write_dataset
 
 
+class NoSuchTableError(LookupError):
+    """The store holds no table of that name."""
+
+
 @dataclass(frozen=True)
 class _Table:
     fmt: str
@@ -34,11 +38,11 @@ class _Table:
     folders: list[str]
 
 
-def _find(tables: dict[str, _Table], name: str, or_empty: StructType | None) -> _Table:
+def _find(tables: dict[str, _Table], name: str, or_empty: StructType | None = None) -> _Table:
     if name in tables:
         return tables[name]
     if or_empty is None:
-        raise KeyError(f"No table {name!r} is stored; there are {sorted(tables)}")
+        raise NoSuchTableError(f"No table {name} is stored; there are: {', '.join(sorted(tables)) or 'none'}")
     return _Table("parquet", or_empty.jsonValue(), [])
 
 
@@ -61,7 +65,14 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's rows now, for tools that read the files directly."""
-        return [f"{self.path}/{folder}" for folder in self._tables[name].folders]
+        return [f"{self.path}/{folder}" for folder in _find(self._tables, name).folders]
+
+    def location(self, name: str) -> str:
+        """The one ordinary dataset that holds a table written all at once, as those of a report are."""
+        datasets = {"/".join(folder.split("/")[:2]) for folder in _find(self._tables, name).folders}
+        if len(datasets) != 1:
+            raise ValueError(f"The table {name} is spread over several changes; read it through the store")
+        return f"{self.path}/{datasets.pop()}"
 
     def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
         """The table's rows. Given a schema, a table that is not stored yet reads as empty."""
@@ -121,7 +132,9 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, fmt: str = "parquet") -> DataFrame:
         """Make these rows the whole table."""
-        self._tables[name] = self._write(name, rows, partition_by, fmt)
+        written = self._write(name, rows, partition_by, fmt)
+        # A partitioned write of no rows leaves no file, and so no trace of the columns for other tools.
+        self._tables[name] = written if written.folders else self._write(name, rows.limit(0), None, fmt)
         return self.read(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import landed_cost
-from quayside.operators.cleaning import raw_snapshot, type_cells
+from quayside.operators.cleaning import type_cells
 from quayside.operators.frames import as_doubles
 from quayside.streaming.jobs import StreamJob, appending
 
@@ -33,10 +33,10 @@ def correction_effects(
     state then holds only that interval and the prompt window, and a row that is later still is ignored.
     """
     amount = F.when(F.col("DATE").isNotNull(), landed_cost()).otherwise(0)
-    lines = type_cells(raw_snapshot(raw)).select(
+    lines = type_cells(raw).select(
         F.col("line_id").alias("received_line"), _instant("received_at").alias("received"), amount.alias("original_inr")
     )
-    changes = type_cells(raw_snapshot(corrections)).select(
+    changes = type_cells(corrections).select(
         F.col("correction_id").alias("correction_id"),
         "line_id",
         _instant("corrected_at").alias("corrected"),
