@@ -12,6 +12,7 @@ from quayside.functions.descriptions import phrases, searchable
 from quayside.functions.measures import best_by
 from quayside.operators.classification import subheading
 from quayside.operators.frames import select_once
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.trends import latest_year
 from quayside.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def predict_hs_code(lines: DataFrame) -> DataFrame:
     rules = materialize(learn_code_rules(rows.where(is_example)), "code-rules")
     return (
         _by_phrase(rows.where(~is_example))
-        .join(rules, "phrase", "left")
+        .join(broadcast_if_small(rules), "phrase", "left")
         .groupBy("line_id", "declared_subheading")
         .agg(F.max(F.struct("confidence", "predicted_subheading")).alias("rule"))
         .select("line_id", "declared_subheading", "rule.predicted_subheading", "rule.confidence")

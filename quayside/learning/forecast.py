@@ -1,19 +1,23 @@
 """Forecast monthly landed cost per main category.
 
-A single category's months are too noisy to extrapolate, so the forecast is made top-down: the trend of all
-imports, times their seasonal pattern, times the category's recent share. After the first aggregate, every
-table here has at most one row per category and month.
+A single category's months are too noisy to extrapolate, so the forecast is made top-down: the recent level
+of all imports with a damped trend, times their seasonal pattern, times the category's recent share. After the
+first aggregate, every table here has at most one row per category and month.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import added_up, month_start, or_zero, ratio
 from quayside.operators.classification import classify
 from quayside.sources.scratch import materialize
 
-# The weight of a month halves with every so many months of age.
-HALF_LIFE_MONTHS = 36
+# The weight of a month halves with every so many months of age: quickly for the level of all imports,
+# which is measured well, and slowly for the shares of the categories, which are not.
+LEVEL_HALF_LIFE, SHARE_HALF_LIFE = 6, 18
+
+# The part of the recent trend that is carried forward. Growth seldom lasts a whole year unchanged.
+TREND_DAMPING = 0.25
 
 # Older months are not learned from, and a trend needs at least this many months.
 _MEMORY_MONTHS, _MIN_TREND_MONTHS = 120, 24
@@ -22,31 +26,42 @@ _MEMORY_MONTHS, _MIN_TREND_MONTHS = 120, 24
 _SEASON_SHRINKAGE = 0.5
 
 
-def _outlook(history: DataFrame) -> DataFrame:
-    """The ``expected`` landed cost of all categories together, for each ``month`` of each ``target`` year."""
-    age, weight, amount = F.col("age"), F.col("weight"), F.col("amount")
-    overall = history.groupBy("target", "month", "age", "weight").agg(*added_up("amount"))
+def _weight(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)
+
+
+def _with_seasonal_index(overall: DataFrame) -> DataFrame:
+    """Add ``index``: how the calendar month usually compares with the twelve months around it."""
     surrounding_year = Window.partitionBy("target").orderBy("age").rangeBetween(-6, 5)
     same_month = Window.partitionBy("target", "month")
-    index = (F.sum("relative").over(same_month) + _SEASON_SHRINKAGE) / (F.count("*").over(same_month) + _SEASON_SHRINKAGE)
-    adjusted = amount / F.col("index")
+    relative = F.coalesce(ratio("amount", F.avg("amount").over(surrounding_year)), F.lit(1.0))
+    observed, years = F.sum("relative").over(same_month), F.count("*").over(same_month)
+    return overall.withColumn("relative", relative).withColumn(
+        "index", (observed + _SEASON_SHRINKAGE) / (years + _SEASON_SHRINKAGE)
+    )
+
+
+def _outlook(history: DataFrame) -> DataFrame:
+    """The ``expected`` landed cost of all categories together, for each ``month`` of each ``target`` year."""
+    age, adjusted, weight = F.col("age"), F.col("amount") / F.col("index"), _weight(LEVEL_HALF_LIFE)
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
     slope = ratio(mean(age * adjusted) - mean(age) * mean(adjusted), mean(age * age) - mean(age) * mean(age))
     fitted = (
-        overall.withColumn("relative", F.coalesce(ratio(amount, F.avg(amount).over(surrounding_year)), F.lit(1.0)))
-        .withColumn("index", index)
+        history.groupBy("target", "month", "age")
+        .agg(*added_up("amount"))
+        .transform(_with_seasonal_index)
         .groupBy("target")
         .agg(
             mean(adjusted).alias("level"),
             mean(age).alias("mean_age"),
-            or_zero(F.when(F.count("*") >= _MIN_TREND_MONTHS, slope)).alias("slope"),
+            or_zero(F.when(F.count("*") >= _MIN_TREND_MONTHS, -slope)).alias("monthly_gain"),
             F.map_from_entries(F.collect_set(F.struct("month", "index"))).alias("season"),
         )
     )
-    on_trend = F.col("level") - F.col("slope") * (F.col("mean_age") + F.col("month"))
+    on_trend = F.col("level") + TREND_DAMPING * F.col("monthly_gain") * (F.col("mean_age") + F.col("month"))
     seasonal = F.coalesce(F.try_element_at("season", "month"), F.lit(1.0))
     return fitted.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
         "target", "month", (F.greatest(on_trend, F.lit(0.0)) * seasonal).alias("expected")
@@ -71,11 +86,10 @@ def forecast_monthly_imports(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("target", targets)
         .withColumn("age", 12 * (F.col("target") - F.year("month_start")) - F.col("month"))
         .where(F.col("age").between(0, _MEMORY_MONTHS - 1))
-        .withColumn("weight", F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS))
     )
     shares = (
         history.groupBy("target", "MAIN_CATEGORY")
-        .agg(F.sum(F.col("weight") * F.col("amount")).alias("recent"))
+        .agg(F.sum(_weight(SHARE_HALF_LIFE) * F.col("amount")).alias("recent"))
         .withColumn("share", ratio("recent", F.sum("recent").over(Window.partitionBy("target"))))
     )
     is_backtest = F.col("target") == latest

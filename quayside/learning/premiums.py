@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import or_zero
+from quayside.operators.joins import broadcast_if_small, join_side
 from quayside.operators.prices import PRICE, priced_lines
 from quayside.sources.scratch import materialize, materialize_measuring
 
@@ -18,11 +19,15 @@ def _with_product(suppliers: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``probe``, the preconditioned residual, and ``product``, the system's matrix times that vector."""
     suppliers = suppliers.withColumn("probe", F.col("residual") / F.col("diagonal"))
     levels = (
-        links.join(suppliers.select("IEC", "probe"), "IEC")
+        links.join(broadcast_if_small(suppliers.select("IEC", "probe")), "IEC")
         .groupBy("PARSED_MODEL")
         .agg(F.sum(F.col("share") * F.col("probe")).alias("level"))
     )
-    absorbed = links.join(levels, "PARSED_MODEL").groupBy("IEC").agg(F.sum(F.col("lines") * F.col("level")).alias("absorbed"))
+    absorbed = (
+        links.join(join_side(levels), "PARSED_MODEL")
+        .groupBy("IEC")
+        .agg(F.sum(F.col("lines") * F.col("level")).alias("absorbed"))
+    )
     return (
         suppliers.join(absorbed, "IEC", "left")
         .withColumn("product", F.col("weight") * F.col("probe") - or_zero("absorbed"))
@@ -81,7 +86,7 @@ def supplier_price_premiums(
     models = cells.groupBy("PARSED_MODEL").agg(
         F.sum(count).alias("model_lines"), F.sum("log_sum").alias("model_log_sum")
     )
-    cells = cells.join(materialize(models, "model-levels"), "PARSED_MODEL").withColumn("share", count / F.col("model_lines"))
+    cells = cells.join(join_side(models), "PARSED_MODEL").withColumn("share", count / F.col("model_lines"))
     # The level of a model with one supplier absorbs any effect, so only shared models link the equations.
     shared = count < F.col("model_lines")
     links = materialize(cells.where(shared).select("IEC", "PARSED_MODEL", count, share), "shared-models")

@@ -4,13 +4,13 @@ The hard part is telling the name of a product from its material, finish and pac
 codes already know: a product's name stands on nearly all lines of its subheadings and on few others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.cells import unless_empty
 from quayside.functions.descriptions import phrases, searchable
 from quayside.functions.measures import added_up, best_by, ratio
 from quayside.operators.classification import classify, subheading
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.keywords import subcategory_by_keyword
 from quayside.operators.ordering import by_landed_cost, with_rank
 from quayside.schema import UNKNOWN_CATEGORY
@@ -18,6 +18,8 @@ from quayside.sources.scratch import materialize
 
 KEYWORD_WORDS = 2
 
+_NO_PLAIN_WORD = r"(?U)(?<![\w-])[\w-]*?[0-9][\w-]*|[^\w ]"
+
 # A product's name stands on at least this share of the lines of its subheadings, and this many times
 # more often there than overall.
 MIN_COVERAGE, MIN_LIFT = 0.6, 2.0
@@ -27,6 +29,10 @@ MIN_COVERAGE, MIN_LIFT = 0.6, 2.0
 MIN_COHESION = 0.85
 _PHRASE_BONUS = 1.1
 
+# A material can pass those tests too, but it is the best name only where the product's own is misspelt.
+# A proposal must be the best name on this share of the lines that have it.
+MIN_WIN_RATE = 0.5
+
 
 def _phrase_usage(occurrences: DataFrame, wordings: DataFrame) -> DataFrame:
     """Per phrase: its coded ``lines``, its ``coverage`` of their subheadings, and the ``lift`` of that over chance."""
@@ -38,7 +44,7 @@ def _phrase_usage(occurrences: DataFrame, wordings: DataFrame) -> DataFrame:
         occurrences.where(coded)
         .groupBy("keyword", "subheading")
         .agg(*added_up("lines"))
-        .join(sizes.where(F.col("size") > 1), "subheading")
+        .join(broadcast_if_small(sizes.where(F.col("size") > 1)), "subheading")
         .groupBy("keyword")
         .agg(coverage.alias("coverage"), *added_up("lines"))
         .withColumn("lift", ratio("coverage", ratio(lines, sizes.agg(F.sum("size")).scalar())))
@@ -54,46 +60,57 @@ def _product_names(usage: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(F.split("keyword", " ")))
         .join(words, "word")
         .where(F.col("lines") >= MIN_COHESION * F.col("word_lines"))
-        .select("keyword", "coverage", F.round(F.col("coverage") * F.log("lift") * bonus, 6).alias("score"))
+        .select("keyword", "lines", "coverage", F.round(F.col("coverage") * F.log("lift") * bonus, 6).alias("score"))
         .distinct()
     )
 
 
+def _wordings(classified: DataFrame) -> DataFrame:
+    """The lines added up by the plain words of their description, their subheading and whether they are classified."""
+    # Anything but a plain word leaves a double space, so that no phrase reaches across it.
+    words = F.regexp_replace(searchable(F.col("GOODS_DESCRIPTION")), _NO_PLAIN_WORD, "  ")
+    return classified.groupBy(
+        F.trim(F.regexp_replace(words, "   +", "  ")).alias("wording"),
+        F.when(F.col("HS_CODE").rlike(r"^[0-9]{6,}\z"), subheading()).alias("subheading"),
+        (F.col("rule_id").isNull() & (F.col("SUB_CATEGORY") == UNKNOWN_CATEGORY)).alias("unclassified"),
+    ).agg(F.count("*").alias("lines"), *added_up("GrandTotal_INR"))
+
+
+def _lines_won(occurrences: DataFrame, names: DataFrame) -> DataFrame:
+    """Per name: the unclassified lines in which it is the best one, and how many coded lines it wins in all."""
+
+    def unclassified(column: str) -> Column:
+        return F.when(F.col("unclassified"), F.col(column))
+
+    return (
+        occurrences.join(broadcast_if_small(names.select("keyword", "score")), "keyword")
+        .groupBy("wording", "subheading", "unclassified", "lines", "GrandTotal_INR")
+        .agg(best_by("keyword", "score").alias("keyword"))
+        .groupBy("keyword")
+        .agg(
+            F.sum(F.when(F.col("subheading").isNotNull(), F.col("lines"))).alias("wins"),
+            F.sum(unclassified("lines")).alias("line_count"),
+            F.sum(unclassified("GrandTotal_INR")).alias("GrandTotal_INR"),
+            F.regexp_replace(best_by(unclassified("wording"), "lines"), " +", " ").alias("example"),
+        )
+    )
+
+
 def discover_subcategories(lines: DataFrame, lookup: DataFrame, rules: DataFrame, min_lines: int = 3) -> DataFrame:
     """Proposed sub-categories, ranked by the landed cost that they would classify.
 
     Each unclassified line goes to the best product name in its description. ``keyword`` and ``sub_category``
-    can be added to the keyword rules as they are; ``line_count``, the landed cost and the most frequent
-    ``example`` wording help to decide whether to.
+    can be added to the keyword rules as they are; ``line_count``, the landed cost and a frequent ``example``
+    wording help to decide whether to.
     """
-    classified = subcategory_by_keyword(classify(lines, lookup), rules)
-    # Anything but a plain word leaves a double space, so that no phrase reaches across it.
-    wording = F.regexp_replace(searchable(F.col("GOODS_DESCRIPTION")), r"(?U)(?<![\w-])[\w-]*?[0-9][\w-]*|[^\w ]", "  ")
-    wordings = materialize(
-        classified.groupBy(
-            F.trim(F.regexp_replace(wording, "   +", "  ")).alias("wording"),
-            F.when(F.col("HS_CODE").rlike(r"^[0-9]{6,}\z"), subheading()).alias("subheading"),
-            (F.col("rule_id").isNull() & (F.col("SUB_CATEGORY") == UNKNOWN_CATEGORY)).alias("unclassified"),
-        ).agg(F.count("*").alias("lines"), *added_up("GrandTotal_INR")),
-        "wordings",
-    )
-    occurrences = wordings.withColumn("keyword", F.explode(phrases(F.col("wording"), KEYWORD_WORDS))).where(
-        F.length("keyword") >= 3
-    )
-    names = materialize(_product_names(materialize(_phrase_usage(occurrences, wordings), "phrases")), "product-names")
+    wordings = materialize(_wordings(subcategory_by_keyword(classify(lines, lookup), rules)), "wordings")
+    occurrences = wordings.withColumn("keyword", F.explode(phrases(F.col("wording"), KEYWORD_WORDS)))
+    usage = materialize(_phrase_usage(occurrences.where(F.length("keyword") >= 3), wordings), "phrases")
+    names = materialize(_product_names(usage), "product-names")
     proposals = (
-        occurrences.where("unclassified")
-        .join(names, "keyword")
-        .groupBy("wording", "subheading", "lines", "GrandTotal_INR")
-        .agg(best_by("keyword", "score").alias("keyword"))
-        .groupBy("keyword")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            *added_up("GrandTotal_INR"),
-            best_by(unless_empty(F.col("wording")), "lines").alias("example"),
-        )
-        .where(F.col("line_count") >= min_lines)
+        _lines_won(occurrences, names)
         .join(names, "keyword")
+        .where((F.col("line_count") >= min_lines) & (F.col("wins") >= MIN_WIN_RATE * F.col("lines")))
     )
     return with_rank(proposals, "proposal_rank", by_landed_cost("keyword")).select(
         "proposal_rank",
@@ -102,5 +119,5 @@ def discover_subcategories(lines: DataFrame, lookup: DataFrame, rules: DataFrame
         "line_count",
         "GrandTotal_INR",
         "coverage",
-        F.regexp_replace("example", " +", " ").alias("example"),
+        "example",
     )

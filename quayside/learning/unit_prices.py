@@ -12,6 +12,7 @@ from quayside.functions import descriptions
 from quayside.functions.measures import added_up, or_zero
 from quayside.operators.classification import subheading
 from quayside.operators.frames import select_once
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.trends import latest_year
 from quayside.sources.scratch import materialize
 
@@ -65,7 +66,7 @@ def predict_unit_price(lines: DataFrame) -> DataFrame:
     for group in groups:
         effect = F.col("rest") / (F.col("lines") + SHRINKAGE)
         effects = cells.groupBy(group).agg(*added_up("lines", "rest")).select(group, effect.alias("effect"))
-        effects = materialize(effects, "price-effects")
+        effects = broadcast_if_small(materialize(effects, "price-effects"))
         explained = F.col("lines") * F.col("effect")
         cells = cells.join(effects, group).withColumn("rest", F.col("rest") - explained).drop("effect")
         wanted = wanted.join(effects, group, "left")

@@ -1,13 +1,9 @@
-"""Classify rows by commodity code against the lookup.
-
-The joins carry no broadcast hint: Spark broadcasts the lookup when it has found it small enough, and
-otherwise shuffles and splits the partitions of hot codes. Either way a row is never multiplied,
-because each join meets one entry per key.
-"""
+"""Classify rows by commodity code. A row is never multiplied, because each join meets one entry per key."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_side
 from quayside.schema import LOOKUP_ATTRIBUTES, UNKNOWN_LABELS
 
 SUBHEADING_DIGITS = 6
@@ -21,7 +17,7 @@ def subheading(code: Column | str = "HS_CODE") -> Column:
 def join_hsn_exact(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the attributes of the entry with exactly the row's code. ``lookup`` has one entry per code."""
     entries = lookup.select(F.col("HS_CODE").alias("_listed_code"), *LOOKUP_ATTRIBUTES)
-    return rows.join(entries, F.col("HS_CODE") == F.col("_listed_code"), "left").drop("_listed_code")
+    return rows.join(join_side(entries), F.col("HS_CODE") == F.col("_listed_code"), "left").drop("_listed_code")
 
 
 def join_hsn_prefix(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def join_hsn_prefix(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     match_kind = F.when(~undescribed, "exact").when(F.col("_subheading").isNotNull(), "prefix").otherwise("none")
     filled = {name: F.coalesce(name, f"_fallback.{name}") for name in LOOKUP_ATTRIBUTES}
     return (
-        rows.join(fallbacks, (subheading() == F.col("_subheading")) & undescribed, "left")
+        rows.join(join_side(fallbacks), (subheading() == F.col("_subheading")) & undescribed, "left")
         .withColumns({**filled, "match_kind": match_kind})
         .drop("_subheading", "_fallback")
     )

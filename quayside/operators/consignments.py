@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import ratio
 from quayside.operators.frames import select_once
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources.scratch import materialize
 
 MIN_TOGETHER = 3
@@ -54,9 +55,8 @@ def codes_imported_together(
     held = materialize(_consignment_codes(lines), "consignment-codes")
     counts = materialize(held.groupBy("code").count().where(F.col("count") >= min_together), "code-counts")
     sizes = held.groupBy("consignment").agg(F.count("*").alias("size"))
-    members = materialize(
-        held.join(counts, "code", "left_semi").join(sizes.where(F.col("size") > 1), "consignment"), "pairable-codes"
-    )
+    frequent = held.join(broadcast_if_small(counts), "code", "left_semi")
+    members = materialize(frequent.join(sizes.where(F.col("size") > 1), "consignment"), "pairable-codes")
 
     place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "consignment"))
     largest = members.withColumn("place", place).where(F.col("place") < min_together).select("code", "consignment")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import comparable, ratio
 from quayside.operators.frames import line_key, select_once
+from quayside.operators.joins import join_side
 from quayside.schema import FIRST_YEAR, LAST_YEAR
 
 
@@ -40,7 +41,7 @@ def with_rate_in_force(lines: DataFrame, periods: DataFrame, currency: Column, n
     day = F.col("DATE").cast("date")
     in_force = (day >= F.col("_from")) & (F.col("_until").isNull() | (day < F.col("_until")))
     same_key = (currency == F.col("_currency")) & (F.year(day) == F.col("_year"))
-    return lines.join(by_year, same_key & in_force, "left").select(*lines.columns, name)
+    return lines.join(join_side(by_year), same_key & in_force, "left").select(*lines.columns, name)
 
 
 def described_prices_converted(lines: DataFrame, rates: DataFrame) -> DataFrame:

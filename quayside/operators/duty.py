@@ -7,6 +7,7 @@ from quayside.functions.measures import comparable, mean_rate, month_start, rati
 from quayside.operators.classification import classify
 from quayside.operators.costing import flag_duty_exceptions
 from quayside.operators.frames import line_key, select_once
+from quayside.operators.joins import broadcast_if_small, join_side
 from quayside.operators.medians import group_medians
 from quayside.operators.ordering import with_running_totals
 from quayside.sources.scratch import materialize, materialize_measuring
@@ -14,8 +15,8 @@ from quayside.sources.scratch import materialize, materialize_measuring
 # A line further than three deviations plus this margin from its code's mean rate is clipped.
 CLIP_MARGIN = 0.000001
 
-# The audit sample is located in blocks of 2 ** 16 consecutive line ids.
-_BLOCK_BITS = 16
+# The audit sample is located in blocks of 2 ** 10 consecutive line ids.
+_BLOCK_BITS = 10
 
 
 def _rated(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -52,7 +53,7 @@ def duty_outliers_by_code(lines: DataFrame, tolerance: float = 0.05, min_peers:
     usual = group_medians(rated, peers, "Duty_pct", "median_rate", F.count("*").alias("peer_count"))
     gap = F.col("DUTY_PAID_INR") - F.col("median_rate") * F.col("TOTAL_VALUE_INR")
     return (
-        rated.join(materialize(usual.where(F.col("peer_count") >= min_peers), "median-rates"), peers)
+        rated.join(join_side(usual.where(F.col("peer_count") >= min_peers)), peers)
         .where(comparable(F.abs(F.col("Duty_pct") - F.col("median_rate"))) > tolerance)
         .select(*key, *peers, "SUPPLIER_IEC", "Duty_pct", "median_rate", "peer_count", gap.alias("duty_gap_inr"))
     )
@@ -115,7 +116,7 @@ def clipped_duty_thresholds(lines: DataFrame, deviations: float = 3.0, max_passe
         if not pending["codes"]:
             break
         bands = codes.where(unsettled).select("HS_CODE", "rated_lines", "low", "high")
-        kept = rates.join(bands, "HS_CODE").where(F.col("Duty_pct").between(F.col("low"), F.col("high")))
+        kept = rates.join(broadcast_if_small(bands), "HS_CODE").where(F.col("Duty_pct").between(F.col("low"), F.col("high")))
         carried = (F.max("rated_lines").alias("rated_lines"), F.lit(done).alias("rounds"))
         codes = codes.where(~unsettled).unionByName(_kept_statistics(kept, deviations, *carried))
     threshold = F.col("usual_rate") + deviations * F.col("deviation")

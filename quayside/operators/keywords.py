@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.cells import strip
 from quayside.functions.descriptions import searchable
-from quayside.sources.scratch import materialize
+from quayside.operators.joins import join_side
 
 # Up to this many keywords become one expression. Longer lists are joined to the descriptions.
 MAX_INLINE_RULES = 200
@@ -54,7 +54,7 @@ def _match_by_join(lines: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("_text")
         .agg(F.min("rule").alias("_rule"))
     )
-    return lines.join(materialize(winners, "keyword-matches"), "_text", "left")
+    return lines.join(join_side(winners), "_text", "left")
 
 
 def subcategory_by_keyword(lines: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources.scratch import materialize
 
 # The most distinct values that the exact aggregate is given for one group.
@@ -22,12 +23,18 @@ _SKETCH_ACCURACY = 4 * _GRID_STEPS
 _SHRINK_FACTOR = _GRID_STEPS // 5
 
 
+def _with_brackets(rows: DataFrame, brackets: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Add each group's bracket. Joining on one struct leaves Spark free to split a group that is aggregated next."""
+    group = F.struct(*by).alias("_group")
+    return rows.select("*", group).join(broadcast_if_small(brackets.select(group, "_low", "_high")), "_group", how)
+
+
 def _narrowed(rows: DataFrame, brackets: DataFrame, by: Sequence[str], value: Column) -> DataFrame:
     """Tighter brackets that still hold both middle values, each with a bound on the values left ``inside``."""
     inside = F.when((value > F.col("_low")) & (value < F.col("_high")), value)
     steps = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
     counted = (
-        rows.join(brackets, list(by))
+        _with_brackets(rows, brackets, by, "inner")
         .groupBy(*by, "_low", "_high")
         .agg(
             ((F.count(value) + 1) / 2 - F.count_if(value <= F.col("_low"))).alias("middle"),
@@ -78,4 +85,4 @@ def group_medians(
         brackets = materialize(_narrowed(rows, brackets, by, number), "median-brackets")
     # Small groups have no bracket, and ``least`` and ``greatest`` pass over its nulls.
     clamped = F.least(F.greatest(number, "_low"), "_high")
-    return rows.join(brackets, list(by), "left").groupBy(*by).agg(F.median(clamped).alias(name), *others)
+    return _with_brackets(rows, brackets, by, "left").groupBy(*by).agg(F.median(clamped).alias(name), *others)

@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import or_zero
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources.scratch import materialize
 
+LARGE_GROUP_ROWS = 100_000
+
+# The sample that finds large groups holds about this many rows of the smallest such group.
+_SAMPLED_ROWS = 50
 _SLICE = "_slice"
 
 
@@ -48,10 +53,9 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], by: Seq
     return with_running_totals(rows, {name: F.lit(1)}, order, by)
 
 
-def with_previous_row(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add the group's row just before this one as a struct, which is null on the group's first row."""
+def _previous_across_slices(rows: DataFrame, row: Column, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The first row of a slice takes the last row of the slice before, if that belongs to the same group."""
     sliced = _in_slices(rows, [*by, *order])
-    row = F.struct(*by, *order, *(column for column in rows.columns if column not in (*by, *order)))
     slice_ends = sliced.groupBy(_SLICE).agg(F.max(row).alias("_last"))
     carried = slice_ends.select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_carried"))
     continues_group = F.struct(*by) == F.struct(*(F.col("_carried")[key].alias(key) for key in by))
@@ -63,6 +67,27 @@ def with_previous_row(rows: DataFrame, name: str, order: Sequence[str], by: Sequ
     )
 
 
+def with_previous_row(
+    rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str], large_group: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """Add the group's row just before this one as a struct, which is null on the group's first row.
+
+    Only groups of about ``large_group`` rows or more are sliced; the others take a plain window and so a single
+    shuffle. A sample tells the two kinds apart, which affects only the cost: either way is exact.
+    """
+    rows = materialize(rows, "histories")
+    fraction = min(_SAMPLED_ROWS / large_group, 1.0)
+    sampled = rows.sample(fraction, seed=0).groupBy(*by).count()
+    large = materialize(sampled.where(F.col("count") >= fraction * large_group).select(*by), "large-groups")
+    row = F.struct(*by, *order, *(column for column in rows.columns if column not in (*by, *order)))
+    previous = F.lag(row).over(Window.partitionBy(*by).orderBy(*order))
+    if large.isEmpty():
+        return rows.withColumn(name, previous)
+    in_small, in_large = (rows.join(broadcast_if_small(large), list(by), how) for how in ("left_anti", "left_semi"))
+    both = in_small.withColumn(name, previous).unionByName(_previous_across_slices(in_large, row, name, order, by))
+    return both.select(*rows.columns, name)
+
+
 def leaders(rows: DataFrame, n: int, name: str, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows, numbered from 1 under ``name``. Each task passes on only its own first ``n``."""
     return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -10,6 +10,7 @@ from quayside.operators.cleaning import conform_columns, raw_snapshot, type_cell
 from quayside.operators.costing import duty_pct
 from quayside.operators.extraction import parse_descriptions
 from quayside.operators.frames import line_key, select_once
+from quayside.operators.joins import join_side
 from quayside.operators.ordering import by_landed_cost, with_rank
 from quayside.schema import AMOUNT_COLUMNS, SHEET_COLUMNS
 
@@ -121,7 +122,7 @@ def declared_vs_described(lines: DataFrame) -> DataFrame:
 def lookup_gaps(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """The codes that the lookup does not describe, ranked by landed cost, with hints at what they stand for."""
     undescribed = lines.where(F.col("HS_CODE").isNotNull()).join(
-        lookup.where(F.col("HSN_DESCRIPTION").isNotNull()), "HS_CODE", "left_anti"
+        join_side(lookup.where(F.col("HSN_DESCRIPTION").isNotNull())), "HS_CODE", "left_anti"
     )
     # One pass over the lines counts them both per supplier and per model.
     per_supplier = F.col("per_supplier")

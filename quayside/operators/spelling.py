@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import added_up, best_by
 from quayside.operators.components import connected_components
 from quayside.operators.frames import select_once
+from quayside.operators.joins import join_side
 from quayside.sources.scratch import materialize
 
 # The nearest-model search works through the similarities from 1 down to its threshold in this many bands.
@@ -29,7 +30,7 @@ def _one_edit_links(models: DataFrame) -> DataFrame:
     model, position = F.col("PARSED_MODEL"), F.col("position")
     numbered = models.withColumn("digits", F.regexp_replace(model, "[^0-9]+", "")).where(F.col("digits") != "")
     shared_digits = numbered.groupBy("digits").count().where(F.col("count") > 1)
-    candidates = numbered.join(shared_digits, "digits", "left_semi")
+    candidates = numbered.join(join_side(shared_digits), "digits", "left_semi")
     remainders = materialize(
         candidates.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(model))))
         .where(~model.substr(position, F.lit(1)).between("0", "9"))
@@ -66,7 +67,7 @@ def model_families(lines: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.sum("GrandTotal_INR").alias("family_inr"),
     )
-    return members.join(families, "component").select(
+    return members.join(join_side(families), "component").select(
         "PARSED_MODEL", "family_model", "family_size", "GrandTotal_INR", "family_inr"
     )
 
@@ -85,9 +86,8 @@ def _models_with_trigrams(lines: DataFrame) -> DataFrame:
     occurrences = models.withColumn(
         "trigram", F.explode(F.array_distinct(F.regexp_extract_all("model", F.lit("(?s)(?=(.{3}))."))))
     ).withColumn("trigram", F.xxhash64("trigram"))
-    frequencies = materialize(occurrences.groupBy("trigram").count(), "trigram-counts")
     return (
-        occurrences.join(frequencies, "trigram")
+        occurrences.join(join_side(occurrences.groupBy("trigram").count()), "trigram")
         .groupBy("model", "code")
         .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"))
     )

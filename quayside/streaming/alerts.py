@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import added_up, comparable, ratio
 from quayside.operators.frames import select_once
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.lines import valued_lines
 from quayside.operators.ordering import with_running_totals
 from quayside.sources.scratch import materialize
@@ -50,7 +51,7 @@ def duty_alerts(raw: DataFrame, output: str, margin: float = 0.1, min_history: i
         )
         instants = materialize(instants, "duty-histories")
         alerts = (
-            lines.join(instants.where(F.col("history_count") >= min_history), _INSTANT)
+            lines.join(broadcast_if_small(instants.where(F.col("history_count") >= min_history)), _INSTANT)
             .withColumn("history_mean", ratio("history_sum", "history_count"))
             .where(comparable(F.col("Duty_pct") - F.col("history_mean")) > margin)
         )

@@ -47,9 +47,10 @@ def test_rank_over_all_rows(spark, skewed):
     assert rows(found, "place", "key") == [(place, record[1]) for place, record in enumerate(ordered, start=1)]
 
 
-def test_previous_row(spark, skewed):
+@pytest.mark.parametrize("large_group", [1, 200, 10**6])
+def test_previous_row(spark, skewed, large_group):
     frame = spark.createDataFrame(skewed, "grp int, key int, amount int")
-    found = with_previous_row(frame, "previous", ["key"], ["grp"])
+    found = with_previous_row(frame, "previous", ["key"], ["grp"], large_group)
     assert rows(found, "grp", "key", F.col("previous.key").alias("before")) == [
         (record[0], record[1], before and before[1])
         for group in groups(skewed)
