@@ -31,7 +31,7 @@ def _with_points(activity: DataFrame) -> DataFrame:
     """Add each supplier's ``point``: the logarithms of its features, scaled to mean 0 and variance 1."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     scales = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scaled = [(log - mean) / deviation if varies else F.lit(0.0) for log, (mean, deviation, varies) in zip(logs, scales)]
+    scaled = [(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, scales)]
     return activity.withColumn("point", F.array(*scaled))
 
 

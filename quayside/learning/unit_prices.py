@@ -50,18 +50,13 @@ def predict_unit_price(lines: DataFrame) -> DataFrame:
     rows = select_once(lines, "line_id", "Year", declared, time, *(key.alias(name) for name, key in groups.items()))
     rows = materialize(rows, "price-examples")
     is_example = F.col("declared_price_usd").isNotNull() & (F.col("Year") < F.lit(latest_year(rows).first().Year))
-    log_price = F.log("declared_price_usd")
+    examples, log_price = rows.where(is_example), F.log("declared_price_usd")
 
-    level, middle, trend = (
-        rows.where(is_example)
-        .agg(F.avg(log_price), F.avg("time"), _within(or_zero(F.regr_slope(log_price, "time")), _MAX_TREND))
-        .first()
-    )
+    slope = _within(or_zero(F.regr_slope(log_price, "time")), _MAX_TREND)
+    level, middle, trend = examples.agg(F.avg(log_price), F.avg("time"), slope).first()
     baseline = F.lit(level).cast("double") + trend * _within(F.col("time") - F.lit(middle), _MAX_TREND_YEARS)
-    cells = materialize(
-        rows.where(is_example).groupBy(*groups).agg(F.count("*").alias("lines"), F.sum(log_price - baseline).alias("rest")),
-        "price-cells",
-    )
+    cells = examples.groupBy(*groups).agg(F.count("*").alias("lines"), F.sum(log_price - baseline).alias("rest"))
+    cells = materialize(cells, "price-cells")
     wanted = rows.where(~is_example).withColumn("estimate", baseline)
     for group in groups:
         effect = F.col("rest") / (F.col("lines") + SHRINKAGE)

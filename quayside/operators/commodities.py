@@ -130,25 +130,22 @@ def dashboard_cube(lines: DataFrame) -> DataFrame:
         "category": F.col("MAIN_CATEGORY"),
         "port": F.coalesce(tidy_label(F.col("PORT_CODE")), F.lit(UNKNOWN_PORT)),
     }
-    # The cube makes eight copies of each row, so it starts from subtotals per supplier and not from lines.
-    cells = lines.groupBy(*(value.alias(name) for name, value in dimensions.items()), "IEC").agg(
-        F.count("*").alias("line_count"), F.count_if("Duty_Exception").alias("exception_count"), *summary_totals()
-    )
+    counts = (F.count("*").alias("line_count"), F.count_if("Duty_Exception").alias("exception_count"))
+    additive = ("line_count", "exception_count", *SUMMARY_TOTALS)
+    keys = [value.alias(name) for name, value in dimensions.items()]
+    per_supplier = materialize(lines.groupBy(*keys, "IEC").agg(*counts, *summary_totals()), "cube-cells")
+
+    # A cube makes eight copies of each row. So sums are cubed from one row per cell, and only the distinct
+    # count, which cannot be added up, from the suppliers' bare keys.
+    summed_over = F.grouping_id().cast("int").alias("summed_over")
+    cells = per_supplier.groupBy(*dimensions).agg(*added_up(*additive))
+    sums = cells.cube(*dimensions).agg(summed_over, *added_up(*additive))
+    suppliers = per_supplier.cube(*dimensions).agg(summed_over, F.count_distinct("IEC").alias("supplier_count"))
+    labels = [F.coalesce(F.col(name).cast("string"), F.lit(ALL_LABEL)).alias(name) for name in dimensions]
     return (
-        cells.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("summed_over"),
-            F.count_distinct("IEC").alias("supplier_count"),
-            *added_up("line_count", "exception_count", *SUMMARY_TOTALS),
-        )
-        .select(
-            "summed_over",
-            *(F.coalesce(F.col(name).cast("string"), F.lit(ALL_LABEL)).alias(name) for name in dimensions),
-            "line_count",
-            "supplier_count",
-            "exception_count",
-            *SUMMARY_TOTALS,
-        )
+        sums.unionByName(suppliers, allowMissingColumns=True)
+        .groupBy("summed_over", *labels)
+        .agg(*added_up("line_count", "supplier_count", "exception_count", *SUMMARY_TOTALS))
     )
 
 

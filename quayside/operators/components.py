@@ -1,34 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node is replaced by whichever of itself and its neighbours hashes lowest. Links
-within a merged node vanish, so the graph shrinks by a constant factor: a chain of any length takes a
-logarithmic number of passes, and a hub's neighbours are only ever aggregated, never gathered.
+In each pass every node is renamed to the lowest hash among itself and its neighbours. Links within a merged
+node vanish, so the graph shrinks by a constant factor: a chain of any length takes a logarithmic number of
+passes, and a hub's neighbours are only ever aggregated, never gathered. Unrelated nodes cannot merge by
+accident, because on a single 64-bit number ``xxhash64`` is a permutation.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources.scratch import materialize
 
 
-def _representatives(links: DataFrame, seed: int) -> DataFrame:
+def _new_names(links: DataFrame) -> DataFrame:
     """For each linked ``node``, the ``component`` that it merges into in this pass."""
-    left, right = F.col("left"), F.col("right")
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), end.alias("id")) for end in (left, right)))
+    lower = F.least(F.xxhash64("left"), F.xxhash64("right"))
     return (
-        links.select(F.explode(F.array(left, right)).alias("node"), lower.alias("lower"))
+        links.select(F.explode(F.array("left", "right")).alias("node"), lower.alias("lower"))
         .groupBy("node")
-        .agg(F.min("lower")["id"].alias("component"))
+        .agg(F.min("lower").alias("component"))
     )
 
 
-def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _contracted(links: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct links that are left between different components."""
     return (
-        links.join(merged.toDF("left", "a"), "left")
-        .join(merged.toDF("right", "b"), "right")
+        links.join(broadcast_if_small(names.toDF("left", "a")), "left")
+        .join(broadcast_if_small(names.toDF("right", "b")), "right")
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"))
         .distinct()
@@ -36,18 +35,18 @@ def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` named in the ``left`` or ``right`` of a link its ``component``, one of the members."""
+    """Give each integer ``node`` in the ``left`` or ``right`` of a link the number of its ``component``."""
+    links = materialize(links.select(*(F.col(end).cast("bigint") for end in ("left", "right"))), "links")
     passes = []
-    links = materialize(links.select("left", "right"), "links")
-    for seed in count():
-        passes.append(materialize(_representatives(links, seed), "components"))
+    while not passes or not links.isEmpty():
+        passes.append(materialize(_new_names(links), "components"))
         links = materialize(_contracted(links, passes[-1]), "links")
-        if links.isEmpty():
-            break
-    # Composing from the last pass backwards keeps the joins as small as the shrunken graphs.
-    components = passes.pop()
+    # Composing from the last pass backwards keeps the joins as small as the shrunken graphs. A component
+    # that was complete early is hashed on like the others, which keeps its number apart from theirs.
+    components, finished = passes.pop(), F.col("component")
     for earlier in reversed(passes):
+        finished = F.xxhash64(finished)
         components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+            "node", F.coalesce("final", finished).alias("component")
         )
     return components

@@ -48,8 +48,9 @@ def described_prices_converted(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """The prices that descriptions give with a currency, converted to rupees and to true dollars."""
     key, periods = line_key(lines), rate_periods(rates)
     currency, price = F.col("PARSED_CURRENCY"), F.col("described_price")
+    described = F.col("PARSED_UNITPRICE_USD").cast("double").alias("described_price")
     return (
-        select_once(lines, *key, "DATE", currency, F.col("PARSED_UNITPRICE_USD").cast("double").alias("described_price"))
+        select_once(lines, *key, "DATE", currency, described)
         .where(currency.isNotNull() & price.isNotNull())
         .transform(with_rate_in_force, periods, currency, "listed_rate")
         .transform(with_rate_in_force, periods, F.lit("USD"), "dollar_rate")

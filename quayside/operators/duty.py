@@ -115,8 +115,8 @@ def clipped_duty_thresholds(lines: DataFrame, deviations: float = 3.0, max_passe
         codes, pending = materialize_measuring(codes, "clipped-rates", codes=F.count_if(unsettled))
         if not pending["codes"]:
             break
-        bands = codes.where(unsettled).select("HS_CODE", "rated_lines", "low", "high")
-        kept = rates.join(broadcast_if_small(bands), "HS_CODE").where(F.col("Duty_pct").between(F.col("low"), F.col("high")))
+        bands = broadcast_if_small(codes.where(unsettled).select("HS_CODE", "rated_lines", "low", "high"))
+        kept = rates.join(bands, "HS_CODE").where(F.col("Duty_pct").between(F.col("low"), F.col("high")))
         carried = (F.max("rated_lines").alias("rated_lines"), F.lit(done).alias("rounds"))
         codes = codes.where(~unsettled).unionByName(_kept_statistics(kept, deviations, *carried))
     threshold = F.col("usual_rate") + deviations * F.col("deviation")
@@ -134,10 +134,12 @@ def duty_audit_sample(lines: DataFrame, points: int = 100) -> DataFrame:
     """
     amount, year_total = F.col("GrandTotal_INR"), F.col("year_total")
 
+    def points_up_to(edge: Column) -> Column:
+        """The points lie at 0.5, 1.5 and so on intervals. Dividing decimals in whole numbers counts them exactly."""
+        return F.call_function("div", edge * (2 * points) + year_total, year_total * 2)
+
     def hits(end: Column) -> Column:
-        """The points on the ``amount`` that ends at ``end``, in exact arithmetic."""
-        up_to = [F.call_function("div", edge * (2 * points) + year_total, year_total * 2) for edge in (end, end - amount)]
-        return (up_to[0] - up_to[1]).cast("int")
+        return (points_up_to(end) - points_up_to(end - amount)).cast("int")
 
     block = F.shiftright("line_id", _BLOCK_BITS).alias("block")
     costed = select_once(lines, "line_id", "Year", "SUPPLIER_IEC", "GrandTotal_INR", block).where(amount > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import or_zero
-from quayside.operators.joins import broadcast_if_small
+from quayside.operators.joins import broadcast_if_small, join_side
 from quayside.sources.scratch import materialize
 
 LARGE_GROUP_ROWS = 100_000
@@ -26,6 +26,11 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Each slice was stored as one file. Hashing their numbers would give some tasks several and others none."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+
+
 def with_running_totals(
     rows: DataFrame,
     totals: Mapping[str, Column],
@@ -44,8 +49,12 @@ def with_running_totals(
     )
     last_row = Window.currentRow if including_own else -1
     so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    running = {name: F.col("_offset")[name] + or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
-    return sliced.join(offsets, [*by, _SLICE]).withColumns(running).select(*rows.columns, *totals)
+    return (
+        _one_slice_per_task(sliced)
+        .withColumns({name: or_zero(F.sum(value).over(so_far)) for name, value in totals.items()})
+        .join(join_side(offsets), [*by, _SLICE])
+        .select(*rows.columns, *((F.col("_offset")[name] + F.col(name)).alias(name) for name in totals))
+    )
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -53,14 +62,15 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], by: Seq
     return with_running_totals(rows, {name: F.lit(1)}, order, by)
 
 
-def _previous_across_slices(rows: DataFrame, row: Column, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _previous_in_slices(rows: DataFrame, row: Column, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The first row of a slice takes the last row of the slice before, if that belongs to the same group."""
     sliced = _in_slices(rows, [*by, *order])
     slice_ends = sliced.groupBy(_SLICE).agg(F.max(row).alias("_last"))
     carried = slice_ends.select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_carried"))
     continues_group = F.struct(*by) == F.struct(*(F.col("_carried")[key].alias(key) for key in by))
     return (
-        sliced.withColumn(name, F.lag(row).over(Window.partitionBy(*by, _SLICE).orderBy(*order)))
+        _one_slice_per_task(sliced)
+        .withColumn(name, F.lag(row).over(Window.partitionBy(*by, _SLICE).orderBy(*order)))
         # There is one carried row per shuffle partition at most.
         .join(F.broadcast(carried), _SLICE)
         .select(*rows.columns, F.coalesce(name, F.when(continues_group, F.col("_carried"))).alias(name))
@@ -84,7 +94,7 @@ def with_previous_row(
     if large.isEmpty():
         return rows.withColumn(name, previous)
     in_small, in_large = (rows.join(broadcast_if_small(large), list(by), how) for how in ("left_anti", "left_semi"))
-    both = in_small.withColumn(name, previous).unionByName(_previous_across_slices(in_large, row, name, order, by))
+    both = in_small.withColumn(name, previous).unionByName(_previous_in_slices(in_large, row, name, order, by))
     return both.select(*rows.columns, name)
 
 

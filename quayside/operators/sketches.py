@@ -50,8 +50,8 @@ def approx_price_quantiles(lines: DataFrame) -> DataFrame:
         select_once(lines, "HS_CODE", PRICE)
         .where(F.col("HS_CODE").isNotNull() & (F.col(PRICE) > 0))
         .groupBy("HS_CODE")
-        .agg(F.count("*").alias("price_count"), quantiles.alias("quantiles"))
-        .select("HS_CODE", "price_count", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(PRICE_QUANTILES)))
+        .agg(F.count("*").alias("price_count"), quantiles.alias("found"))
+        .select("HS_CODE", "price_count", *(F.col("found")[i].alias(name) for i, name in enumerate(PRICE_QUANTILES)))
     )
 
 

@@ -1,8 +1,6 @@
-"""Models that are spelt almost alike: families of variants, and the nearest model that has a code."""
+"""Families of models that are spelling variants of one another."""
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import added_up, best_by
@@ -11,40 +9,35 @@ from quayside.operators.frames import select_once
 from quayside.operators.joins import join_side
 from quayside.sources.scratch import materialize
 
-# The nearest-model search works through the similarities from 1 down to its threshold in this many bands.
-_SEARCH_BANDS = 3
-
 
-def _digest(text: Column) -> Column:
-    """A fixed-size stand-in for a text, so that the variants of a long model are no larger than a short one's."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+def _digest(text: Column) -> list[Column]:
+    """128 bits that stand in for a text, so that the variants of a long model are no larger than a short one's."""
+    return [F.xxhash64(F.lit(half), text).alias(f"digest_{half}") for half in (1, 2)]
 
 
 def _one_edit_links(models: DataFrame) -> DataFrame:
     """Links that connect all models with the same digits that are one edit apart, without comparing any pairs.
 
-    An edit that keeps the digits touches no digit. So each model is listed once for each other character,
-    with that character left out. Models that give the same remainder at the same position differ by a
-    replacement, and are linked to one of their number. A remainder that is itself a model marks a deletion.
+    An edit that keeps the digits touches no digit. So each model is listed once whole, at position 0, and once
+    without each of its other characters. Models that leave the same remainder are linked to that remainder if
+    it is itself a model, and otherwise to one of those that lost a character at the same position. Only so many
+    texts are one character longer than a given one, so no remainder has many models.
     """
     model, position = F.col("PARSED_MODEL"), F.col("position")
     numbered = models.withColumn("digits", F.regexp_replace(model, "[^0-9]+", "")).where(F.col("digits") != "")
     shared_digits = numbered.groupBy("digits").count().where(F.col("count") > 1)
-    candidates = numbered.join(join_side(shared_digits), "digits", "left_semi")
-    remainders = materialize(
-        candidates.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(model))))
-        .where(~model.substr(position, F.lit(1)).between("0", "9"))
-        .select("node", position, _digest(F.overlay(model, F.lit(""), position, 1)).alias("remainder")),
-        "model-remainders",
-    )
-    hubs = (
-        remainders.groupBy("remainder", "position")
-        .agg(F.min("node").alias("hub"), F.count("*").alias("variants"))
-        .where(F.col("variants") > 1)
+    remainder = F.when(position == 0, model).otherwise(F.overlay(model, F.lit(""), position, 1))
+    same_remainder = Window.partitionBy("digest_1", "digest_2").orderBy(position)
+    whole = F.min(F.when(position == 0, F.col("node"))).over(same_remainder)
+    same_position = F.min("node").over(same_remainder.rangeBetween(Window.currentRow, Window.currentRow))
+    return (
+        numbered.join(join_side(shared_digits), "digits", "left_semi")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(model))))
+        .where((position == 0) | ~model.substr(position, F.lit(1)).between("0", "9"))
+        .select("node", position, *_digest(remainder))
+        .select(F.col("node").alias("left"), F.coalesce(whole, same_position).alias("right"))
+        .where(F.col("left") != F.col("right"))
     )
-    replacements = remainders.join(hubs, ["remainder", "position"]).select("node", "hub")
-    deletions = remainders.join(models.select(F.col("node").alias("remainder")), "remainder").select("node", "remainder")
-    return replacements.union(deletions).toDF("left", "right").where(F.col("left") != F.col("right"))
 
 
 def model_families(lines: DataFrame) -> DataFrame:
@@ -57,99 +50,19 @@ def model_families(lines: DataFrame) -> DataFrame:
         .where(F.col("PARSED_MODEL") != "")
         .groupBy("PARSED_MODEL")
         .agg(F.count("*").alias("lines"), *added_up("GrandTotal_INR"))
-        .withColumn("node", _digest(F.col("PARSED_MODEL"))),
+        .withColumn("node", F.monotonically_increasing_id()),
         "models",
     )
-    members = models.join(connected_components(_one_edit_links(models)), "node", "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", "node")).drop("node"), "families")
-    families = members.groupBy("component").agg(
+    members = materialize(models.join(connected_components(_one_edit_links(models)), "node", "left"), "families")
+    linked, alone = members.where(F.col("component").isNotNull()), members.where(F.col("component").isNull())
+    families = linked.groupBy("component").agg(
         best_by("PARSED_MODEL", "lines").alias("family_model"),
         F.count("*").alias("family_size"),
         F.sum("GrandTotal_INR").alias("family_inr"),
     )
-    return members.join(join_side(families), "component").select(
-        "PARSED_MODEL", "family_model", "family_size", "GrandTotal_INR", "family_inr"
-    )
-
-
-def _models_with_trigrams(lines: DataFrame) -> DataFrame:
-    """Each ``model`` with its most frequent ``code``, if any, and its distinct ``trigrams``, rarest first."""
-    models = materialize(
-        select_once(lines, F.col("PARSED_MODEL").alias("model"), "HS_CODE")
-        .where(F.length("model") >= 3)
-        .groupBy("model", "HS_CODE")
-        .count()
-        .groupBy("model")
-        .agg(best_by("HS_CODE", "count").alias("code")),
-        "models",
-    )
-    occurrences = models.withColumn(
-        "trigram", F.explode(F.array_distinct(F.regexp_extract_all("model", F.lit("(?s)(?=(.{3}))."))))
-    ).withColumn("trigram", F.xxhash64("trigram"))
+    own_family = {"family_model": F.col("PARSED_MODEL"), "family_size": F.lit(1), "family_inr": F.col("GrandTotal_INR")}
     return (
-        occurrences.join(join_side(occurrences.groupBy("trigram").count()), "trigram")
-        .groupBy("model", "code")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"))
-    )
-
-
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
-
-
-def _leading_trigrams(models: DataFrame, threshold: float) -> DataFrame:
-    """One row per model and trigram that can be the rarest one shared with a similar enough model.
-
-    ``remaining`` counts that trigram and the more common ones, which is the most that the two can then share.
-    """
-    return (
-        models.select("*", F.size("trigrams").alias("size"), F.posexplode("trigrams").alias("place", "trigram"))
-        .withColumn("remaining", F.col("size") - F.col("place"))
-        .where(F.col("remaining") / F.col("size") >= threshold)
-        .drop("place")
-    )
-
-
-def nearest_coded_model(lines: DataFrame, threshold: float = 0.5, tolerance: float = 0.045) -> DataFrame:
-    """For each model that never had a commodity code, the most similarly spelt model that has, and its code.
-
-    Similarity is the Jaccard index of the three-character substrings. Every model that has a match of at
-    least ``threshold`` gets one within ``tolerance`` of its best; with no tolerance the search is exact.
-
-    The place of the rarest shared trigram in two models bounds their similarity (Xiao et al., WWW 2008).
-    Coded models are shelved by trigram, size and that place. Shelves are opened best bound first, and only
-    while they could still improve on the match in hand, so the crowded shelves of common words stay shut.
-    """
-    models = materialize(_models_with_trigrams(lines), "model-trigrams")
-    shelf = ["trigram", "coded_size", "coded_remaining"]
-    shelved = _leading_trigrams(models.where(F.col("code").isNotNull()), threshold).withColumnsRenamed(
-        {"model": "matched_model", "trigrams": "coded_trigrams", "size": "coded_size", "remaining": "coded_remaining"}
-    )
-    sizes = F.col("size"), F.col("coded_size")
-    probes = materialize(
-        _leading_trigrams(models.where(F.col("code").isNull()).drop("code"), threshold)
-        .join(shelved.select(*shelf).distinct(), "trigram")
-        .withColumn("bound", _jaccard(F.least("remaining", "coded_remaining"), *sizes))
-        .where(F.col("bound") >= threshold),
-        "shelf-probes",
-    )
-
-    similarity = _jaccard(F.size(F.array_intersect("trigrams", "coded_trigrams")), *sizes)
-    match = F.struct((-similarity).alias("distance"), "matched_model", "code")
-    edges = [1 - (1 - threshold) * band / _SEARCH_BANDS for band in range(_SEARCH_BANDS)]
-    best = None
-    for upper, lower in pairwise([*edges, 0]):
-        band = probes.where((F.col("bound") > lower) & (F.col("bound") <= upper))
-        if best is not None:
-            in_hand = -F.col("match.distance")
-            band = band.join(best, "model", "left").where(in_hand.isNull() | (F.col("bound") > in_hand + tolerance))
-        found = select_once(band.join(shelved, shelf), "model", match.alias("match"))
-        found = found.where(-F.col("match.distance") >= threshold)
-        found = found if best is None else found.unionByName(best)
-        best = materialize(found.groupBy("model").agg(F.min("match").alias("match")), "nearest-models")
-    return best.select(
-        F.col("model").alias("PARSED_MODEL"),
-        "match.matched_model",
-        (-F.col("match.distance")).alias("similarity"),
-        F.col("match.code").alias("suggested_code"),
+        linked.join(join_side(families), "component")
+        .unionByName(alone.withColumns(own_family))
+        .select("PARSED_MODEL", "family_model", "family_size", "GrandTotal_INR", "family_inr")
     )

@@ -109,10 +109,11 @@ def supplier_turnover(lines: DataFrame) -> DataFrame:
         F.lit(None).alias("GrandTotal_INR"),
         amount.alias("previous_year_inr"),
     )
+    standings = F.when(F.col("stays"), F.array(this_year)).otherwise(F.array(this_year, lost_next_year))
     # The last window has no partition, but it sees only four rows per year.
     last_year = F.max(F.when(F.col("status") != "lost", year)).over(Window.partitionBy())
     return (
-        active.select(F.inline(F.when(F.col("stays"), F.array(this_year)).otherwise(F.array(this_year, lost_next_year))))
+        active.select(F.inline(standings))
         .groupBy("Year", "status")
         .agg(F.count("*").alias("supplier_count"), *added_up("GrandTotal_INR", "previous_year_inr"))
         .withColumn("last_year", last_year)

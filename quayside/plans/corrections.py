@@ -42,7 +42,8 @@ def start_raw_table(store: Store, raw: DataFrame) -> None:
 
 def _latest_per_line(corrections: DataFrame) -> DataFrame:
     stamp = F.struct(*(F.col(name).alias(name) for name in ("corrected_at", "correction_id")))
-    version = F.struct(stamp.alias("stamp"), F.col("change_kind").eqNullSafe("cancel").alias("cancelled"), *SHEET_COLUMNS)
+    cancelled = F.col("change_kind").eqNullSafe("cancel")
+    version = F.struct(stamp.alias("stamp"), cancelled.alias("cancelled"), *SHEET_COLUMNS)
     return raw_snapshot(corrections).groupBy("line_id").agg(F.max_by(version, stamp).alias("version"))
 
 
@@ -68,4 +69,5 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
 def corrected_lines(store: Store) -> DataFrame:
     """The raw lines after all corrections. A line's ``origin`` is ``original``, ``replaced`` or ``added``."""
     origin = F.when(F.col("stamp").isNull(), "original").when(F.col("was_received"), "replaced").otherwise("added")
-    return store.read(CORRECTED_LINES).where(~F.col("cancelled")).select("line_id", origin.alias("origin"), *SHEET_COLUMNS)
+    standing = store.read(CORRECTED_LINES).where(~F.col("cancelled"))
+    return standing.select("line_id", origin.alias("origin"), *SHEET_COLUMNS)

@@ -92,8 +92,9 @@ def reclassify(store: Store, lookup: DataFrame) -> DataFrame:
     follows from its code alone. Nothing is applied if the row count or the grand total would change.
     """
     stored = store.read(CLASSIFIED_LINES)
-    both = classify(stored.withColumnsRenamed({name: f"old_{label}" for name, label in _CLASSIFICATION.items()}), lookup)
-    differs = F.array(*(f"old_{label}" for label in _CLASSIFICATION.values())) != F.array(*_CLASSIFICATION)
+    old_names = {name: f"old_{label}" for name, label in _CLASSIFICATION.items()}
+    both = classify(stored.withColumnsRenamed(old_names), lookup)
+    differs = F.array(*old_names.values()) != F.array(*_CLASSIFICATION)
     old_and_new = [
         column
         for name, label in _CLASSIFICATION.items()
@@ -103,7 +104,8 @@ def reclassify(store: Store, lookup: DataFrame) -> DataFrame:
     with store.change() as change:
         changes = change.replace(RECLASSIFIED_LINES, changes)
         years = [row.Year for row in changes.select("Year").distinct().collect()]
-        change.replace_partitions(CLASSIFIED_LINES, both.where(F.col("Year").isin(years)).select(*stored.columns), "Year")
+        restated = both.where(F.col("Year").isin(years)).select(*stored.columns)
+        change.replace_partitions(CLASSIFIED_LINES, restated, "Year")
         before, after = _control_totals(stored), _control_totals(change.read(CLASSIFIED_LINES))
         if before != after:
             raise ValidationError(f"Reclassifying would turn {before} into {after}")

@@ -57,7 +57,9 @@ def describe_report(store: Store) -> DataFrame:
         rows = store.read(name)
         amount = F.col("GrandTotal_INR") if "GrandTotal_INR" in rows.columns else F.lit(None).cast("double")
         return rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), stored_sum(amount).alias("grand_total_inr")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            stored_sum(amount).alias("grand_total_inr"),
         )
 
     return as_doubles(stacked(map(described, store.tables)))

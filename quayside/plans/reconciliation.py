@@ -34,7 +34,8 @@ def report_reconciliation(lines: DataFrame, report: Store) -> DataFrame:
     uncoded = F.col("HS_CODE").isNull()
     expected = {
         measure: F.struct(
-            or_zero(stored_sum(column)).alias("all"), or_zero(stored_sum(F.when(uncoded, F.col(column)))).alias("uncoded")
+            or_zero(stored_sum(column)).alias("all"),
+            or_zero(stored_sum(F.when(uncoded, F.col(column)))).alias("uncoded"),
         )
         for measure, column in _LINE_MEASURES.items()
     }

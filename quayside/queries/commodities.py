@@ -115,8 +115,8 @@ def quantity_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUANTITY_BY_UNIT_SQL = f"""{LINES_SQL}
 SELECT Year, HS_CODE,
-    CASE stated WHEN 'PIECES' THEN 'PCS' WHEN 'NOS' THEN 'PCS' WHEN 'SETS' THEN 'SET' WHEN 'KGS' THEN 'KG' ELSE stated END
-        AS unit_family,
+    CASE stated WHEN 'PIECES' THEN 'PCS' WHEN 'NOS' THEN 'PCS' WHEN 'SETS' THEN 'SET' WHEN 'KGS' THEN 'KG'
+        ELSE stated END AS unit_family,
     count(*) AS line_count, sum(QUANTITY_FINAL)::DOUBLE AS Total_Qty, sum(landed)::DOUBLE AS GrandTotal_INR,
     GrandTotal_INR / Total_Qty AS landed_per_unit_inr
 FROM (SELECT *, coalesce(nullif(upper({strip_sql("UNIT")}), ''), PARSED_UNIT, 'UNKNOWN') AS stated FROM valued)

@@ -46,7 +46,8 @@ DUTY_RATE_PERIODS_SQL = f"""{RATED_LINES_SQL}, months AS (
         AS starts
     FROM months
 ), periods AS (
-    SELECT *, max(month_start) FILTER (starts) OVER (PARTITION BY HS_CODE ORDER BY month_start) AS first_month FROM steps
+    SELECT *, max(month_start) FILTER (starts) OVER (PARTITION BY HS_CODE ORDER BY month_start) AS first_month
+    FROM steps
 )
 SELECT HS_CODE, first_month, max(month_start) AS last_month, count(*)::INT AS month_count,
     sum(lines)::BIGINT AS line_count, avg(rate) AS period_rate
@@ -84,5 +85,6 @@ DUTY_AUDIT_SAMPLE_SQL = f"""{LINES_SQL}, laid_out AS (
     FROM typed WHERE landed > 0
 )
 SELECT line_id, Year, SUPPLIER_IEC, landed::DOUBLE AS GrandTotal_INR, overall::DOUBLE / 100 AS interval_inr,
-    len([k FOR k IN range(1, 200, 2) IF k * overall > 200 * (reach - landed) AND k * overall <= 200 * reach])::INT AS hits
+    len([k FOR k IN range(1, 200, 2) IF k * overall > 200 * (reach - landed) AND k * overall <= 200 * reach])::INT
+        AS hits
 FROM laid_out WHERE hits > 0"""

@@ -130,7 +130,8 @@ WITH snapshot AS (
     FROM every_line WHERE DATE IS NOT NULL
 ), matches AS (
     SELECT *,
-        regexp_extract(text, '^([-/0-9A-Z]+({SPACE_RE}+[-/0-9A-Z]+){{0,3}}){SPACE_RE}*([(/]|QTY|USD|CNY|INR)', 1) AS head,
+        regexp_extract(text, '^([-/0-9A-Z]+({SPACE_RE}+[-/0-9A-Z]+){{0,3}}){SPACE_RE}*([(/]|QTY|USD|CNY|INR)', 1)
+            AS head,
         regexp_extract(text, 'QTY[-:{SPACES_RE}]*([0-9.,]+)', 1) AS labelled,
         regexp_extract(text, '([0-9,]+){SPACE_RE}*(PCS|PIECES|SETS?|KGS?)($|{NON_WORD_RE})', 1) AS counted,
         regexp_extract(text, '(USD:?|CNY:?|INR){SPACE_RE}*([0-9]+(?:\.[0-9]+)?)', ['currency', 'figure']) AS quoted,
@@ -138,7 +139,8 @@ WITH snapshot AS (
     FROM typed
 ), parsed AS (
     SELECT *,
-        coalesce(nullif(head, ''), array_to_string(regexp_split_to_array(text, '{SPACE_RE}+')[1:4], ' ')) AS PARSED_MODEL,
+        coalesce(nullif(head, ''), array_to_string(regexp_split_to_array(text, '{SPACE_RE}+')[1:4], ' '))
+            AS PARSED_MODEL,
         {amount_sql("replace(coalesce(nullif(labelled, ''), counted), ',', '')")} AS PARSED_QTY,
         nullif(regexp_extract(text, '(^|{NON_WORD_RE})(PCS|PIECES|SETS?|KGS?|NOS)($|{NON_WORD_RE})', 2), '')
             AS PARSED_UNIT,
@@ -150,7 +152,8 @@ WITH snapshot AS (
 ), valued AS (
     SELECT *,
         CASE WHEN QUANTITY_FINAL > 0 THEN DUTY_PAID_INR::DOUBLE / QUANTITY_FINAL::DOUBLE END AS Duty_per_unit_INR,
-        CASE WHEN QUANTITY_FINAL > 0 THEN TOTAL_VALUE_INR::DOUBLE / QUANTITY_FINAL::DOUBLE END AS UNIT_PRICE_INR_COMPUTED
+        CASE WHEN QUANTITY_FINAL > 0 THEN TOTAL_VALUE_INR::DOUBLE / QUANTITY_FINAL::DOUBLE END
+            AS UNIT_PRICE_INR_COMPUTED
     FROM parsed
 ), entries AS (
     FROM hsn_lookup QUALIFY row_number() OVER (PARTITION BY hs_code ORDER BY entry_no DESC) = 1

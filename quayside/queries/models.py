@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import models, spelling
+from quayside.operators import models, similarity, spelling
 from quayside.operators.frames import as_doubles
 from quayside.queries import inputs
 from quayside.queries.inputs import LINES_SQL
@@ -55,7 +55,8 @@ MODEL_ABC_CLASSES_SQL = f"""{LINES_SQL}, spend AS (
     FROM spend WINDOW ranking AS (ORDER BY own DESC, PARSED_MODEL)
 )
 SELECT PARSED_MODEL, own::DOUBLE AS GrandTotal_INR, model_rank, so_far::DOUBLE / overall::DOUBLE AS cumulative_share,
-    CASE WHEN so_far - own < 0.8 * overall THEN 'A' WHEN so_far - own < 0.95 * overall THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN so_far - own < 0.8 * overall THEN 'A' WHEN so_far - own < 0.95 * overall THEN 'B' ELSE 'C' END
+        AS abc_class
 FROM ranked"""
 
 
@@ -66,4 +67,4 @@ def model_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_coded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested commodity code for models that never had one, from the most similarly spelt model that has."""
-    return spelling.nearest_coded_model(inputs.valued(spark, data_dir))
+    return similarity.nearest_coded_model(inputs.valued(spark, data_dir))

@@ -19,7 +19,7 @@ def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The dates and amounts that cleaning cannot read. The lines that it drops are stored whole in ``undated_lines``."""
+    """The dates and amounts that cleaning cannot read. The lines it drops are stored whole in ``undated_lines``."""
     raw = inputs.raw(spark, data_dir)
     write_report({"undated_lines": undated_shipments(raw)}, inputs.output_folder(spark, output))
     return quality.rejected_cells(raw)
@@ -30,8 +30,8 @@ REJECTED_CELLS_SQL = f"""{LINES_SQL}, cells AS (
         unnest({["DATE", *AMOUNT_COLUMNS]}) AS column_name, unnest([DATE, {", ".join(AMOUNT_COLUMNS)}]) AS raw_value
     FROM shipments
 )
-SELECT line_id, column_name, source_file, raw_value, if({cell_sql("raw_value")} IS NULL, 'missing', 'invalid') AS reason,
-    line_dropped
+SELECT line_id, column_name, source_file, raw_value,
+    if({cell_sql("raw_value")} IS NULL, 'missing', 'invalid') AS reason, line_dropped
 FROM cells
 WHERE if(column_name = 'DATE', line_dropped, reason = 'invalid' AND {amount_sql(strip_sql("raw_value"))} IS NULL)"""
 

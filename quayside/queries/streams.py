@@ -55,7 +55,8 @@ def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per main category, in which late lines restate their own month."""
-    return _caught_up(partial(totals.monthly_totals, lookup=_fixed_lookup(spark, data_dir)), _shipments(spark, data_dir))
+    job = partial(totals.monthly_totals, lookup=_fixed_lookup(spark, data_dir))
+    return _caught_up(job, _shipments(spark, data_dir))
 
 
 STREAM_MONTHLY_TOTALS_SQL = f"""{LINES_SQL}
@@ -91,7 +92,8 @@ def stream_supplier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SUPPLIER_SPELLS_SQL = f"""{LINES_SQL}, days AS (
-    SELECT IEC, DATE::DATE AS day, count(*) AS lines, sum(landed) AS landed FROM typed WHERE IEC IS NOT NULL GROUP BY ALL
+    SELECT IEC, DATE::DATE AS day, count(*) AS lines, sum(landed) AS landed
+    FROM typed WHERE IEC IS NOT NULL GROUP BY ALL
 ), steps AS (
     SELECT *, coalesce(day - lag(day) OVER (PARTITION BY IEC ORDER BY day) > 30, true) AS starts FROM days
 )
@@ -122,7 +124,8 @@ def stream_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CORRECTION_EFFECTS_SQL = f"""{LINES_SQL}, versions AS (
     SELECT DISTINCT correction_id, line_id, corrected_at,
         if(change_kind = 'cancel' OR {date_sql("date")} IS NULL, 0,
-            coalesce({amount_sql(strip_sql("total_value_inr"))}, 0) + coalesce({amount_sql(strip_sql("duty_paid_inr"))}, 0)
+            coalesce({amount_sql(strip_sql("total_value_inr"))}, 0)
+            + coalesce({amount_sql(strip_sql("duty_paid_inr"))}, 0)
         ) AS corrected
     FROM shipment_corrections
 )

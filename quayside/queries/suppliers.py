@@ -54,8 +54,8 @@ FROM valued JOIN top_five USING (SUPPLIER_IEC)"""
 
 def top_supplier_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The yearly landed cost of the five largest suppliers, cell by cell. The matrix itself is stored."""
-    summary = suppliers.supplier_summary(inputs.valued(spark, data_dir)).select("Year", "SUPPLIER_IEC", "GrandTotal_INR")
-    summary = materialize(summary, "supplier-totals")
+    summary = suppliers.supplier_summary(inputs.valued(spark, data_dir))
+    summary = materialize(summary.select("Year", "SUPPLIER_IEC", "GrandTotal_INR"), "supplier-totals")
     write_report({"supplier_trend_pivot": suppliers.supplier_trend_pivot(summary)}, inputs.output_folder(spark, output))
     return as_doubles(suppliers.top_supplier_trend(summary))
 
@@ -112,8 +112,9 @@ SUPPLIER_CONCENTRATION_SQL = f"""{LINES_SQL}, shares AS (
         row_number() OVER (PARTITION BY Year, HS_CODE ORDER BY sum(landed) DESC, IEC) AS place
     FROM typed WHERE HS_CODE IS NOT NULL AND IEC IS NOT NULL GROUP BY Year, HS_CODE, IEC HAVING sum(landed) > 0
 )
-SELECT Year, HS_CODE, count(*) AS supplier_count, sum(spend)::DOUBLE AS GrandTotal_INR, sum(part * part) AS concentration,
-    arg_min(IEC, place) AS top_iec, max(part) AS top_share, sum(part) FILTER (place <= 3) AS top3_share
+SELECT Year, HS_CODE, count(*) AS supplier_count, sum(spend)::DOUBLE AS GrandTotal_INR,
+    sum(part * part) AS concentration, arg_min(IEC, place) AS top_iec, max(part) AS top_share,
+    sum(part) FILTER (place <= 3) AS top3_share
 FROM shares GROUP BY Year, HS_CODE"""
 
 

@@ -46,10 +46,11 @@ def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     found = spark.read.format("binaryFile").options(**folder_options(extension)).load(files.require(spark, folder))
     # Spark lists a file of no bytes but gives no row for it, and an empty delivery has to be reported.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(_location(F.col("uri"))).join(
+    unread = listed.select(_location(F.col("uri"))).join(
         found.select(_location(F.col("_metadata.file_path"))), "location", "left_anti"
     )
-    return as_deliveries(found).unionByName(empty.select(*_delivery_columns(F.col("location"), F.lit(None), F.lit(b""))))
+    empty = unread.select(*_delivery_columns(F.col("location"), F.lit(None), F.lit(b"")))
+    return as_deliveries(found).unionByName(empty)
 
 
 def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame:

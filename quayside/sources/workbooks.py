@@ -31,7 +31,7 @@ def parse_workbooks(deliveries: DataFrame) -> Intake:
         deliveries = deliveries.repartition(cores, "file_id")
     sheets = audit_headers(materialize(deliveries.mapInArrow(xlsx.decode_batches, _DECODED_SCHEMA), "sheets"))
     records = sheets.where(is_usable()).select("*", F.inline("rows"))
-    return Intake(files=file_audit(sheets.where(F.col("part") == 0)), lines=lines_by_header(records, "file_id", "row_no"))
+    return Intake(file_audit(sheets.where(F.col("part") == 0)), lines_by_header(records, "file_id", "row_no"))
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.helpers import SCHEMAS, arrow_table, at, correction, line
 from tests.workbook_builder import workbook
 
 # Few and round values, so that ties, zero sums and exact limits are common.
-_DAYS = [f"{year}-{month:02d}-{day:02d}" for year in (2019, 2020, 2022, 2023) for month, day in ((1, 1), (1, 31), (3, 2))]
+_DAYS = [f"{year}-{day}" for year in (2019, 2020, 2022, 2023) for day in ("01-01", "01-31", "03-02")]
 _POOLS = {
     "date": [
         *_DAYS * 2,
@@ -24,7 +24,8 @@ _POOLS = {
     ],
     "text": [
         *("AB12 WOK (QTY:10 PCS/USD 2.5)", "AB12 WOK (QTY:10 PCS/USD 2.5)", "ab12 wok (cny: 7)", "AB12  WOK (INR 90)"),
-        *("AB12 WOKS", "AB-12 WOK", "S/S BOWL 1,200 ml", "maß krug 1.5L 3 SETS", "PEG QTY. 8 PCS", "厨房 RACK\xa05\xa0KG"),
+        *("AB12 WOKS", "AB-12 WOK", "S/S BOWL 1,200 ml", "maß krug 1.5L 3 SETS", "PEG QTY. 8 PCS"),
+        "厨房 RACK\xa05\xa0KG",
         *("JUG 0.75 PER NOS", "TRAY\nUSD 99999999999999999999", 'a "quoted", rack ', "  ", "N/A", None),
     ],
     "value": ["100", "100", "200", "1000", "1e3", "-100", "0", " 50. ", ".0000005", "1,200", "inf", "1e18", " ", None],

@@ -47,7 +47,8 @@ def test_the_fallback_fills_gaps_only_of_entries_without_a_description(spark):
 
 @pytest.mark.parametrize("max_inline_rules", [MAX_INLINE_RULES, 0])
 def test_keyword_precedence(spark, max_inline_rules):
-    rules = [(1, None, "a", "Any"), (3, 2, "PAN", "Pans"), (2, 2, "wok", "Woks"), (4, 1, ".*", "Odd"), (5, 0, " ", "No")]
+    rules = [(1, None, "a", "Any"), (3, 2, "PAN", "Pans"), (2, 2, "wok", "Woks"), (4, 1, ".*", "Odd")]
+    rules.append((5, 0, " ", "Blank"))
     texts = ["saucepan", "PAN AND WOK", "bag", "x.*", "MUG SET", None]
     lines = classify(valued(spark, [line(text=text, code="8215") for text in texts]), hsn_lookup(spark))
     found = subcategory_by_keyword(lines, table(spark, "keyword_rules", rules), max_inline_rules)

@@ -71,7 +71,8 @@ def test_medians_are_exact_whatever_the_number_of_narrowing_scans(spark, max_val
         "few values": [float(draw.randrange(4)) for _ in range(3000)],
         **{f"{size} values": [draw.random() for _ in range(size)] for size in range(1, 12)},
     }
-    frame = spark.createDataFrame([(name, x) for name, values in samples.items() for x in values], "grp string, x double")
+    records = [(name, x) for name, values in samples.items() for x in values]
+    frame = spark.createDataFrame(records, "grp string, x double")
     found = medians.group_medians(materialize(frame, "samples"), ["grp"], "x", "median", max_values=max_values)
     assert dict(rows(found)) == {name: statistics.median(values) for name, values in samples.items()}
 

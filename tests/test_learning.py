@@ -114,7 +114,8 @@ def test_backtest_beats_repeating_the_year_before(spark, lines, last_year, mediu
 
 
 def test_backtest_sees_nothing_of_its_own_year(spark):
-    steady = [line(date=f"{month}/1/{year}", code=7310, value=100) for year in (2018, 2019, 2020) for month in range(1, 13)]
+    days = [f"{month}/1/{year}" for year in (2018, 2019, 2020) for month in range(1, 13)]
+    steady = [line(date=day, code=7310, value=100) for day in days]
     surprises = [line(date="2021-06-01", code=code, value=10**6) for code in (7310, 8215)]
     found = forecast_monthly_imports(valued(spark, steady + surprises), hsn_lookup(spark)).where("kind = 'backtest'")
     assert_same_rows(rows(found, "MAIN_CATEGORY", "forecast_inr"), [("Metal", 0), ("Steel", 100)] * 12)

@@ -53,16 +53,17 @@ def test_summaries_are_stored_in_order_across_their_files(like_a_cluster, publis
 def test_a_rerun_replaces_the_report_and_a_failed_one_leaves_it_alone(spark, published, tmp_path):
     lines, years = published.read("cleaned_shipments"), published.read("year_summary")
     write_report({"cleaned_shipments": lines, "year_summary": years}, str(tmp_path))
-    fewer = lines.where("Year = 2020")
+    fewer, failing = lines.where("Year = 2020"), years.where("raise_error('lost') IS NULL")
     with pytest.raises(Exception, match="lost"):
-        write_report({"cleaned_shipments": fewer, "year_summary": years.where("raise_error('lost') IS NULL")}, str(tmp_path))
+        write_report({"cleaned_shipments": fewer, "year_summary": failing}, str(tmp_path))
     assert Store(spark, str(tmp_path)).read("cleaned_shipments").count() == lines.count()
     store = write_report({"cleaned_shipments": fewer, "year_summary": years}, str(tmp_path))
     assert [store.read(name).count() for name in store.tables] == [fewer.count(), years.count()]
 
 
 def test_an_empty_cleaned_table_still_shows_its_columns_to_other_tools(published, tmp_path):
-    store = write_report({"cleaned_shipments": published.read("cleaned_shipments").where("line_id IS NULL")}, str(tmp_path))
+    nothing = published.read("cleaned_shipments").where("line_id IS NULL")
+    store = write_report({"cleaned_shipments": nothing}, str(tmp_path))
     assert pq.read_table(store.location("cleaned_shipments")).column_names == ["line_id", *CLEANED_COLUMNS]
 
 
@@ -99,7 +100,8 @@ def test_report_from_a_folder_of_workbooks(spark, tmp_path):
 
 def test_report_from_csv_exports_to_csv_on_the_command_line(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.csv").write_text('HS,Date,Goods Description,Duty Paid INR\n0071,3/4/2021,"é ""x"",\ny",5\n1\n')
+    export = 'HS,Date,Goods Description,Duty Paid INR\n0071,3/4/2021,"é ""x"",\ny",5\n1\n'
+    (tmp_path / "inbox" / "a.csv").write_text(export)
     output = str(tmp_path / "out")
     assert cli.main(["report", str(tmp_path / "inbox"), output, "--source-kind", "csv-files", "--format", "csv"]) == 0
     store = Store(spark, output)

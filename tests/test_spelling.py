@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from quayside.operators.spelling import model_families, nearest_coded_model
+from quayside.operators.similarity import nearest_coded_model
+from quayside.operators.spelling import model_families
 from quayside.queries import inputs
 from tests.helpers import assert_same_rows, line, rows, valued
 
@@ -51,8 +52,8 @@ def test_families_agree_with_comparing_all_pairs(lines):
     assert_same_rows(rows(model_families(lines)), families_by_comparing_all(lines))
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.045])
-def test_nearest_models_agree_with_comparing_all_pairs(lines, tolerance):
+@pytest.mark.parametrize(("tolerance", "models_per_block"), [(0.0, 2), (0.045, 500)])
+def test_nearest_models_agree_with_comparing_all_pairs(lines, tolerance, models_per_block):
     codes = defaultdict(Counter)
     for model, code in rows(lines.where("length(PARSED_MODEL) >= 3"), "PARSED_MODEL", "HS_CODE"):
         codes[model].update([code] if code else [])
@@ -63,7 +64,7 @@ def test_nearest_models_agree_with_comparing_all_pairs(lines, tolerance):
 
     coded = [model for model in codes if codes[model]]
     best = {model: max(similarity(model, other) for other in coded) for model in codes if not codes[model]}
-    found = rows(nearest_coded_model(lines, tolerance=tolerance))
+    found = rows(nearest_coded_model(lines, tolerance=tolerance, models_per_block=models_per_block))
     assert [row[0] for row in found] == sorted(model for model in best if best[model] >= 0.5) != []
     for model, match, stated, code in found:
         assert stated == similarity(model, match) >= max(0.5, best[model] - tolerance)

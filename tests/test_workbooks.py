@@ -118,18 +118,20 @@ def lines_by_document_tree(content):
         if value:
             value = shared[int(value)] if kind == "s" else "" if kind == "e" else value
             sheet.setdefault(int(cell.parentNode.getAttribute("r")), {})[cell.getAttribute("r")[0]] = value
-    names = {column: header.strip().upper().replace(" ", "_") for column, header in sheet.pop(1).items() if header.strip()}
+    headers = {column: header.strip() for column, header in sheet.pop(1).items()}
+    names = {column: header.upper().replace(" ", "_") for column, header in headers.items() if header}
     columns = {name: column for column, name in names.items()}
     if len(columns) < len(names):
         return []
     columns.setdefault("HS_CODE", columns.get("HS"))
     picked = {number: [cells.get(columns.get(name)) for name in SHEET_COLUMNS] for number, cells in sheet.items()}
-    return [(number, *(None if cell in MISSING_MARKERS else cell for cell in cells)) for number, cells in picked.items()]
+    return [(number, *(None if cell in MISSING_MARKERS else cell for cell in picked[number])) for number in picked]
 
 
 def test_supplied_workbooks_agree_with_a_document_tree(spark, medium_dir):
     files = inputs.table(spark, medium_dir, "workbook_files")
+    contents = rows(files, "file_id", "content")
     assert_same_rows(
         rows(parse_workbooks(files).lines.drop("extra_cells")),
-        [(number, *line) for number, content in rows(files, "file_id", "content") for line in lines_by_document_tree(content)],
+        [(number, *line) for number, content in contents for line in lines_by_document_tree(content)],
     )
