@@ -20,6 +20,11 @@ def line_key(lines: DataFrame) -> list[str]:
     return [name for name in LINE_KEYS if name in lines.columns]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows, in proportion to the columns kept. No filter or grouping lowers it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Like ``select``, but a later filter or join tests the selected values instead of computing them again.
 

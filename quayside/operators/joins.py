@@ -8,14 +8,14 @@ from a shuffle, which holds for a stored table but not for an aggregate that has
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import estimated_bytes
 from quayside.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether the files behind the table, in proportion to the columns kept, are within the broadcast limit."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

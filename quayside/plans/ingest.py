@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import stacked
 from quayside.plans.publishing import write_report
-from quayside.sources.csv_files import parse_csv_files
+from quayside.sources.csv_files import audit_csv_files, parse_csv_files
 from quayside.sources.deliveries import read_deliveries
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.sheets import AUDIT_COLUMNS
 from quayside.sources.store import Store
 from quayside.sources.workbooks import parse_workbooks
@@ -25,14 +25,13 @@ def ingest_workbooks(spark: SparkSession, source: str, output: str) -> Store:
 @scratch_scope()
 def ingest_csv_files(spark: SparkSession, source: str, output: str) -> Store:
     """Store the ``raw_lines``, ``rejected_files`` and ``malformed_records`` of a folder or archive of CSV exports."""
-    # Three tables are cut from the same text, and opening many small files costs more than reading them.
-    intake = parse_csv_files(materialize(read_deliveries(spark, source, "csv"), "deliveries"))
+    intake = parse_csv_files(read_deliveries(spark, source, "csv"))
     return write_report({RAW_LINES: intake.lines, **intake.quarantine()}, output)
 
 
 def header_audit(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
     """For each delivery of either kind: whether it is usable, and which headers it lacks, adds or names twice."""
-    audits = {"workbook": parse_workbooks(workbooks).files, "csv": parse_csv_files(csv_files).files}
+    audits = {"workbook": parse_workbooks(workbooks).files, "csv": audit_csv_files(csv_files)}
     return stacked(
         audit.select(F.lit(kind).alias("file_kind"), "file_id", *AUDIT_COLUMNS) for kind, audit in audits.items()
     )

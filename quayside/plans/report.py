@@ -116,7 +116,6 @@ def csv_report(
 ) -> Store:
     """Publish the report on a folder or archive of CSV exports, with ``rejected_files`` and ``malformed_records``."""
     entries = read_lookup(spark, lookup)
-    # Four tables are cut from the same text, and opening many small files costs more than reading them.
-    intake = parse_csv_files(materialize(read_deliveries(spark, source, "csv"), "deliveries"))
+    intake = parse_csv_files(read_deliveries(spark, source, "csv"))
     tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
     return write_report(tables | intake.quarantine(), output, fmt)

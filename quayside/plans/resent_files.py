@@ -7,6 +7,7 @@ last, so neither a broken re-send nor an old version that turns up late displace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import broadcast_if_small
 from quayside.operators.quality import with_file_totals
 from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.scratch import materialize, scratch_scope
@@ -37,19 +38,19 @@ def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     """
     if DELIVERY_LOG in store.tables:
         deliveries = deliveries.join(store.read(DELIVERY_LOG), "file_id", "left_anti")
-    fresh = materialize(deliveries, "deliveries")
-    if DELIVERY_LOG in store.tables and fresh.isEmpty():
+    intake = parse_csv_files(deliveries)
+    if DELIVERY_LOG in store.tables and intake.files.isEmpty():
         return
     load_no = F.lit(store.version + 1)
     with store.change() as change:
-        logged = change.append(DELIVERY_LOG, parse_csv_files(fresh).files.withColumn("load_no", load_no))
+        logged = change.append(DELIVERY_LOG, intake.files.withColumn("load_no", load_no))
         earlier = store.read(DELIVERY_LOG, or_empty=logged.schema).join(logged, "file_name", "left_semi")
         winners = _current_versions(earlier.unionByName(logged)).where(F.col("load_no") == load_no)
         winners = materialize(winners, "current-versions")
         displaced = _current_versions(earlier).join(winners, "file_name", "left_semi").select("file_id", "load_no")
         change.remove(CURRENT_LINES, materialize(displaced, "displaced-versions"), "load_no")
-        intake = parse_csv_files(fresh.join(winners, "file_id", "left_semi"))
-        change.append(CURRENT_LINES, intake.lines.withColumn("load_no", load_no), "load_no")
+        lines = intake.lines.join(broadcast_if_small(winners), "file_id", "left_semi")
+        change.append(CURRENT_LINES, lines.withColumn("load_no", load_no), "load_no")
         change.append(MALFORMED_RECORDS, intake.malformed)
 
 

@@ -11,7 +11,7 @@ from quayside.queries.duty import RATED_LINES_SQL
 from quayside.queries.inputs import LINES_SQL, TOTALS_SQL, amount_sql, date_sql, strip_sql
 from quayside.queries.lines import TYPED_CELLS_SQL
 from quayside.schema import CORRECTIONS_SCHEMA, SHIPMENTS_SCHEMA, WORKBOOK_DELIVERIES_SCHEMA
-from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.scratch import materialize
 from quayside.streaming import alerts, corrections, lines, suppliers, totals
 from quayside.streaming.jobs import StreamJob
 from quayside.streaming.replay import Archive, replay
@@ -26,17 +26,17 @@ def _fixed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.lookup(spark, data_dir), "lookup")
 
 
-def _caught_up(job: Callable[..., StreamJob], *archives: Archive) -> DataFrame:
-    folder = scratch_folder(archives[0].rows.sparkSession, "stream")
-    return as_doubles(replay(partial(job, output=f"{folder}/output"), *archives, inboxes=f"{folder}/inboxes"))
+def _caught_up(job: Callable[..., StreamJob], output: str | None, *archives: Archive) -> DataFrame:
+    folder = inputs.output_folder(archives[0].rows.sparkSession, output)
+    return as_doubles(replay(partial(job, output=folder), *archives, inboxes=f"{folder}/inboxes"))
 
 
-def stream_clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_shipments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main columns of the cleaned table, to which lines are appended as they arrive."""
     job = partial(lines.clean_shipments, lookup=_fixed_lookup(spark, data_dir))
     labels = ("line_id", "DATE", "Year", "SUPPLIER_IEC", "HS_CODE", "MAIN_CATEGORY", "SUB_CATEGORY", "PARSED_MODEL")
     amounts = ("QUANTITY_FINAL", "UNIT_PRICE_USD_FINAL", "GrandTotal_INR", "Duty_pct")
-    return _caught_up(job, _shipments(spark, data_dir)).select(*labels, *amounts)
+    return _caught_up(job, output, _shipments(spark, data_dir)).select(*labels, *amounts)
 
 
 STREAM_CLEAN_SHIPMENTS_SQL = f"""{LINES_SQL}
@@ -46,17 +46,17 @@ SELECT line_id, DATE, Year, SUPPLIER_IEC, HS_CODE, MAIN_CATEGORY, SUB_CATEGORY,
 FROM cleaned"""
 
 
-def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The log of what each workbook brought, as the workbooks arrive and are loaded once each."""
     deliveries = Archive(inputs.table(spark, data_dir, "workbook_files"), "received_at", WORKBOOK_DELIVERIES_SCHEMA)
-    log = _caught_up(lines.workbook_inbox, deliveries)
+    log = _caught_up(lines.workbook_inbox, output, deliveries)
     return log.select("file_id", "status", "row_count", "dated_rows", "GrandTotal_INR")
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly totals per main category, in which late lines restate their own month."""
     job = partial(totals.monthly_totals, lookup=_fixed_lookup(spark, data_dir))
-    return _caught_up(job, _shipments(spark, data_dir))
+    return _caught_up(job, output, _shipments(spark, data_dir))
 
 
 STREAM_MONTHLY_TOTALS_SQL = f"""{LINES_SQL}
@@ -64,17 +64,17 @@ SELECT month_start, MAIN_CATEGORY, count(*) AS shipment_count, {TOTALS_SQL}
 FROM cleaned GROUP BY month_start, MAIN_CATEGORY"""
 
 
-def stream_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_shipments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each shipment once, whether its copies come in the same file or years later."""
-    return _caught_up(lines.distinct_shipments, _shipments(spark, data_dir))
+    return _caught_up(lines.distinct_shipments, output, _shipments(spark, data_dir))
 
 
 STREAM_DISTINCT_SHIPMENTS_SQL = f"{LINES_SQL} SELECT DISTINCT {TYPED_CELLS_SQL} FROM typed"
 
 
-def stream_supplier_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current profile of every supplier."""
-    profiles = _caught_up(suppliers.supplier_profiles, _shipments(spark, data_dir))
+    profiles = _caught_up(suppliers.supplier_profiles, output, _shipments(spark, data_dir))
     counts = ("line_count", "code_count")
     return profiles.select("SUPPLIER_IEC", "first_date", "last_date", *counts, "GrandTotal_INR", "last_model")
 
@@ -86,9 +86,9 @@ SELECT SUPPLIER_IEC, min(DATE) AS first_date, max(DATE) AS last_date, count(*) A
 FROM valued GROUP BY SUPPLIER_IEC"""
 
 
-def stream_supplier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each supplier's spells of continuous trading, which a late line can extend or join."""
-    return _caught_up(suppliers.supplier_spells, _shipments(spark, data_dir)).drop("bucket")
+    return _caught_up(suppliers.supplier_spells, output, _shipments(spark, data_dir)).drop("bucket")
 
 
 STREAM_SUPPLIER_SPELLS_SQL = f"""{LINES_SQL}, days AS (
@@ -102,9 +102,9 @@ FROM (SELECT *, max(day) FILTER (starts) OVER (PARTITION BY IEC ORDER BY day) AS
 GROUP BY IEC, first_day"""
 
 
-def stream_duty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duty_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines whose duty rate, on arrival, was well above what their commodity code had paid until then."""
-    return _caught_up(alerts.duty_alerts, _shipments(spark, data_dir))
+    return _caught_up(alerts.duty_alerts, output, _shipments(spark, data_dir))
 
 
 STREAM_DUTY_ALERTS_SQL = f"""{RATED_LINES_SQL}
@@ -114,11 +114,12 @@ FROM rated WINDOW history AS (PARTITION BY HS_CODE ORDER BY received_at RANGE UN
 QUALIFY history_count >= 10 AND round(Duty_pct - history_mean, 12) > 0.1"""
 
 
-def stream_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_correction_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each correction made within 30 days of its line's arrival does to the line's landed cost."""
     feed = Archive(inputs.table(spark, data_dir, "shipment_corrections"), "corrected_at", CORRECTIONS_SCHEMA)
     # A replay delivers both streams in time order, so any delay bounds the state without losing a row.
-    return _caught_up(partial(corrections.correction_effects, max_delay="1 day"), _shipments(spark, data_dir), feed)
+    job = partial(corrections.correction_effects, max_delay="1 day")
+    return _caught_up(job, output, _shipments(spark, data_dir), feed)
 
 
 STREAM_CORRECTION_EFFECTS_SQL = f"""{LINES_SQL}, versions AS (

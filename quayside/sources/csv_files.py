@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import with_column_once
-from quayside.sources.sheets import FILE_COLUMNS, Intake, audit_headers, file_audit, is_usable, lines_by_header
+from quayside.sources.sheets import (
+    FILE_COLUMNS,
+    Intake,
+    audit_headers,
+    file_audit,
+    is_usable,
+    lines_by_header,
+    spread_parts,
+)
+
+RECORDS_PER_PART = 5000
 
 # Every repeated group is possessive, so that matching needs neither backtracking nor stack.
 _OPEN_QUOTE = r'"(?:[^"]+|"")*+'
@@ -30,24 +40,45 @@ def _cells(record: Column) -> Column:
     )
 
 
-def parse_csv_files(deliveries: DataFrame) -> Intake:
-    """Read deliveries whose ``content`` is comma-separated UTF-8 text with the headers in its first record.
-
-    A byte-order mark and empty lines are skipped. A record with broken quoting, or with more or fewer
-    fields than the header, is set aside.
-    """
+def _with_headers(deliveries: DataFrame) -> DataFrame:
+    """Each file's ``text`` without a byte-order mark, and the ``headers`` in its first record."""
     text = F.regexp_replace(F.col("content").cast("string"), "\\A\N{BYTE ORDER MARK}", "")
-    sheets = audit_headers(
+    return (
         deliveries.select(*FILE_COLUMNS, text.alias("text"))
         .withColumn("headers", F.regexp_extract("text", rf"\A(?:\r?\n)*+{_RECORD}", 1))
         .withColumn("headers", _cells(F.col("headers")))
         .withColumn("problem", F.when(F.col("headers").isNull(), "broken quoting in the header"))
     )
+
+
+def _in_parts(files: DataFrame, records_per_part: int) -> DataFrame:
+    """Each file's ``records`` after the header, in one or more parts."""
+    part = F.col("part")
+    last_part = F.greatest(F.ceil((F.size("records") - 1) / records_per_part) - 1, F.lit(0)).cast("int")
+    own_records = F.slice("records", part * records_per_part + 2, records_per_part)
+    return (
+        files.transform(with_column_once, "records", F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD)), ""))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        .select(*FILE_COLUMNS, part, "problem", "headers", own_records.alias("records"))
+    )
+
+
+def audit_csv_files(deliveries: DataFrame) -> DataFrame:
+    """Only the audit of each file, for which no more than its first record is parsed."""
+    return file_audit(audit_headers(_with_headers(deliveries).drop("text")))
+
+
+def parse_csv_files(deliveries: DataFrame, records_per_part: int = RECORDS_PER_PART) -> Intake:
+    """Read deliveries whose ``content`` is comma-separated UTF-8 text with the headers in its first record.
+
+    A byte-order mark and empty lines are skipped. A record with broken quoting, or with more or fewer
+    fields than the header, is set aside. Each file is cut into records once, now.
+    """
+    sheets = spread_parts(_in_parts(_with_headers(deliveries), records_per_part))
     records = (
         sheets.where(is_usable())
-        .select("*", F.posexplode(F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD)), "")))
-        .withColumnsRenamed({"pos": "record_no", "col": "record"})
-        .where(F.col("record_no") > 0)
+        .select("*", F.posexplode("records").alias("place", "record"))
+        .withColumn("record_no", F.col("part") * records_per_part + F.col("place") + 1)
         .transform(with_column_once, "cells", _cells(F.col("record")))
     )
     fields, expected = F.size("cells"), F.size("headers")
@@ -55,7 +86,7 @@ def parse_csv_files(deliveries: DataFrame) -> Intake:
         fields != expected, F.format_string("expected %d fields, found %d", expected, fields)
     )
     return Intake(
-        files=file_audit(sheets),
+        files=file_audit(sheets.where(F.col("part") == 0)),
         lines=lines_by_header(records.where(fault.isNull()), "file_id"),
         malformed=records.where(fault.isNotNull()).select(
             "file_id", "file_name", "record_no", "record", fault.alias("reason")

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system the session is set up for."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -68,11 +69,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the block a hidden path to write a file or folder to, and then rename that to the new ``path``."""
+    parent, _, name = path.rpartition("/")
+    draft = f"{parent}/.{name}.{uuid4().hex}.draft"
+    yield draft
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
-    if system.exists(location) or not system.rename(draft, location):
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"Another writer has already created {path}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    with appearing_whole(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        with closing(system.create(location, False)) as stream:
+            stream.write(bytearray(text.encode()))

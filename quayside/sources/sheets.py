@@ -9,6 +9,7 @@ from quayside.functions.cells import strip, unless_missing
 from quayside.operators.cleaning import blank_missing_markers
 from quayside.operators.frames import select_once
 from quayside.schema import SHEET_COLUMNS
+from quayside.sources.scratch import materialize
 
 FILE_COLUMNS = ("file_id", "file_name", "received_at")
 AUDIT_COLUMNS = ("status", "missing_columns", "extra_columns", "clashing_columns")
@@ -80,6 +81,15 @@ def audit_headers(sheets: DataFrame) -> DataFrame:
     ).withColumn("reason", reason)
 
 
+def spread_parts(parts: DataFrame) -> DataFrame:
+    """Store files that have been cut into numbered parts, each with its file's headers, and audit them.
+
+    Only the cutting has to happen in one task per file. From here on, a long file is everyone's work, and
+    many short ones need not be opened again.
+    """
+    return audit_headers(materialize(parts.repartition("file_id", "part"), "file-parts"))
+
+
 def lines_by_header(records: DataFrame, *key: str) -> DataFrame:
     """Spread the ``cells`` of each record over the expected columns, by the positions found for its file."""
     expected = [F.get("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(SHEET_COLUMNS)]

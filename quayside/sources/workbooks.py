@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.sources import xlsx
 from quayside.sources.deliveries import read_deliveries
-from quayside.sources.scratch import materialize
-from quayside.sources.sheets import FILE_COLUMNS, Intake, audit_headers, file_audit, is_usable, lines_by_header
+from quayside.sources.sheets import FILE_COLUMNS, Intake, file_audit, is_usable, lines_by_header, spread_parts
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -29,7 +28,7 @@ def parse_workbooks(deliveries: DataFrame) -> Intake:
     if deliveries.rdd.getNumPartitions() < cores:
         # A few megabytes of archives are one split to Spark, but many seconds of unpacking.
         deliveries = deliveries.repartition(cores, "file_id")
-    sheets = audit_headers(materialize(deliveries.mapInArrow(xlsx.decode_batches, _DECODED_SCHEMA), "sheets"))
+    sheets = spread_parts(deliveries.mapInArrow(xlsx.decode_batches, _DECODED_SCHEMA))
     records = sheets.where(is_usable()).select("*", F.inline("rows"))
     return Intake(file_audit(sheets.where(F.col("part") == 0)), lines_by_header(records, "file_id", "row_no"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import landed_cost
 from quayside.operators.cleaning import type_cells
 from quayside.operators.frames import as_doubles
-from quayside.streaming.jobs import StreamJob, appending
+from quayside.streaming.jobs import LARGE_STATE, StreamJob, appending
 
 PROMPT_DAYS = 30
 
@@ -57,4 +57,4 @@ def correction_effects(
         .join(lines, (F.col("line_id") == F.col("received_line")) & prompt)
         .select("correction_id", "line_id", "original_inr", "corrected_inr", change.alias("change_inr"))
     )
-    return appending(as_doubles(effects), output, "correction_effects")
+    return appending(as_doubles(effects), output, "correction_effects").with_settings(LARGE_STATE)

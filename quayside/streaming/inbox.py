@@ -15,8 +15,8 @@ def _reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStre
 
 
 def table_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, at most ``max_files`` files per batch."""
-    return _reader(spark, schema, max_files).parquet(files.require(spark, folder))
+    """The rows of the Parquet files that arrive anywhere under a folder, at most ``max_files`` files per batch."""
+    return _reader(spark, schema, max_files).option("recursiveFileLookup", "true").parquet(files.require(spark, folder))
 
 
 def workbook_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

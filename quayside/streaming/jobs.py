@@ -1,49 +1,92 @@
 """What all streaming jobs share: exactly-once sinks, and the ways to run a job."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.store import Change, Store
 
+# For state that grows with the number of lines, and so does not belong on the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, in which no other job can start."""
+    with _starting, ExitStack() as restore:
+        for key, value in settings.items():
+            if (before := spark.conf.get(key, None)) is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, before)
+            spark.conf.set(key, value)
+        yield
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job that is ready to start. Its checkpoints lie in its output folder, so every start resumes.
 
     Attributes:
+        spark: The session that the job runs in.
         writers: The job's sinks.
         result: Reads the job's main table as stored so far.
+        settings: Session settings for this job alone. A query takes a copy of them when it starts.
     """
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
+        """The same job with further settings."""
+        return replace(self, settings={**self.settings, **settings})
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Run until stopped, looking for new input at this interval."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process everything that has arrived and then stop, as a scheduled run does."""
-        queries = []
+        queries = self._start(availableNow=True)
         try:
-            for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
+    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start all of the job's queries or, if one cannot start, none."""
+        queries = []
+        with _configured(self.spark, self.settings), ExitStack() as on_failure:
+            for writer in self.writers:
+                queries.append(writer.trigger(**trigger).start())
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
+
 
 def appending(rows: DataFrame, output: str, table: str, partition_by: str | None = None) -> StreamJob:
     """Append a stream to the Parquet table ``output/table``. Spark's own file log hides unfinished batches."""
     path = f"{output}/{table}"
     writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{output}/_checkpoints/{table}")
     return StreamJob(
+        rows.sparkSession,
         [writer.partitionBy(partition_by) if partition_by else writer],
         lambda: rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns),
     )
@@ -62,4 +105,5 @@ def updating(rows: DataFrame, output: str, table: str, apply: Callable[[DataFram
             apply(batch, change)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoints/{table}")
-    return StreamJob([writer.foreachBatch(apply_once)], lambda: Store(rows.sparkSession, output).read(table))
+    spark = rows.sparkSession
+    return StreamJob(spark, [writer.foreachBatch(apply_once)], lambda: Store(spark, output).read(table))

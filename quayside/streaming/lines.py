@@ -1,7 +1,10 @@
 """Streams that pass lines on: cleaned, freed of copies, or unpacked from workbooks."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import typed_shipments, undated_shipments
 from quayside.operators.frames import as_doubles
@@ -10,10 +13,7 @@ from quayside.operators.quality import shipment_fingerprint, with_file_totals
 from quayside.schema import SHEET_COLUMNS
 from quayside.sources.store import Change
 from quayside.sources.workbooks import parse_workbooks
-from quayside.streaming.jobs import StreamJob, appending, updating
-
-# The copies of one shipment are first thinned out in this many separate groups.
-_COPY_GROUPS = 1024
+from quayside.streaming.jobs import LARGE_STATE, StreamJob, appending, updating
 
 
 def clean_shipments(raw: DataFrame, lookup: DataFrame, output: str) -> StreamJob:
@@ -23,23 +23,23 @@ def clean_shipments(raw: DataFrame, lookup: DataFrame, output: str) -> StreamJob
     """
     cleaned = appending(as_doubles(classified_lines(valued_lines(raw), lookup)), output, "cleaned_shipments", "Year")
     undated = appending(undated_shipments(raw), output, "undated_lines")
-    return StreamJob([*cleaned.writers, *undated.writers], cleaned.result)
+    return StreamJob(raw.sparkSession, [*cleaned.writers, *undated.writers], cleaned.result)
 
 
 def distinct_shipments(raw: DataFrame, output: str) -> StreamJob:
     """Append each dated shipment to ``distinct_shipments`` once, however much later its copies come.
 
-    The state holds a digest per shipment for good, so use the RocksDB state store for a long history.
+    The state holds a digest per shipment for good, on disk.
     """
-    # Streaming deduplication shuffles every row, which would send all copies of a shipment to one task.
-    first_copies = (
-        typed_shipments(raw)
-        .withColumns({"fingerprint": shipment_fingerprint(), "group": F.pmod(F.hash("line_id"), F.lit(_COPY_GROUPS))})
-        .select("fingerprint", "group", *SHEET_COLUMNS)
-        .dropDuplicates(["fingerprint", "group"])
-        .dropDuplicates(["fingerprint"])
-    )
-    return appending(as_doubles(first_copies.select(*SHEET_COLUMNS)), output, "distinct_shipments")
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["fingerprint"].unique(), batch["fingerprint"]))
+
+    # Streaming deduplication has no step before its shuffle, so all copies of a shipment would go to one task.
+    shipments = as_doubles(typed_shipments(raw).select(shipment_fingerprint().alias("fingerprint"), *SHEET_COLUMNS))
+    first_copies = shipments.mapInArrow(thin_out, shipments.schema).dropDuplicates(["fingerprint"])
+    return appending(first_copies.drop("fingerprint"), output, "distinct_shipments").with_settings(LARGE_STATE)
 
 
 def workbook_inbox(deliveries: DataFrame, output: str) -> StreamJob:

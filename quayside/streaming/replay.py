@@ -4,16 +4,20 @@ This is how a new job catches up before it goes live. The archive is delivered t
 by period, and after each period the job runs and stops as it would on a schedule.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from quayside.operators.arrivals import even_cuts, split_at
-from quayside.sources.files import make_folder
+from quayside.operators.frames import estimated_bytes
+from quayside.sources import files
 from quayside.streaming.inbox import table_stream
 from quayside.streaming.jobs import StreamJob
 
+_ARCHIVE_BYTES_PER_PARTITION = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -24,17 +28,48 @@ class Archive:
     schema: str
 
 
+def _replay_settings(history: DataFrame) -> dict[str, str]:
+    """Spark fixes the number of state partitions at a job's first start and commits each one in every batch.
+
+    So a short history gets no more of them than it needs to keep all cores busy.
+    """
+    spark = history.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(history) // _ARCHIVE_BYTES_PER_PARTITION)
+    return {
+        "spark.sql.shuffle.partitions": str(min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        # The next period follows at once and clears out expired state by itself.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
+def _recorded_cuts(archive: Archive, periods: int, path: str) -> list[str]:
+    """Where the periods begin. This is decided once, so that a resumed replay goes on with the same periods."""
+    spark = archive.rows.sparkSession
+    if not files.exists(spark, path):
+        files.create_text(spark, path, json.dumps(even_cuts(archive.rows, archive.arrived, periods)))
+    return json.loads(files.read_text(spark, path))
+
+
+def _deliver(rows: DataFrame, path: str) -> None:
+    if not files.exists(rows.sparkSession, path):
+        with files.appearing_whole(rows.sparkSession, path) as draft:
+            rows.write.parquet(draft)
+
+
 def replay(make_job: Callable[..., StreamJob], *archives: Archive, inboxes: str, periods: int = 3) -> DataFrame:
     """Feed the archives to the job that ``make_job`` builds from their streams, and return its result.
 
-    ``inboxes`` is an empty folder. All archives are cut at the same instants, so none runs ahead of another.
+    Each archive gets a numbered folder under ``inboxes``, to which live deliveries can go afterwards. All
+    archives are cut at the same instants, so none runs ahead of another. Called again with the same
+    folders, a replay that was stopped delivers only the periods that are still missing.
     """
     spark = archives[0].rows.sparkSession
-    cuts = even_cuts(archives[0].rows, archives[0].arrived, periods)
-    folders = [make_folder(spark, f"{inboxes}/{number}") for number in range(len(archives))]
+    cuts = _recorded_cuts(archives[0], periods, f"{inboxes}/periods.json")
+    folders = [files.make_folder(spark, f"{inboxes}/{number}") for number in range(len(archives))]
     job = make_job(*(table_stream(spark, folder, archive.schema) for archive, folder in zip(archives, folders)))
-    for deliveries in zip(*(split_at(archive.rows, archive.arrived, cuts) for archive in archives)):
+    job = job.with_settings(_replay_settings(archives[0].rows))
+    for period, deliveries in enumerate(zip(*(split_at(archive.rows, archive.arrived, cuts) for archive in archives))):
         for rows, folder in zip(deliveries, folders):
-            rows.write.mode("append").parquet(folder)
+            _deliver(rows, f"{folder}/period-{period}")
         job.catch_up()
     return job.result()

@@ -6,7 +6,7 @@ from quayside.functions.cells import MISSING_MARKERS
 from quayside.plans.ingest import ingest_csv_files
 from quayside.queries import inputs
 from quayside.schema import SHEET_COLUMNS
-from quayside.sources.csv_files import parse_csv_files
+from quayside.sources.csv_files import audit_csv_files, parse_csv_files
 from quayside.sources.sheets import AUDIT_COLUMNS
 from tests.helpers import assert_same_rows, at, rows, table
 
@@ -75,7 +75,8 @@ def test_agrees_with_reading_character_by_character(spark, medium_dir, source):
     texts = [draw.choice(starts) + "".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3000)]
     files = deliveries(spark, texts) if source == "made up" else inputs.table(spark, medium_dir, "csv_files")
     statuses, lines, malformed = read_by_character(rows(files, "file_id", "content"))
-    intake = parse_csv_files(files)
+    intake = parse_csv_files(files, records_per_part=3)
+    assert rows(audit_csv_files(files)) == rows(intake.files)
     assert_same_rows(rows(intake.files, "file_id", "status"), statuses)
     assert_same_rows(rows(intake.lines.drop("extra_cells")), lines)
     assert_same_rows(rows(intake.malformed, "file_id", "record_no"), malformed)
