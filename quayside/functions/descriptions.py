@@ -43,7 +43,9 @@ def phrases(wording: Column, max_words: int) -> Column:
 
 def model(text: Column) -> Column:
     """Up to four leading tokens before a bracket, slash, QTY or currency; else the first four words."""
-    first_words = F.regexp_replace(F.regexp_extract(text, FIRST_FOUR_WORDS, 1), r"(?U)\s+", " ")
+    respaced = F.regexp_replace(F.regexp_extract(text, FIRST_FOUR_WORDS, 1), r"(?U)\s+", " ")
+    # Most texts start with plain words and single spaces, which need only be cut off.
+    first_words = F.when(text.rlike("^(?:[!-~]+ ){4}"), F.substring_index(text, " ", 4)).otherwise(respaced)
     return F.coalesce(first_match(text, MODEL_BEFORE_DELIMITER), first_words)
 
 

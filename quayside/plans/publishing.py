@@ -1,6 +1,6 @@
 """Publish a set of tables so that readers see all of the new ones or all of the old."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -36,11 +36,16 @@ def order_summary(rows: DataFrame, table: str) -> DataFrame:
     return rows if order is None else rows.orderBy(*order)
 
 
-def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet") -> Store:
-    """Store the tables under ``path``, each in its order and with amounts as doubles, in place of an earlier run's."""
+def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet", retire: Iterable[str] = ()) -> Store:
+    """Store the tables under ``path``, each in its order and with amounts as doubles, in place of an earlier run's.
+
+    Stored tables of other names stay, except for those named in ``retire``.
+    """
     spark = next(iter(tables.values())).sparkSession
     store = Store(spark, path)
     with store.change() as change, ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        for name in retire:
+            change.drop(name)
 
         def write(name: str) -> None:
             change.replace(name, as_doubles(order_summary(tables[name], name)), _PARTITION_COLUMNS.get(name), fmt)

@@ -15,6 +15,7 @@ from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.deliveries import read_deliveries
 from quayside.sources.lookup import read_lookup
 from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.sheets import MALFORMED_RECORDS, REJECTED_FILES
 from quayside.sources.store import Store
 from quayside.sources.tables import read_shipments
 from quayside.sources.workbooks import parse_workbooks
@@ -70,6 +71,11 @@ def report_tables(
     }
 
 
+def _publish(tables: dict[str, DataFrame], output: str, fmt: str) -> Store:
+    """What an earlier run on another kind of source set aside is no part of this report."""
+    return write_report(tables, output, fmt, retire=(REJECTED_FILES, MALFORMED_RECORDS))
+
+
 def _source_name(path: str) -> str:
     return PurePosixPath(path).stem
 
@@ -86,7 +92,7 @@ def import_report(
 ) -> Store:
     """Publish the report on a table of raw lines. Without a ``lookup`` path, the starter entries classify them."""
     raw = read_shipments(spark, source, source_format)
-    return write_report(report_tables(raw, read_lookup(spark, lookup), _source_name(source), date_formats), output, fmt)
+    return _publish(report_tables(raw, read_lookup(spark, lookup), _source_name(source), date_formats), output, fmt)
 
 
 @scratch_scope()
@@ -102,7 +108,7 @@ def workbook_report(
     entries = read_lookup(spark, lookup)
     intake = parse_workbooks(read_deliveries(spark, source, "xlsx"))
     tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
-    return write_report(tables | intake.quarantine(), output, fmt)
+    return _publish(tables | intake.quarantine(), output, fmt)
 
 
 @scratch_scope()
@@ -118,4 +124,4 @@ def csv_report(
     entries = read_lookup(spark, lookup)
     intake = parse_csv_files(read_deliveries(spark, source, "csv"))
     tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
-    return write_report(tables | intake.quarantine(), output, fmt)
+    return _publish(tables | intake.quarantine(), output, fmt)

@@ -11,12 +11,11 @@ from quayside.operators.joins import broadcast_if_small
 from quayside.operators.quality import with_file_totals
 from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.sheets import is_usable
+from quayside.sources.sheets import MALFORMED_RECORDS, is_usable
 from quayside.sources.store import Store
 
 DELIVERY_LOG = "delivery_log"
 CURRENT_LINES = "current_lines"
-MALFORMED_RECORDS = "malformed_records"
 
 
 def _current_versions(log: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from quayside.sources.scratch import materialize
 FILE_COLUMNS = ("file_id", "file_name", "received_at")
 AUDIT_COLUMNS = ("status", "missing_columns", "extra_columns", "clashing_columns")
 
+REJECTED_FILES = "rejected_files"
+MALFORMED_RECORDS = "malformed_records"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -31,8 +34,8 @@ class Intake:
 
     def quarantine(self) -> dict[str, DataFrame]:
         """The tables that account for everything that gave no line."""
-        tables = {"rejected_files": self.files.where(~is_usable()).select(*FILE_COLUMNS, "status", "reason")}
-        return tables if self.malformed is None else {**tables, "malformed_records": self.malformed}
+        tables = {REJECTED_FILES: self.files.where(~is_usable()).select(*FILE_COLUMNS, "status", "reason")}
+        return tables if self.malformed is None else {**tables, MALFORMED_RECORDS: self.malformed}
 
 
 def is_usable() -> Column:

@@ -55,7 +55,7 @@ class Store:
         commits = [name for name in files.child_names(spark, f"{self.path}/_commits") if name.endswith(".json")]
         self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         state = json.loads(files.read_text(spark, self._commit_path(self.version))) if commits else {}
-        self._applied: list[str] = state.get("applied", [])
+        self._applied: dict[str, int] = state.get("applied", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
 
     @property
@@ -78,9 +78,9 @@ class Store:
         """The table's rows. Given a schema, a table that is not stored yet reads as empty."""
         return self._scan(_find(self._tables, name, or_empty))
 
-    def has_applied(self, change_id: str) -> bool:
-        """Whether a change with this id was completed, so that its input can be skipped."""
-        return change_id in self._applied
+    def has_applied(self, change_id: str, step: int = 0) -> bool:
+        """Whether a change with this id was completed, at this step or a later one, so that it can be skipped."""
+        return self._applied.get(change_id, -1) >= step
 
     def superseded_folders(self) -> list[str]:
         """The subfolders of earlier changes that no table needs any more, for the owner to clear away."""
@@ -90,12 +90,15 @@ class Store:
         return [f"{self.path}/{name}" for name in earlier if name not in needed]
 
     @contextmanager
-    def change(self, change_id: str | None = None) -> Iterator["Change"]:
-        """Collect writes that become visible together when the block ends, and never if it raises."""
+    def change(self, change_id: str | None = None, step: int = 0) -> Iterator["Change"]:
+        """Collect writes that become visible together when the block ends, and never if it raises.
+
+        Changes that come strictly in order, such as the batches of a stream, share an id and count up ``step``.
+        """
         version = self.version + 1
         change = Change(self, f"{version:06d}-{uuid4().hex[:8]}")
         yield change
-        applied = self._applied if change_id is None else [*self._applied, change_id]
+        applied = self._applied if change_id is None else {**self._applied, change_id: step}
         state = {"applied": applied, "tables": {name: asdict(table) for name, table in change._tables.items()}}
         files.create_text(self.spark, self._commit_path(version), json.dumps(state))
         self.version, self._applied, self._tables = version, applied, change._tables
@@ -165,6 +168,10 @@ class Change:
             stored = self._store._scan(replace(self._tables[name], folders=touched))
             self.append(name, stored.join(keys, keys.columns, "left_anti").select(*stored.columns), partition_by)
 
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if there is one of that name. Its files stay."""
+        self._tables.pop(name, None)
+
     def _detach(self, name: str, partitions: set[str] | None) -> list[str]:
         """Take the folders of these partitions, or of all, out of the table and return them."""
         table = self._tables[name]

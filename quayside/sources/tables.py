@@ -2,9 +2,9 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StructType
 
 from quayside.operators.frames import named
 from quayside.sources import files
@@ -50,13 +50,22 @@ def table_reader(spark: SparkSession, schema: StructType, fmt: str = "parquet")
     return reader.options(**_PUBLISHED_CSV, nullValue=uuid4().hex) if fmt == "csv" else reader
 
 
+def _in_full(number: Column) -> Column:
+    """A double as text. Spark would give amounts from ten million on an exponent; ten places hold all their digits."""
+    digits = F.regexp_replace(number.try_cast("decimal(38, 10)").cast("string"), r"(?<!\.)0+\z", "")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, digits), number.cast("string"))
+
+
 def write_dataset(rows: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> StructType:
-    """Write the rows to a new folder and return the schema as stored: CSV holds nested values as JSON text."""
-    options = {}
-    if check_format(fmt) == "csv":
-        options = _PUBLISHED_CSV
-        for field in rows.schema:
-            if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-                rows = rows.withColumn(field.name, F.to_json(named(field.name)))
-    rows.write.save(path, fmt, "errorifexists", partition_by, **options)
-    return rows.schema
+    """Write the rows to a new folder and return the schema to read them with: CSV holds nested values as JSON text."""
+    if check_format(fmt) == "parquet":
+        rows.write.parquet(path, "errorifexists", partition_by)
+        return rows.schema
+
+    def of_type(*kinds: type) -> list[str]:
+        return [field.name for field in rows.schema if isinstance(field.dataType, kinds)]
+
+    flat = rows.withColumns({name: F.to_json(named(name)) for name in of_type(ArrayType, MapType, StructType)})
+    readable = flat.withColumns({name: _in_full(named(name)) for name in of_type(DoubleType)})
+    readable.write.save(path, fmt, "errorifexists", partition_by, **_PUBLISHED_CSV)
+    return flat.schema

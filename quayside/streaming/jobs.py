@@ -96,12 +96,12 @@ def updating(rows: DataFrame, output: str, table: str, apply: Callable[[DataFram
     """Let ``apply`` turn each batch into one change of the store at ``output``, whose main table is ``table``."""
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store, change_id = Store(batch.sparkSession, output), f"{table}-batch-{batch_id}"
-        if store.has_applied(change_id):
+        store = Store(batch.sparkSession, output)
+        if store.has_applied(table, batch_id):
             # The job stopped between storing this batch and noting it. Spark's state still has to see it.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), store.change(change_id) as change:
+        with scratch_scope(), store.change(table, batch_id) as change:
             apply(batch, change)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoints/{table}")

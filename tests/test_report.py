@@ -89,6 +89,7 @@ def test_report_from_a_folder_of_workbooks(spark, tmp_path):
     (inbox / "a.xlsx").write_bytes(workbook([["Date", "Total Value INR", "Note"], [formatted(44259, 14), 100, "seal"]]))
     (inbox / "b.xlsx").write_bytes(workbook([["total value inr", " DATE"], ["150", "3/4/2022"], ["9", "never"]]))
     (inbox / "c.xlsx").write_bytes(b"")
+    write_report({"malformed_records": spark.range(1)}, str(tmp_path / "out"))
     store = report.workbook_report(spark, str(inbox), None, str(tmp_path / "out"))
     assert set(store.tables) == REPORT_TABLES | {"rejected_files"}
     assert rows(store.read("year_summary")) == [(2021, 100, 0, 100, 0, None), (2022, 150, 0, 150, 0, 0.5)]

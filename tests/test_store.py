@@ -6,7 +6,7 @@ import pytest
 
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.store import NoSuchTableError, Store
-from tests.helpers import assert_same_rows, at, rows
+from tests.helpers import at, in_order, rows
 
 
 @pytest.fixture
@@ -75,11 +75,13 @@ def test_csv_gives_back_exactly_what_was_written(store):
     draw = random.Random(13)
     pieces = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "\xa0", "#", "007", "厨😀", "NULL", "\\N"]
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(2000))]
-    records = [(text, draw.choice([None, 0.1 + 0.2, 1e-9, -1e17]), at("2021-03-14 02:30:00"), text) for text in texts]
+    amounts = [None, 1e7, 18533429.88, *(draw.uniform(-1, 1) * 10 ** draw.randrange(-9, 40) for _ in texts)]
+    records = [(text, amount, at("2021-03-14 02:30:00"), text) for text, amount in zip(texts, amounts)]
     written = store.spark.createDataFrame(records, "first string, amount double, moment timestamp_ntz, last string")
     with store.change() as change:
         change.replace("a", written, fmt="csv")
-    assert_same_rows(rows(store.read("a")), records)
+    assert rows(store.read("a")) == in_order(records)
+    assert store.spark.read.text(store.location("a")).where("value RLIKE ',(10000000.0|18533429.88),'").count() == 2
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
