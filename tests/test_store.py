@@ -1,4 +1,5 @@
 import random
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -97,3 +98,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "batch")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    first, second = (Path(scratch_folder(session, "batch")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.parent == tmp_path
