@@ -24,6 +24,11 @@ PRICE_AFTER_CURRENCY = r"(?U)(?=[UCI])(USD:?|CNY:?|INR)\s*([0-9]+(?:\.[0-9]+)?)"
 PRICE_PER_UNIT = r"(?U)(?<![0-9])([0-9]++\.[0-9]++)\s*(?:PER|/)"
 CAPACITY = r"(?U)(?<![0-9])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*(ML|LTR|L)\b"
 
+# Wider layouts, which the report does not use. They serve to point out where the ones above fall short.
+DECIMAL_BEFORE_UNIT = r"(?U)(?<![0-9,])([0-9,]++(?:\.[0-9]++)?)\s*(?:PCS|PIECES|SETS?|KGS?)\b"
+SEPARATED_PRICE = r"(?U)(?:USD:?|CNY:?|INR)\s*([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?)"
+PRICE_BEFORE_DOLLARS = r"(?U)(?<![0-9])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*USD"
+
 
 def _amount(figure: Column) -> Column:
     """A matched run of digits, points and commas as an amount; null if it is no number."""
@@ -69,6 +74,21 @@ def currency(text: Column) -> Column:
     return F.substring(first_match(text, PRICE_AFTER_CURRENCY), 1, 3)
 
 
+def decimal_quantity(text: Column) -> Column:
+    """What :func:`quantity` would find before a unit word if it knew decimal points; null where QTY decides."""
+    return F.when(~text.rlike(QUANTITY_AFTER_LABEL), _amount(first_match(text, DECIMAL_BEFORE_UNIT)))
+
+
+def price_with_separators(text: Column) -> Column:
+    """What :func:`price` would find after a currency if it read on past thousands separators."""
+    return _amount(first_match(text, SEPARATED_PRICE))
+
+
+def price_before_dollars(text: Column) -> Column:
+    """A figure that is followed by USD, which :func:`price` does not recognise."""
+    return _amount(first_match(text, PRICE_BEFORE_DOLLARS))
+
+
 def capacity_value(text: Column) -> Column:
     """The first figure that is followed by ML, L or LTR."""
     return _amount(first_match(text, CAPACITY))

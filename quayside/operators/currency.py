@@ -8,6 +8,9 @@ from quayside.operators.frames import line_key, select_once
 from quayside.operators.joins import join_side
 from quayside.schema import FIRST_YEAR, LAST_YEAR
 
+# The currencies, other than the rupee, in which descriptions give prices.
+DESCRIBED_FOREIGN_CURRENCIES = ("USD", "CNY")
+
 
 def rate_periods(rates: DataFrame) -> DataFrame:
     """Each usable rate with the day ``valid_until`` on which the next one takes over; null for the last.
@@ -46,7 +49,7 @@ def with_rate_in_force(lines: DataFrame, periods: DataFrame, currency: Column, n
 
 def described_prices_converted(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """The prices that descriptions give with a currency, converted to rupees and to true dollars."""
-    key, periods = line_key(lines), rate_periods(rates)
+    key, periods = line_key(lines), rate_periods(rates.where(F.col("currency").isin(*DESCRIBED_FOREIGN_CURRENCIES)))
     currency, price = F.col("PARSED_CURRENCY"), F.col("described_price")
     described = F.col("PARSED_UNITPRICE_USD").cast("double").alias("described_price")
     return (

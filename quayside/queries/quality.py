@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import quality
+from quayside.operators import quality, repairs
 from quayside.operators.cleaning import undated_shipments
 from quayside.operators.frames import as_doubles
 from quayside.plans import ingest
 from quayside.plans.publishing import write_report
 from quayside.queries import inputs
-from quayside.queries.inputs import LINES_SQL, amount_sql, cell_sql, strip_sql
+from quayside.queries.inputs import LINES_SQL, NON_WORD_RE, SPACE_RE, amount_sql, cell_sql, classified_sql, strip_sql
 from quayside.schema import AMOUNT_COLUMNS, SHEET_COLUMNS
 
 
@@ -91,3 +91,57 @@ SELECT gaps.HS_CODE, match_kind, count(*) AS line_count, count(DISTINCT IEC) AS
     first(PARSED_MODEL ORDER BY model_lines DESC, PARSED_MODEL) FILTER (PARSED_MODEL <> '') AS common_model,
     (row_number() OVER (ORDER BY sum(landed) DESC, gaps.HS_CODE))::INT AS gap_rank
 FROM gaps LEFT JOIN entries ON entries.hs_code = left(gaps.HS_CODE, 4) GROUP BY gaps.HS_CODE, match_kind"""
+
+
+def split_supplier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suppliers that count twice because their code sometimes lost its leading zeros."""
+    return as_doubles(repairs.split_supplier_codes(inputs.valued(spark, data_dir)))
+
+
+SPLIT_SUPPLIER_CODES_SQL = f"""{LINES_SQL}, spend AS (
+    SELECT IEC, count(*) AS lines, sum(landed)::DOUBLE AS landed
+    FROM typed WHERE regexp_full_match(IEC, '[0-9]+') GROUP BY IEC
+)
+SELECT cut.IEC, whole.IEC AS full_iec, cut.lines AS line_count, cut.landed AS GrandTotal_INR,
+    whole.landed AS full_iec_inr
+FROM spend cut JOIN spend whole ON whole.IEC = lpad(cut.IEC, 10, '0') WHERE length(cut.IEC) < 10"""
+
+
+def hs_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unclassified codes that are a known code with dots or without its leading zero, and their landed cost."""
+    return as_doubles(repairs.hs_code_repairs(inputs.valued(spark, data_dir), inputs.lookup(spark, data_dir)))
+
+
+HS_CODE_REPAIRS_SQL = f"""{LINES_SQL}, repaired AS (
+    SELECT declared_code, repeat('0', length(digits) % 2) || digits AS HS_CODE, landed
+    FROM (
+        SELECT HS_CODE AS declared_code, regexp_replace(HS_CODE, '[. ]', '', 'g') AS digits, landed
+        FROM cleaned WHERE match_kind = 'none' AND regexp_full_match(HS_CODE, '[0-9. ]+')
+    )
+)
+SELECT declared_code, HS_CODE AS repaired_code, match_kind, MAIN_CATEGORY, count(*) AS line_count,
+    sum(landed)::DOUBLE AS GrandTotal_INR
+FROM ({classified_sql("repaired", "entries")}) WHERE match_kind <> 'none' GROUP BY ALL"""
+
+
+def description_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantities and prices in the report that were probably misread from a description, and what it meant."""
+    return as_doubles(repairs.description_misreads(inputs.valued(spark, data_dir)))
+
+
+_FIGURE_RE = r"([0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?)"
+DESCRIPTION_MISREADS_SQL = rf"""{LINES_SQL}, readings AS (
+    SELECT line_id, 'quantity' AS field, 'decimal point' AS cause, QUANTITY_FINAL AS amount,
+        regexp_extract(text, '([0-9,]+(?:\.[0-9]+)?){SPACE_RE}*(PCS|PIECES|SETS?|KGS?)($|{NON_WORD_RE})', 1) AS figure
+    FROM valued WHERE coalesce(QUANTITY, 0) = 0 AND labelled = ''
+    UNION ALL
+    SELECT line_id, 'unit_price', 'thousands separator', PARSED_UNITPRICE_USD,
+        regexp_extract(text, '(?:USD:?|CNY:?|INR){SPACE_RE}*{_FIGURE_RE}', 1)
+    FROM valued WHERE UNIT_PRICE_USD IS NULL AND PARSED_UNITPRICE_USD IS NOT NULL
+    UNION ALL
+    SELECT line_id, 'unit_price', 'currency after the figure', NULL,
+        regexp_extract(text, '{_FIGURE_RE}{SPACE_RE}*USD', 1)
+    FROM valued WHERE UNIT_PRICE_USD_FINAL IS NULL
+)
+SELECT line_id, field, cause, amount::DOUBLE AS used, {amount_sql("replace(figure, ',', '')")}::DOUBLE AS likely
+FROM readings WHERE likely IS NOT NULL AND likely IS DISTINCT FROM used"""
