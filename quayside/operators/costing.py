@@ -1,53 +1,64 @@
 """What each line cost: settled quantity and price, landed total, duty rate, unit costs and the duty flag."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import exceeds, landed_cost, mean_rate, ratio_to_positive
 from quayside.operators.frames import line_key, select_once
 
 
+@cache
+def _costs() -> dict[str, Column]:
+    return {
+        "QUANTITY_FINAL": F.when(F.col("QUANTITY") != 0, F.col("QUANTITY")).otherwise(F.col("PARSED_QTY")),
+        "UNIT_PRICE_USD_FINAL": F.coalesce("UNIT_PRICE_USD", "PARSED_UNITPRICE_USD"),
+        "GrandTotal_INR": landed_cost(),
+        "Duty_pct": ratio_to_positive("DUTY_PAID_INR", "TOTAL_VALUE_INR"),
+        "Duty_per_unit_INR": ratio_to_positive("DUTY_PAID_INR", "QUANTITY_FINAL"),
+        "UNIT_PRICE_INR_COMPUTED": ratio_to_positive("TOTAL_VALUE_INR", "QUANTITY_FINAL"),
+    }
+
+
+def _add(lines: DataFrame, *names: str) -> DataFrame:
+    return lines.withColumns({name: _costs()[name] for name in names})
+
+
 def resolve_quantity(lines: DataFrame) -> DataFrame:
     """Add ``QUANTITY_FINAL``: the declared quantity, or the described one where that is null or zero."""
-    declared = F.col("QUANTITY")
-    return lines.withColumn("QUANTITY_FINAL", F.when(declared != 0, declared).otherwise(F.col("PARSED_QTY")))
+    return _add(lines, "QUANTITY_FINAL")
 
 
 def resolve_unit_price(lines: DataFrame) -> DataFrame:
     """Add ``UNIT_PRICE_USD_FINAL``: the declared price, zero included, else the described one in any currency."""
-    return lines.withColumn("UNIT_PRICE_USD_FINAL", F.coalesce("UNIT_PRICE_USD", "PARSED_UNITPRICE_USD"))
+    return _add(lines, "UNIT_PRICE_USD_FINAL")
 
 
 def grand_total(lines: DataFrame) -> DataFrame:
     """Add ``GrandTotal_INR``, the landed cost: value plus duty, never null."""
-    return lines.withColumn("GrandTotal_INR", landed_cost())
+    return _add(lines, "GrandTotal_INR")
 
 
 def duty_pct(lines: DataFrame) -> DataFrame:
     """Add ``Duty_pct``: duty as a fraction of a value above 0."""
-    return lines.withColumn("Duty_pct", ratio_to_positive("DUTY_PAID_INR", "TOTAL_VALUE_INR"))
+    return _add(lines, "Duty_pct")
 
 
 def duty_per_unit(lines: DataFrame) -> DataFrame:
     """Add ``Duty_per_unit_INR``, where the quantity is above 0."""
-    return lines.withColumn("Duty_per_unit_INR", ratio_to_positive("DUTY_PAID_INR", "QUANTITY_FINAL"))
+    return _add(lines, "Duty_per_unit_INR")
 
 
 def unit_price_inr(lines: DataFrame) -> DataFrame:
     """Add ``UNIT_PRICE_INR_COMPUTED``: value before duty per unit, where the quantity is above 0."""
-    return lines.withColumn("UNIT_PRICE_INR_COMPUTED", ratio_to_positive("TOTAL_VALUE_INR", "QUANTITY_FINAL"))
+    return _add(lines, "UNIT_PRICE_INR_COMPUTED")
 
 
 def unit_economics(lines: DataFrame) -> DataFrame:
     """Add all six cost columns to typed lines whose descriptions have been parsed."""
-    return (
-        lines.transform(resolve_quantity)
-        .transform(resolve_unit_price)
-        .transform(grand_total)
-        .transform(duty_pct)
-        .transform(duty_per_unit)
-        .transform(unit_price_inr)
-    )
+    settled = _add(lines, "QUANTITY_FINAL", "UNIT_PRICE_USD_FINAL", "GrandTotal_INR", "Duty_pct")
+    return _add(settled, "Duty_per_unit_INR", "UNIT_PRICE_INR_COMPUTED")
 
 
 def avg_duty_pct(lines: DataFrame) -> DataFrame:

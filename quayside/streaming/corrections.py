@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.measures import landed_cost
 from quayside.operators.cleaning import type_cells
-from quayside.operators.frames import as_doubles
+from quayside.operators.frames import as_doubles, select_once
 from quayside.streaming.jobs import LARGE_STATE, StreamJob, appending
 
 PROMPT_DAYS = 30
@@ -47,14 +47,15 @@ def correction_effects(
     # Spark learns from the interval when a row can leave the state. Its days follow the session's clock
     # changes, though, so it is given a day to spare and the distance in microseconds decides.
     horizon = F.expr(f"INTERVAL {prompt_days + 1} DAYS")
-    apart = F.abs(F.unix_micros("corrected") - F.unix_micros("received"))
-    prompt = F.col("corrected").between(F.col("received") - horizon, F.col("received") + horizon) & (
-        apart <= prompt_days * _MICROSECONDS_PER_DAY
+    near = F.col("corrected").between(F.col("received") - horizon, F.col("received") + horizon)
+    matches = changes.dropDuplicates(["correction_id", "corrected"]).join(
+        lines, (F.col("line_id") == F.col("received_line")) & near
     )
-    change = F.col("corrected_inr") - F.col("original_inr")
+    apart = F.abs(F.unix_micros("corrected") - F.unix_micros("received")).alias("apart")
+    change = (F.col("corrected_inr") - F.col("original_inr")).alias("change_inr")
     effects = (
-        changes.dropDuplicates(["correction_id", "corrected"])
-        .join(lines, (F.col("line_id") == F.col("received_line")) & prompt)
-        .select("correction_id", "line_id", "original_inr", "corrected_inr", change.alias("change_inr"))
+        select_once(matches, "correction_id", "line_id", "original_inr", "corrected_inr", change, apart)
+        .where(F.col("apart") <= prompt_days * _MICROSECONDS_PER_DAY)
+        .drop("apart")
     )
     return appending(as_doubles(effects), output, "correction_effects").with_settings(LARGE_STATE)

@@ -2,9 +2,10 @@
 
 import pytest
 
-from quayside.operators import commodities, costing, models, suppliers, trends
+from quayside.operators import commodities, costing, extraction, models, suppliers, trends
 from quayside.operators.classification import classify
-from quayside.operators.lines import cleaned_data
+from quayside.operators.cleaning import typed_shipments
+from quayside.operators.lines import cleaned_data, valued_lines
 from quayside.plans.report import run_notes
 from quayside.schema import CLEANED_COLUMNS
 from quayside.sources.lookup import hsn_lookup
@@ -46,6 +47,19 @@ def test_cleaned_lines(cleaned):
     ]
 
 
+def test_the_single_steps_compose_to_the_same_lines(spark):
+    sheet = spark.createDataFrame(SHEET, HEADERS)
+    steps = (
+        *(extraction.extract_model, extraction.extract_quantity, extraction.extract_unit, extraction.extract_price),
+        *(costing.resolve_quantity, costing.resolve_unit_price, costing.grand_total, costing.duty_pct),
+        *(costing.duty_per_unit, costing.unit_price_inr),
+    )
+    lines = typed_shipments(sheet)
+    for step in steps:
+        lines = lines.transform(step)
+    assert rows(lines) == rows(valued_lines(sheet))
+
+
 def test_notes_give_the_threshold_to_four_places(cleaned):
     assert_same_rows(rows(run_notes(cleaned, "sheet").drop("assumptions")), [("sheet", 3, 0.15, "0.1500")])
 
