@@ -14,6 +14,7 @@ A store takes one writer at a time.
 
 import json
 import posixpath
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from quayside.sources import files
 from quayside.sources.tables import table_reader, write_dataset
 
+_CHANGE_FOLDER = re.compile("(?P<version>[0-9]{6,})-[0-9a-f]{8}")
+
 
 class NoSuchTableError(LookupError):
     """The store holds no table of that name."""
@@ -85,8 +88,8 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """The subfolders of earlier changes that no table needs any more, for the owner to clear away."""
         needed = {folder.partition("/")[0] for table in self._tables.values() for folder in table.folders}
-        numbered = [(name.partition("-")[0], name) for name in files.child_names(self.spark, self.path)]
-        earlier = [name for number, name in numbered if number.isdecimal() and int(number) <= self.version]
+        changes = filter(None, map(_CHANGE_FOLDER.fullmatch, files.child_names(self.spark, self.path)))
+        earlier = [change[0] for change in changes if int(change["version"]) <= self.version]
         return [f"{self.path}/{name}" for name in earlier if name not in needed]
 
     @contextmanager

@@ -69,3 +69,12 @@ def test_nearest_models_agree_with_comparing_all_pairs(lines, tolerance, models_
     for model, match, stated, code in found:
         assert stated == similarity(model, match) >= max(0.5, best[model] - tolerance)
         assert code == min(codes[match], key=lambda candidate: (-codes[match][candidate], candidate))
+
+
+def test_very_long_models_are_compared_in_full(spark):
+    # These letters cannot spell QTY or a currency, which would end the model early.
+    model = "".join(random.Random(14).choices("ABEFGHJKLMNOPRSTVWXYZ", k=10_000)) + "7"
+    lines = valued(spark, [line(text=model, code=1), line(text=model + "X")])
+    ((match, similarity),) = rows(nearest_coded_model(lines), "matched_model", "similarity")
+    assert match == model and 0.999 < similarity < 1
+    assert rows(model_families(lines), "family_model", "family_size") == [(model, 2)] * 2

@@ -53,7 +53,8 @@ def test_a_partitioned_table_can_start_empty_and_become_empty(store):
     assert (store.read("a").columns, rows(store.read("a"))) == (["part", "key", "amount"], [])
 
 
-def test_replaced_data_is_listed_but_never_deleted(store):
+def test_replaced_data_is_listed_but_never_deleted(store, tmp_path):
+    (tmp_path / "a store" / "1-owners-notes").mkdir(parents=True)
     locations = []
     for amount in (1, 2):
         with store.change() as change:
