@@ -114,13 +114,13 @@ class _TreeBuilder:
             self.start(tag, {})
         elif tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
             self._close({tag}, frozenset() if tag == "template" else _TABLE_SCOPE)
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or tag in ("button", "object"):
             closed = self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
             if tag == "p" and not closed:
                 self._open[-1].children.append(Element("p", {}, []))
         elif depth := self._find({tag}, _SCOPE):
             # An inline element ends, but blocks that were opened inside it go on.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS - {"p"}]
+            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
 
     @property
     def current(self) -> str:
