@@ -154,3 +154,13 @@ def training_order(plan: DataFrame) -> DataFrame:
     """The planned documents with their own columns, once per position and range-sorted by it."""
     draws = select_once(plan, "doc_id", "positions", "document").select("*", F.explode("positions").alias("position"))
     return draws.orderBy("position", "doc_id").select("document.*")
+
+
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """The rows of a table that Spark wrote, in the order in which it did. A plain scan takes the files by size."""
+    place = F.struct(
+        F.regexp_extract(F.input_file_name(), "/part-([0-9]+)[^/]*$", 1).try_cast("bigint").alias("part"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return stored.select(whole_row(), place.alias("place")).orderBy("place").select("document.*")
