@@ -9,8 +9,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from quayside.llm.batches import end_to_end, int_lists, per_worker, small_batches
 from quayside.llm.columns import doc_id, whole_text
@@ -30,24 +31,29 @@ class Codec:
         entries = (line.split() for line in rank_file.splitlines() if line.strip())
         self._ranks = {b64decode(token): int(rank) for token, rank in entries}
         self._transducer = Transducer(self._ranks)
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("The split pattern must not have capturing groups")
+        # This engine knows the same version of Unicode as tiktoken's, which decides what counts as a letter.
+        self._matcher = Split(Regex(pattern), "removed", invert=True)
         # Another pattern might match across the cuts between words.
-        self._words = WordCache(self._encode_words, np.int32, by_word=pattern == SPLIT_PATTERN)
+        self._by_word = pattern == SPLIT_PATTERN
+        self._words = WordCache(self._encode_words, np.int32, self._by_word)
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._unknown = max(tokens) + 1
-        self._tokens = pa.array([tokens.get(rank, "�") for rank in range(self._unknown + 1)], pa.large_binary())
+        self._tokens = pa.array([tokens.get(rank, "\ufffd") for rank in range(self._unknown + 1)], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each text."""
         return int_lists(*self._words.apply(texts))
 
+    def _pieces(self, word: str) -> list[str]:
+        if self._by_word and word.removeprefix(" ").isalpha():
+            return [word]
+        return [piece for piece, _ in self._matcher.pre_tokenize_str(word)]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = []
         for word in words:
             ids = array("i")
-            for piece in map(str.encode, self._pattern.findall(word)):
+            for piece in map(str.encode, self._pieces(word)):
                 # A piece that is a token stays whole, even if no chain of merges leads to it.
                 if piece in self._ranks:
                     ids.append(self._ranks[piece])

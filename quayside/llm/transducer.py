@@ -123,4 +123,4 @@ class Utf8Stream:
     def finish(self) -> str:
         """End the stream. A character that is still open is broken."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\ufffd" if held else ""
