@@ -86,38 +86,37 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS, partners: in
     return opposite.join(worse, "seat").select("better_id", "worse_id")
 
 
-def fit_weights(features: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> tuple[float, ...]:
-    """Minimise the logistic loss on the feature differences of the pairs, by Newton's method with a ridge.
-
-    ``features`` has one row per ``doc_id``. The differences of at most ``max_pairs`` pairs are collected, those
-    with the lowest hashes. Without any pair, all weights are 0.
-    """
-    compared = (
-        pairs.join(features.select("doc_id", "features").toDF("better_id", "better"), "better_id")
-        .join(features.select("doc_id", "features").toDF("worse_id", "worse"), "worse_id")
-        .select(F.xxhash64("better_id", "worse_id").alias("lot"), F.zip_with("better", "worse", _minus).alias("gaps"))
-    )
-    weights = np.zeros(len(_features(b"")))
-    collected = materialize(compared.orderBy("lot").limit(max_pairs), "pairs").toArrow().sort_by("lot")
-    gaps = collected["gaps"].combine_chunks().flatten().to_numpy().reshape(-1, len(weights))
-    if not len(gaps):
-        return tuple(weights.tolist())
+def _minimised(gaps: np.ndarray) -> np.ndarray:
+    """The weights with the least logistic loss on rows of feature differences, by Newton's method with a ridge."""
+    weights, n_pairs = np.zeros(gaps.shape[1]), max(len(gaps), 1)
     # The floor keeps a feature that hardly varies among the pairs from ruling the scores of other documents.
-    scales = np.maximum(np.sqrt(np.mean(gaps**2, axis=0)), 0.1)
+    scales = np.maximum(np.sqrt(np.sum(gaps**2, axis=0) / n_pairs), 0.1)
     gaps = gaps / scales
     for _ in range(100):
         upsets = (1 - np.tanh(gaps @ weights / 2)) / 2
-        gradient = RIDGE * weights - gaps.T @ upsets / len(gaps)
-        curvature = RIDGE * np.eye(len(weights)) + (gaps.T * (upsets * (1 - upsets))) @ gaps / len(gaps)
+        gradient = RIDGE * weights - gaps.T @ upsets / n_pairs
+        curvature = RIDGE * np.eye(len(weights)) + (gaps.T * (upsets * (1 - upsets))) @ gaps / n_pairs
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-10:
             break
-    return tuple((weights / scales).tolist())
+    return weights / scales
 
 
-def _minus(left: Column, right: Column) -> Column:
-    return left - right
+def fit_weights(features: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> tuple[float, ...]:
+    """The weights that best explain why each ``better_id`` was preferred to its ``worse_id``.
+
+    ``features`` has one row per ``doc_id``. The differences of at most ``max_pairs`` pairs are collected, those
+    with the lowest hashes. Without any pair, all weights are 0.
+    """
+    gaps = F.zip_with("better", "worse", lambda better, worse: better - worse)
+    compared = (
+        pairs.join(features.select("doc_id", "features").toDF("better_id", "better"), "better_id")
+        .join(features.select("doc_id", "features").toDF("worse_id", "worse"), "worse_id")
+        .select(F.xxhash64("better_id", "worse_id").alias("lot"), gaps.alias("gaps"))
+    )
+    collected = materialize(compared.orderBy("lot").limit(max_pairs), "pairs").toArrow().sort_by("lot")["gaps"]
+    return tuple(_minimised(collected.combine_chunks().flatten().to_numpy().reshape(-1, len(_features(b"")))).tolist())
 
 
 class QualityModel(NamedTuple):
@@ -152,16 +151,15 @@ def at_quantile(rows: DataFrame, weights: tuple[float, ...], rejected_share: flo
     quality = F.col("quality") if rejected_share is None else F.lit(None).cast("int")
     steps = rows.groupBy(F.floor(bounded / _STRENGTH_STEP)).agg(F.count("*"), F.sum(1 - 2 * quality))
     step, n_rows, gain = np.array(sorted(steps.fillna(0).collect()), np.int64).reshape(-1, 3).T
-    # Cut i rejects the first i steps, and lies halfway between the last rejected and the first kept.
-    shares = np.cumsum([0, *n_rows]) / max(n_rows.sum(), 1)
-    cuts = np.array([step.min(initial=0) - 64, *(step[:-1] + 1 + step[1:]) / 2, step.max(initial=0) + 64])
-    if rejected_share is None:
-        gains = np.cumsum([0, *gain])
-        best = np.flatnonzero(gains == gains.max()) if gains.max() else np.array([0])
-        chosen = best[np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2).argmin()]
+    shares, gains = np.cumsum([0, *n_rows]) / max(n_rows.sum(), 1), np.cumsum([0, *gain])
+    if rejected_share is not None:
+        n_rejected = [np.searchsorted(shares, rejected_share, side="right") - 1]
     else:
-        chosen = np.searchsorted(shares, rejected_share, side="right") - 1
-    return QualityModel(weights, float(cuts[chosen] * _STRENGTH_STEP), float(shares[chosen]))
+        n_rejected = np.flatnonzero(gains == gains.max()) if gains.max() else [0]
+    # The threshold lies halfway between the last step that has to go and the first that has to stay.
+    edges = [step.min(initial=0) - 2 / _STRENGTH_STEP, *step, step.max(initial=0) + 2 / _STRENGTH_STEP]
+    cut = math.ceil((edges[n_rejected[0]] + edges[n_rejected[-1] + 1]) / 2)
+    return QualityModel(weights, cut * _STRENGTH_STEP, float(shares[np.searchsorted(step, cut)]))
 
 
 def document_features(documents: DataFrame) -> DataFrame:
