@@ -129,7 +129,7 @@ class _TreeBuilder:
 
 def parse(html: str) -> Element:
     """The body of a page. Elements nested deeper than ``MAX_DEPTH`` become siblings, and keep their text."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         builder.text(_decoded(html[position : markup.start()]))

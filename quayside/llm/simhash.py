@@ -4,7 +4,6 @@ Only built-in functions are used.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -129,15 +128,15 @@ def near_pairs(
 
 
 def with_neighbours(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
-    """Add to each row ``n_near``, the number of other rows within the radius, and ``near_id``, the smallest
-    ``doc_id`` among them and itself. Equal fingerprints are counted, not paired. Both are null without a
-    ``fingerprint``, and replace any columns of those names.
+    """Add ``n_near``, the number of other rows within the radius, and ``near_id``, the smallest ``doc_id`` there.
+
+    Equal fingerprints are counted, not paired. Both columns are null without a ``fingerprint``, and replace any
+    of the same names. An empty table stays empty.
     """
     prints = materialize(prints.drop("n_near", "near_id"), "fingerprinted")
     held = prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
     held = materialize(held, "fingerprint-counts")
-    ends = (("left", "right"), ("right", "left"))
-    both_ways = F.array(*(F.struct(F.col(one).alias("centre"), F.col(other).alias("fingerprint")) for one, other in ends))
+    both_ways = F.arrays_zip(F.array("left", "right").alias("centre"), F.array("right", "left").alias("fingerprint"))
     around = near_pairs(held, radius, blocks).select(F.inline(both_ways)).join(broadcast_if_small(held), "fingerprint")
     totals = (
         held.union(around.select("centre", "n_rows", "first_id"))
