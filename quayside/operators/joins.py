@@ -12,6 +12,7 @@ from quayside.operators.frames import estimated_bytes
 from quayside.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_LISTED_KEYS = 200
 
 
 def _is_small(table: DataFrame) -> bool:
@@ -26,3 +27,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def join_side(table: DataFrame) -> DataFrame:
     """A computed table. If it derives from much data, it is stored first, which also reveals its true size."""
     return F.broadcast(table) if _is_small(table) else broadcast_if_small(materialize(table, "join-side"))
+
+
+def looked_up(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have one of the wanted values of ``key``.
+
+    A few values go to the scan as a filter, which then skips the pages without them. Many are joined.
+    """
+    listed = wanted.select(key).distinct().take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin([value for (value,) in listed]))
+    return stored.join(broadcast_if_small(wanted.select(key)), key, "left_semi")

@@ -4,25 +4,17 @@ Each stored line remembers the correction that made it, and a cancelled line sta
 what keeps an old correction that arrives late from undoing a newer one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import raw_snapshot
+from quayside.operators.joins import looked_up
 from quayside.schema import SHEET_COLUMNS
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.store import Store
 
 CORRECTED_LINES = "corrected_lines"
 
-# Lines are stored in runs of consecutive ids, since the corrections of one delivery mostly concern
-# recent lines. The runs share a fixed number of partitions, however far apart the ids lie.
-_RUN_BITS = 24
-_PARTITIONS = 4096
-
-
-def _partition() -> Column:
-    return F.pmod(F.shiftright("line_id", _RUN_BITS), F.lit(_PARTITIONS)).alias("id_range")
-
 
 def start_raw_table(store: Store, raw: DataFrame) -> None:
     """Store the raw lines that corrections will apply to, unless they are stored already."""
@@ -34,10 +26,9 @@ def start_raw_table(store: Store, raw: DataFrame) -> None:
         F.lit(None).cast("struct<corrected_at: timestamp_ntz, correction_id: bigint>").alias("stamp"),
         F.lit(False).alias("cancelled"),
         *SHEET_COLUMNS,
-        _partition(),
     )
     with store.change() as change:
-        change.replace(CORRECTED_LINES, lines, "id_range")
+        change.replace(CORRECTED_LINES, lines)
 
 
 def _latest_per_line(corrections: DataFrame) -> DataFrame:
@@ -52,18 +43,17 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
     """Merge one delivery of corrections. Applying it again, or deliveries in another order, changes nothing.
 
     A ``change_kind`` of ``cancel`` removes the line. Any other replaces all its cells, or adds the line.
-    Only the partitions in which a line changes are rewritten.
+    Only the lines that change are written.
     """
-    offered = materialize(_latest_per_line(corrections).select("*", _partition()), "corrections")
-    key = ["id_range", "line_id"]
-    current = store.read(CORRECTED_LINES).join(offered, key, "left_semi").select(*key, "was_received", "stamp")
+    offered = materialize(_latest_per_line(corrections), "corrections")
+    current = looked_up(store.read(CORRECTED_LINES), offered, "line_id").select("line_id", "was_received", "stamp")
     newer = (
-        offered.join(current, key, "left")
+        offered.join(current, "line_id", "left")
         .where(F.col("stamp").isNull() | (F.col("version.stamp") > F.col("stamp")))
-        .select("line_id", F.col("was_received").eqNullSafe(True).alias("was_received"), "version.*", "id_range")
+        .select("line_id", F.col("was_received").eqNullSafe(True).alias("was_received"), "version.*")
     )
     with store.change() as change:
-        change.upsert(CORRECTED_LINES, newer.hint("rebalance", "id_range"), ["line_id"], "id_range")
+        change.upsert(CORRECTED_LINES, newer, ["line_id"])
 
 
 def corrected_lines(store: Store) -> DataFrame:

@@ -33,7 +33,7 @@ def _current_versions(log: DataFrame) -> DataFrame:
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Load the deliveries that are not in the ``delivery_log`` yet.
 
-    Lines are stored by the load that brought them, and only loads that lose a file are rewritten.
+    Only the new lines are written, along with the ids of the versions that they displace.
     """
     if DELIVERY_LOG in store.tables:
         deliveries = deliveries.join(store.read(DELIVERY_LOG), "file_id", "left_anti")
@@ -46,16 +46,15 @@ def load_deliveries(store: Store, deliveries: DataFrame) -> None:
         earlier = store.read(DELIVERY_LOG, or_empty=logged.schema).join(logged, "file_name", "left_semi")
         winners = _current_versions(earlier.unionByName(logged)).where(F.col("load_no") == load_no)
         winners = materialize(winners, "current-versions")
-        displaced = _current_versions(earlier).join(winners, "file_name", "left_semi").select("file_id", "load_no")
-        change.remove(CURRENT_LINES, materialize(displaced, "displaced-versions"), "load_no")
+        displaced = _current_versions(earlier).join(winners, "file_name", "left_semi")
         lines = intake.lines.join(broadcast_if_small(winners), "file_id", "left_semi")
-        change.append(CURRENT_LINES, lines.withColumn("load_no", load_no), "load_no")
+        change.upsert(CURRENT_LINES, lines, ["file_id"], removed=displaced)
         change.append(MALFORMED_RECORDS, intake.malformed)
 
 
 def current_lines(store: Store) -> DataFrame:
     """The raw lines of the current version of every file."""
-    return store.read(CURRENT_LINES).drop("load_no")
+    return store.read(CURRENT_LINES)
 
 
 def current_files(store: Store) -> DataFrame:

@@ -9,7 +9,9 @@ folders making up each table. Readers go by the latest list. Nothing is overwrit
     store/000002-9c1d77be/lines/Year=2025/
     store/000002-9c1d77be/year_summary/
 
-A store takes one writer at a time.
+An append or upsert writes only its own rows, as a further layer of the table, and a reader takes each key from
+the last layer that has it. Past ``MAX_LAYERS``, the newest layers of similar size are merged, so a row is
+rewritten only when about as much data has come after it. A store takes one writer at a time.
 """
 
 import json
@@ -18,15 +20,22 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from itertools import chain, groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.frames import stacked
+from quayside.operators.joins import broadcast_if_small
 from quayside.sources import files
 from quayside.sources.tables import table_reader, write_dataset
 
+MAX_LAYERS = 8
+
+_REMOVED = "_removed"
 _CHANGE_FOLDER = re.compile("(?P<version>[0-9]{6,})-[0-9a-f]{8}")
 
 
@@ -39,6 +48,12 @@ class _Table:
     fmt: str
     schema: dict
     folders: list[str]
+    key: list[str] = field(default_factory=list)
+
+    @property
+    def layers(self) -> dict[str, list[str]]:
+        """The folders by the dataset that they were written with, oldest first."""
+        return {path: list(own) for path, own in groupby(self.folders, lambda one: "/".join(one.split("/")[:2]))}
 
 
 def _find(tables: dict[str, _Table], name: str, or_empty: StructType | None = None) -> _Table:
@@ -67,15 +82,15 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's rows now, for tools that read the files directly."""
+        """The folders that make up the table now. Those of an upserted table may also hold displaced rows."""
         return [f"{self.path}/{folder}" for folder in _find(self._tables, name).folders]
 
     def location(self, name: str) -> str:
         """The one ordinary dataset that holds a table written all at once, as those of a report are."""
-        datasets = {"/".join(folder.split("/")[:2]) for folder in _find(self._tables, name).folders}
-        if len(datasets) != 1:
+        table = _find(self._tables, name)
+        if len(table.layers) != 1 or table.key:
             raise ValueError(f"The table {name} is spread over several changes; read it through the store")
-        return f"{self.path}/{datasets.pop()}"
+        return f"{self.path}/{next(iter(table.layers))}"
 
     def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
         """The table's rows. Given a schema, a table that is not stored yet reads as empty."""
@@ -110,13 +125,25 @@ class Store:
         return f"{self.path}/_commits/{version:06d}.json"
 
     def _scan(self, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if not table.folders:
+        if table.key:
+            return self._latest_versions(table).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        return self._load(table.folders, StructType.fromJson(table.schema), table.fmt)
+
+    def _latest_versions(self, table: _Table) -> DataFrame:
+        """The rows and removal markers that no later layer displaces. Only the later layers' keys are joined."""
+        schema = StructType.fromJson(table.schema).add(_REMOVED, "boolean")
+        layers = [self._load(folders, schema, table.fmt) for folders in table.layers.values()]
+        for age in range(len(layers) - 1):
+            displaced = broadcast_if_small(stacked(layer.select(*table.key) for layer in layers[age + 1 :]))
+            layers[age] = layers[age].join(displaced, table.key, "left_anti")
+        return stacked(layers).select(*schema.names)
+
+    def _load(self, folders: list[str], schema: StructType, fmt: str) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = table_reader(self.spark, schema, table.fmt)
         # The partitions of one table may lie under the folders of several changes.
-        reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths="true")
-        return reader.load([f"{self.path}/{folder}" for folder in table.folders]).to(schema.toNullable())
+        reader = table_reader(self.spark, schema, fmt).options(basePath=self.path, ignoreInvalidPartitionPaths="true")
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema.toNullable())
 
 
 class Change:
@@ -146,43 +173,29 @@ class Change:
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Make these rows the whole of each partition that they fall in, leaving the other partitions alone."""
         written = self._write(name, rows, partition_by)
-        self._detach(name, set(map(posixpath.basename, written.folders)))
-        return self._add(name, written)
+        partitions = set(map(posixpath.basename, written.folders))
+        others = [folder for folder in self._tables[name].folders if posixpath.basename(folder) not in partitions]
+        self._tables[name] = replace(written, folders=[*others, *written.folders])
+        return self._store._scan(written)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows, leaving the stored ones where they are."""
-        return self._add(name, self._write(name, rows, partition_by))
+        return self._add_layer(name, self._write(name, rows, partition_by), partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None) -> DataFrame:
-        """Add rows in place of all stored rows that have one of their keys. A key stays in its partition."""
-        written = self._write(name, rows, partition_by)
-        columns = [*key, partition_by] if partition_by else key
-        self.remove(name, self._store._scan(written).select(*columns), partition_by)
-        return self._add(name, written)
-
-    def remove(self, name: str, keys: DataFrame, partition_by: str | None = None) -> None:
-        """Take out the rows that match a row of ``keys``, rewriting only the partitions that ``keys`` names."""
-        if name not in self._tables:
-            return
-        partitions = None
-        if partition_by:
-            partitions = {f"{partition_by}={row[0]}" for row in keys.select(partition_by).distinct().collect()}
-        if touched := self._detach(name, partitions):
-            stored = self._store._scan(replace(self._tables[name], folders=touched))
-            self.append(name, stored.join(keys, keys.columns, "left_anti").select(*stored.columns), partition_by)
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
+        """Add rows in place of all stored rows that have one of their keys, or one of the keys in ``removed``.
+
+        A table keeps the same key throughout. Rows are stored in its order, so that a look-up can skip most pages.
+        """
+        markers = (rows.limit(0) if removed is None else removed).select(*key, F.lit(True).alias(_REMOVED))
+        layer = rows.unionByName(markers, allowMissingColumns=True).sortWithinPartitions(*key)
+        return self._add_layer(name, replace(self._write(name, layer), schema=rows.schema.jsonValue(), key=list(key)))
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if there is one of that name. Its files stay."""
         self._tables.pop(name, None)
 
-    def _detach(self, name: str, partitions: set[str] | None) -> list[str]:
-        """Take the folders of these partitions, or of all, out of the table and return them."""
-        table = self._tables[name]
-        taken = {folder for folder in table.folders if partitions is None or posixpath.basename(folder) in partitions}
-        self._tables[name] = replace(table, folders=[folder for folder in table.folders if folder not in taken])
-        return sorted(taken)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, fmt: str = "parquet") -> _Table:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None, fmt: str = "parquet") -> _Table:
         self._writes[name] += 1
         folder = f"{self._folder}/{name}" + (f".{self._writes[name]}" if self._writes[name] > 1 else "")
         path = f"{self._store.path}/{folder}"
@@ -192,7 +205,26 @@ class Change:
         children = files.child_names(self._store.spark, path)
         return _Table(fmt, schema, [f"{folder}/{child}" for child in children if child.startswith(f"{partition_by}=")])
 
-    def _add(self, name: str, written: _Table) -> DataFrame:
+    def _add_layer(self, name: str, written: _Table, partition_by: str | None = None) -> DataFrame:
         earlier = self._tables[name].folders if name in self._tables else []
         self._tables[name] = replace(written, folders=[*earlier, *written.folders])
+        if len(self._tables[name].layers) > MAX_LAYERS:
+            self._merge_newest_layers(name, partition_by)
         return self._store._scan(written)
+
+    def _merge_newest_layers(self, name: str, partition_by: str | None) -> None:
+        """Merge the last two layers, and each one before them that is at most twice as large as all after it.
+
+        The merged rows are ordered by the key or, without one, by the first column.
+        """
+        store, table = self._store, self._tables[name]
+        layers = list(table.layers.values())
+        sizes = [files.size_of(store.spark, f"{store.path}/{dataset}") for dataset in table.layers]
+        first = len(layers) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        newest = replace(table, folders=[*chain(*layers[first:])])
+        # Removal markers must stay for as long as there is an older layer for them to act on.
+        rows = (store._latest_versions(newest) if table.key and first else store._scan(newest)).hint("rebalance")
+        merged = self._write(name, rows.sortWithinPartitions(*table.key or rows.columns[:1]), partition_by)
+        self._tables[name] = replace(table, folders=[*chain(*layers[:first]), *merged.folders])

@@ -1,15 +1,15 @@
 """What is known about each supplier, kept current as lines arrive in any order.
 
 A batch is first added up per supplier and then merged with the stored rows of just those suppliers.
-The tables are spread over ``buckets`` by supplier, and a batch rewrites only the buckets that it touches.
-The number of buckets must stay the same for the life of an output folder.
+Only their rows are written, so a batch costs as much as it changes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import added_up
 from quayside.operators.frames import select_once
+from quayside.operators.joins import looked_up
 from quayside.operators.lines import valued_lines
 from quayside.sources.scratch import materialize
 from quayside.sources.store import Change
@@ -19,18 +19,12 @@ PROFILES = "supplier_profiles"
 KNOWN_CODES = "supplier_codes"
 SPELLS = "supplier_spells"
 
-DEFAULT_BUCKETS = 8
 MAX_GAP_DAYS = 30
 
 
 def _with_stored_rows(change: Change, table: str, arrived: DataFrame, supplier: str) -> DataFrame:
     """The arrived rows together with the stored rows of the same suppliers."""
-    stored = change.read(table, or_empty=arrived.schema).join(arrived, ["bucket", supplier], "left_semi")
-    return arrived.unionByName(stored.select(*arrived.columns))
-
-
-def _bucket(supplier: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(supplier), F.lit(buckets)).alias("bucket")
+    return arrived.unionByName(looked_up(change.read(table, or_empty=arrived.schema), arrived, supplier))
 
 
 def _merged_profiles(parts: DataFrame, *key: str) -> DataFrame:
@@ -47,25 +41,23 @@ def _merged_profiles(parts: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def supplier_profiles(raw: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS) -> StreamJob:
+def supplier_profiles(raw: DataFrame, output: str) -> StreamJob:
     """Keep ``supplier_profiles``: first and last shipment, lines, distinct codes, landed cost and latest model.
 
     Codes are counted exactly against the pairs seen so far in ``supplier_codes``, so no set grows in memory.
     """
-    supplier = ["bucket", "SUPPLIER_IEC"]
-    pair = [*supplier, "HS_CODE"]
+    pair = ["SUPPLIER_IEC", "HS_CODE"]
 
     def update(batch: DataFrame, change: Change) -> None:
         per_code = materialize(_merged_profiles(batch, *pair), "supplier-codes")
         pairs = per_code.select(*pair).dropna()
-        known = change.read(KNOWN_CODES, or_empty=pairs.schema).join(pairs, pair, "left_semi")
-        new_codes = change.append(KNOWN_CODES, pairs.join(known, pair, "left_anti"), "bucket")
+        known = looked_up(change.read(KNOWN_CODES, or_empty=pairs.schema), pairs, "SUPPLIER_IEC")
+        new_codes = change.append(KNOWN_CODES, pairs.join(known, pair, "left_anti").sortWithinPartitions(*pair))
         arrived = per_code.unionByName(new_codes.withColumn("code_count", F.lit(1)), allowMissingColumns=True)
         parts = _with_stored_rows(change, PROFILES, arrived.drop("HS_CODE"), "SUPPLIER_IEC")
-        change.upsert(PROFILES, _merged_profiles(parts, *supplier), ["SUPPLIER_IEC"], "bucket")
+        change.upsert(PROFILES, _merged_profiles(parts, "SUPPLIER_IEC"), ["SUPPLIER_IEC"])
 
     one_line_profiles = valued_lines(raw).select(
-        _bucket("SUPPLIER_IEC", buckets),
         "SUPPLIER_IEC",
         "HS_CODE",
         F.col("DATE").alias("first_date"),
@@ -86,7 +78,7 @@ def _joined_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     return (
         spells.withColumn("after_break", F.datediff("first_day", reached) > max_gap_days)
         .withColumn("spell", F.count_if("after_break").over(in_order))
-        .groupBy("bucket", "IEC", "spell")
+        .groupBy("IEC", "spell")
         .agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
@@ -96,20 +88,18 @@ def _joined_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def supplier_spells(
-    raw: DataFrame, output: str, max_gap_days: int = MAX_GAP_DAYS, buckets: int = DEFAULT_BUCKETS
-) -> StreamJob:
+def supplier_spells(raw: DataFrame, output: str, max_gap_days: int = MAX_GAP_DAYS) -> StreamJob:
     """Keep ``supplier_spells``: stretches in which a known supplier never paused for more than ``max_gap_days``.
 
     No line is too late. One that falls between two spells joins them, and the two are replaced.
     """
 
     def update(batch: DataFrame, change: Change) -> None:
-        days = batch.groupBy(_bucket("IEC", buckets), "IEC", F.col("day").alias("first_day")).agg(
+        days = batch.groupBy("IEC", F.col("day").alias("first_day")).agg(
             F.max("day").alias("last_day"), F.count("*").alias("line_count"), *added_up("GrandTotal_INR")
         )
         spells = _with_stored_rows(change, SPELLS, materialize(days, "supplier-days"), "IEC")
-        change.upsert(SPELLS, _joined_spells(spells, max_gap_days), ["IEC"], "bucket")
+        change.upsert(SPELLS, _joined_spells(spells, max_gap_days), ["IEC"])
 
     lines = select_once(valued_lines(raw), "IEC", F.col("DATE").cast("date").alias("day"), "GrandTotal_INR")
     return updating(lines.where(F.col("IEC").isNotNull()), output, SPELLS, update)

@@ -3,8 +3,10 @@
 import math
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from quayside.operators.lines import valued_lines
 from quayside.schema import SHEET_COLUMNS
@@ -114,6 +116,11 @@ def rows(frame, *columns):
     return in_order(zip(*(column.to_pylist() for column in collected.columns)))
 
 
+def rows_on_disk(folder):
+    """The rows in all Parquet files under a folder. A store deletes nothing, so these are all that it ever wrote."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def in_order(records):
     """Sort rows column by column, with nulls last and regardless of noise in the last digits of a float."""
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
-from quayside.sources.store import NoSuchTableError, Store
-from tests.helpers import at, in_order, rows
+from quayside.sources.store import MAX_LAYERS, NoSuchTableError, Store
+from tests.helpers import at, in_order, rows, rows_on_disk
 
 
 @pytest.fixture
@@ -33,26 +33,50 @@ def test_a_change_that_fails_leaves_every_table_as_it_was(spark, store):
         reopened.read("b")
 
 
-def test_upsert_rewrites_only_the_partitions_that_it_touches(store):
+def test_upsert_writes_only_its_own_rows(store, tmp_path):
     with store.change() as change:
-        change.append("a", frame(store, (1, "x", 1), (1, "y", 1), (2, "z", 1)), "part")
-    untouched = store.folders("a")[1]
+        change.append("a", frame(store, (1, "x", 1), (1, "y", 1), (2, "z", 1)))
+    (untouched,) = store.folders("a")
     with store.change() as change:
-        change.upsert("a", frame(store, (1, "x", 2), (1, "x", 3), (3, "w", 2)), ["key"], "part")
+        change.upsert("a", frame(store, (1, "x", 2), (1, "x", 3), (3, "w", 2)), ["key"])
     assert rows(store.read("a")) == [(1, "x", 2), (1, "x", 3), (1, "y", 1), (2, "z", 1), (3, "w", 2)]
-    assert untouched in store.folders("a")
+    assert untouched in store.folders("a") and rows_on_disk(tmp_path) == 6
+    with pytest.raises(ValueError, match="read it through the store"):
+        store.location("a")
 
 
-def test_a_partitioned_table_can_start_empty_and_become_empty(store):
+def test_a_table_can_start_empty_and_become_empty(store):
     with store.change() as change:
         change.replace("a", frame(store), "part")
-        change.upsert("a", frame(store, (1, "x", 1)), ["key"], "part")
+        change.upsert("a", frame(store, (1, "x", 1)), ["key"])
     assert rows(store.read("a")) == [(1, "x", 1)]
     with store.change() as change:
-        change.remove("a", frame(store, (1, "x", 1)), "part")
+        change.upsert("a", frame(store), ["key"], removed=frame(store, (1, "x", 1)))
     assert (store.read("a").columns, rows(store.read("a"))) == (["part", "key", "amount"], [])
 
 
+def test_many_small_changes_keep_few_folders_and_leave_a_large_table_alone(spark, store, tmp_path):
+    def numbers(start, stop, step):
+        return spark.range(start, stop, numPartitions=1).selectExpr("id", f"{step} AS step", "int(id % 2) AS part")
+
+    expected = dict.fromkeys(range(50_000), -1)
+    with store.change() as change:
+        change.replace("keyed", numbers(0, len(expected), -1))
+    for step in range(3 * MAX_LAYERS):
+        start, gone = step * 7 % 20, 20 + step * 3 % 11 if step % 2 else 100 + step
+        with store.change() as change:
+            change.upsert("keyed", numbers(start, start + 9, step), ["id"], removed=numbers(gone, gone + 1, step))
+            change.append("log", numbers(step, step + 1, step), "part")
+        expected.pop(gone, None)
+        expected |= dict.fromkeys(range(start, start + 9), step)
+        assert len(store.folders("keyed")) <= MAX_LAYERS
+        assert len({Path(partition).parent for partition in store.folders("log")}) <= MAX_LAYERS
+    reopened = Store(spark, store.path)
+    assert rows(reopened.read("keyed"), "id", "step") == sorted(expected.items())
+    assert rows(reopened.read("log")) == [(step, step, step % 2) for step in range(3 * MAX_LAYERS)]
+    assert rows_on_disk(tmp_path) < 51_000
+
+
 def test_replaced_data_is_listed_but_never_deleted(store, tmp_path):
     (tmp_path / "a store" / "1-owners-notes").mkdir(parents=True)
     locations = []

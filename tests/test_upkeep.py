@@ -13,7 +13,7 @@ from quayside.sources import files
 from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.store import Store
-from tests.helpers import assert_same_rows, at, correction, line, raw, rows, table, valued
+from tests.helpers import assert_same_rows, at, correction, line, raw, rows, rows_on_disk, table, valued
 
 
 @pytest.fixture
@@ -108,6 +108,27 @@ def test_a_late_old_correction_undoes_nothing(spark, store):
     assert far_folder in store.folders(corrections.CORRECTED_LINES)
 
 
+def test_a_small_delivery_of_corrections_writes_only_its_own_lines(spark, medium_dir, store, tmp_path):
+    lines = inputs.raw(spark, medium_dir)
+    corrections.start_raw_table(store, lines)
+    delivery = [correction(number, number, "2030-01-01") for (number,) in rows(lines, "line_id")[::400][:40]]
+    corrections.apply_corrections(store, table(spark, "shipment_corrections", delivery))
+    assert rows_on_disk(tmp_path) == lines.count() + 40
+    assert rows(corrections.corrected_lines(store).groupBy("origin").count())[1] == ("replaced", 40)
+
+
+def test_a_resent_file_does_not_rewrite_the_files_that_came_with_it(spark, store, tmp_path):
+    def export(file_id, name, n_lines):
+        return file_id, name, at("2024-01-01"), "Date\n" + "3/4/2021\n" * n_lines
+
+    resent_files.load_deliveries(store, table(spark, "csv_files", [export(1, "large", 5000), export(2, "small", 50)]))
+    before = rows_on_disk(tmp_path)
+    resent_files.load_deliveries(store, table(spark, "csv_files", [export(3, "small", 40)]))
+    lines, log_entries, removal_markers = 40, 1, 1
+    assert rows_on_disk(tmp_path) - before == lines + log_entries + removal_markers
+    assert resent_files.current_lines(store).count() == 5040
+
+
 def test_only_a_newer_usable_version_displaces_a_file(spark, store):
     def load(*deliveries):
         records = [(number, name, at(day), content) for number, name, day, content in deliveries]
