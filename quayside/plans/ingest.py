@@ -10,7 +10,7 @@ from quayside.sources.deliveries import read_deliveries
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.sheets import AUDIT_COLUMNS
 from quayside.sources.store import Store
-from quayside.sources.workbooks import parse_workbooks
+from quayside.sources.workbooks import audit_workbooks, parse_workbooks
 
 RAW_LINES = "raw_lines"
 
@@ -31,7 +31,7 @@ def ingest_csv_files(spark: SparkSession, source: str, output: str) -> Store:
 
 def header_audit(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
     """For each delivery of either kind: whether it is usable, and which headers it lacks, adds or names twice."""
-    audits = {"workbook": parse_workbooks(workbooks).files, "csv": audit_csv_files(csv_files)}
+    audits = {"workbook": audit_workbooks(workbooks), "csv": audit_csv_files(csv_files)}
     return stacked(
         audit.select(F.lit(kind).alias("file_kind"), "file_id", *AUDIT_COLUMNS) for kind, audit in audits.items()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import with_column_once
+from quayside.sources.deliveries import withheld
 from quayside.sources.sheets import (
     FILE_COLUMNS,
     Intake,
@@ -43,11 +44,12 @@ def _cells(record: Column) -> Column:
 def _with_headers(deliveries: DataFrame) -> DataFrame:
     """Each file's ``text`` without a byte-order mark, and the ``headers`` in its first record."""
     text = F.regexp_replace(F.col("content").cast("string"), "\\A\N{BYTE ORDER MARK}", "")
+    broken = F.when(F.col("headers").isNull(), "broken quoting in the header")
     return (
-        deliveries.select(*FILE_COLUMNS, text.alias("text"))
+        deliveries.select(*FILE_COLUMNS, withheld(deliveries), text.alias("text"))
         .withColumn("headers", F.regexp_extract("text", rf"\A(?:\r?\n)*+{_RECORD}", 1))
         .withColumn("headers", _cells(F.col("headers")))
-        .withColumn("problem", F.when(F.col("headers").isNull(), "broken quoting in the header"))
+        .withColumn("problem", F.coalesce("withheld", broken))
     )
 
 

@@ -1,15 +1,25 @@
-"""Delivered files as a table: one row per file, with ``file_id``, ``file_name``, ``received_at`` and ``content``."""
+"""Delivered files as a table: one row per file, with ``file_id``, ``file_name``, ``received_at`` and ``content``.
 
-import pyarrow as pa
+An optional column ``withheld`` says why a file's content was not read.
+"""
+
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources import files
+from quayside.operators.frames import stacked
+from quayside.sources import files, folders
+from quayside.sources.scratch import materialize_measuring
+
+cloudpickle.register_pickle_by_value(folders)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A mailroom that numbers its deliveries keeps each as file_id=<number>__<name as sent>.
 _NUMBERED_NAME = r"^file_id=(-?[0-9]+)__"
+_BYTES_PER_TASK = 64 * 2**20
 
 
 def folder_options(extension: str) -> dict[str, str]:
@@ -41,16 +51,62 @@ def as_deliveries(found: DataFrame) -> DataFrame:
     )
 
 
+def withheld(deliveries: DataFrame) -> Column:
+    """Why a delivery's content was not read, or null."""
+    return (F.col("withheld") if "withheld" in deliveries.columns else F.lit(None).cast("string")).alias("withheld")
+
+
+def _listing(spark: SparkSession, root: str, extension: str) -> tuple[DataFrame, int]:
+    """The files with this extension under a folder, and their total length. Tasks list one level after another."""
+    wanted = ~F.col("is_folder") & F.lower("name").endswith(f".{extension.lower()}")
+    pending, n_folders, levels, n_bytes = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), 1, [], 0
+    while n_folders:
+        children = pending.mapInArrow(partial(folders.list_children, root), folders.LISTING_SCHEMA)
+        level, found = materialize_measuring(
+            children, "listing", folders=F.count_if("is_folder"), bytes=F.sum(F.when(wanted, F.col("length")))
+        )
+        levels.append(level.where(wanted))
+        n_folders, n_bytes = found["folders"], n_bytes + (found["bytes"] or 0)
+        pending = level.where("is_folder").repartition(min(n_folders or 1, spark.sparkContext.defaultParallelism))
+    return stacked(levels), n_bytes
+
+
+def _is_hidden() -> Column:
+    """By custom such names mark unfinished uploads and the like, whose lines would come a second time."""
+    return F.col("name").rlike("(?:^|/)[_.]")
+
+
+def _is_readable() -> Column:
+    return ~_is_hidden() & (F.col("length") > 0)
+
+
+def _listed_deliveries(listed: DataFrame, root: str, content: Column) -> DataFrame:
+    location = F.concat(F.regexp_replace(F.lit(f"{root}/"), "^[^:/]+:/*", ""), "name")
+    reason = F.when(_is_hidden(), "hidden name").alias("withheld")
+    return listed.select(*_delivery_columns(location, F.col("modified"), content), reason)
+
+
+def unread_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The empty and the hidden files with this extension under a folder, as deliveries without content."""
+    root = files.qualified(spark, folder)
+    return _listed_deliveries(_listing(spark, root, extension)[0].where(~_is_readable()), root, F.lit(b""))
+
+
 def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files with this extension under a folder, as deliveries. Names that start with ``_`` or ``.`` are hidden."""
-    found = spark.read.format("binaryFile").options(**folder_options(extension)).load(files.require(spark, folder))
-    # Spark lists a file of no bytes but gives no row for it, and an empty delivery has to be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    unread = listed.select(_location(F.col("uri"))).join(
-        found.select(_location(F.col("_metadata.file_path"))), "location", "left_anti"
+    """Every file with this extension under a folder, as a delivery. The executors list and read them.
+
+    A file is withheld, and so ends up among the rejected ones, if its name or a folder's starts with ``_`` or ``.``.
+    """
+    root = files.qualified(spark, files.require(spark, folder))
+    listed, n_bytes = _listing(spark, root, extension)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    read = (
+        listed.where(_is_readable())
+        .repartition(n_tasks, "name")
+        .mapInArrow(partial(folders.add_contents, root), f"{folders.LISTING_SCHEMA}, content binary")
     )
-    empty = unread.select(*_delivery_columns(F.col("location"), F.lit(None), F.lit(b"")))
-    return as_deliveries(found).unionByName(empty)
+    unread = _listed_deliveries(listed.where(~_is_readable()), root, F.lit(b""))
+    return _listed_deliveries(read, root, F.col("content")).unionByName(unread)
 
 
 def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame:

@@ -4,32 +4,57 @@ An archive cannot be split, so the work spreads over the files. Only unpacking h
 headers, missing markers and everything after are Spark's.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_side
 from quayside.sources import xlsx
-from quayside.sources.deliveries import read_deliveries
-from quayside.sources.sheets import FILE_COLUMNS, Intake, file_audit, is_usable, lines_by_header, spread_parts
+from quayside.sources.deliveries import read_deliveries, withheld
+from quayside.sources.sheets import (
+    FILE_COLUMNS,
+    Intake,
+    audit_headers,
+    file_audit,
+    is_usable,
+    lines_by_header,
+    spread_parts,
+)
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _DECODED_SCHEMA = (
-    "file_id bigint, file_name string, received_at timestamp_ntz, part int, problem string, "
+    "file_id bigint, file_name string, received_at timestamp_ntz, withheld string, part int, problem string, "
     "headers array<string>, rows array<struct<row_no: int, cells: array<string>>>"
 )
 
 
-def parse_workbooks(deliveries: DataFrame) -> Intake:
-    """Read the first tab of each delivered workbook, with the headers in row 1. Each file is unpacked once, now."""
-    deliveries = deliveries.select(*FILE_COLUMNS, "content")
+def _decoded(deliveries: DataFrame, rows_per_part: int) -> DataFrame:
+    deliveries = deliveries.select(*FILE_COLUMNS, withheld(deliveries), "content")
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     if deliveries.rdd.getNumPartitions() < cores:
         # A few megabytes of archives are one split to Spark, but many seconds of unpacking.
         deliveries = deliveries.repartition(cores, "file_id")
-    sheets = spread_parts(deliveries.mapInArrow(xlsx.decode_batches, _DECODED_SCHEMA))
-    records = sheets.where(is_usable()).select("*", F.inline("rows"))
+    parts = deliveries.mapInArrow(partial(xlsx.decode_batches, rows_per_part=rows_per_part), _DECODED_SCHEMA)
+    return parts.withColumn("problem", F.coalesce("withheld", "problem")).drop("withheld")
+
+
+def audit_workbooks(deliveries: DataFrame) -> DataFrame:
+    """Only the audit of each workbook's headers, for which nothing after row 1 is decoded."""
+    return file_audit(audit_headers(_decoded(deliveries, rows_per_part=0)))
+
+
+def parse_workbooks(deliveries: DataFrame) -> Intake:
+    """Read the first tab of each delivered workbook, with the headers in row 1. Each file is unpacked once, now.
+
+    A file that turns out to be damaged anywhere gives no line at all.
+    """
+    sheets = spread_parts(_decoded(deliveries, xlsx.ROWS_PER_PART))
+    damaged = join_side(sheets.where(F.col("problem").isNotNull()).select("file_id"))
+    records = sheets.where(is_usable()).join(damaged, "file_id", "left_anti").select("*", F.inline("rows"))
     return Intake(file_audit(sheets.where(F.col("part") == 0)), lines_by_header(records, "file_id", "row_no"))
 
 

@@ -9,8 +9,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 import pyarrow as pa
@@ -83,14 +84,33 @@ def _column_index(address: str) -> int:
     return index - 1
 
 
-def read_first_sheet(content: bytes) -> dict[int, list[str | None]]:
-    """The cells of each row that holds a value, by row number, from the first tab. Error cells are None."""
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """The elements with this local name, parsed only as far as they are asked for and emptied after use."""
+    for _, node in iterparse(archive.open(part)):
+        if node.tag.rpartition("}")[2] == name:
+            yield node
+            node.clear()
+
+
+def _shared_strings(archive: zipfile.ZipFile, part: str | None) -> Callable[[int], str]:
+    known, pending = [], map(_text, _elements(archive, part, "si") if part else ())
+
+    def numbered(number: int) -> str:
+        if number >= len(known):
+            known.extend(islice(pending, number + 1 - len(known)))
+        return known[number]
+
+    return numbered
+
+
+def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """The number and cells of each row of the first tab that holds a value, as it is read. Error cells are None."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     book_path = _related_parts(archive, "")["officeDocument"]
     book, parts = fromstring(archive.read(book_path)), _related_parts(archive, book_path)
     from_1904 = any(node.get("date1904") in ("1", "true") for node in book.iterfind("{*}workbookPr"))
     first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-    shared = list(map(_text, fromstring(archive.read(parts["sharedStrings"])))) if "sharedStrings" in parts else []
+    shared = _shared_strings(archive, parts.get("sharedStrings"))
     date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else set()
 
     def value(cell: Element, namespace: str) -> str | None:
@@ -103,7 +123,7 @@ def read_first_sheet(content: bytes) -> dict[int, list[str | None]]:
             case "n" if cell.get("s", "0") in date_styles:
                 return _serial_as_time(stored, from_1904)
             case "s":
-                return shared[int(stored)]
+                return shared(int(stored))
             case "d":
                 return re.sub(r"(\.[0-9]+)?Z?\Z", "", stored).replace("T", " ")
             case "b":
@@ -112,37 +132,46 @@ def read_first_sheet(content: bytes) -> dict[int, list[str | None]]:
                 return None
         return stored
 
-    rows, row_no = {}, 0
-    for _, node in iterparse(archive.open(parts[first_tab["id"]])):
-        if node.tag.endswith("}row") or node.tag == "row":
-            row_no, namespace, column, cells = int(node.get("r", row_no + 1)), node.tag.removesuffix("row"), -1, {}
-            if not 0 < row_no <= _LAST_ROW:
-                raise ValueError(f"no such row: {row_no}")
-            for cell in node.findall(namespace + "c"):
-                column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-                if (text := value(cell, namespace)) != "":
-                    cells[column] = text
-            if cells:
-                rows[row_no] = [cells.get(column) for column in range(max(cells) + 1)]
-            node.clear()
-    return rows
-
-
-def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each delivery's ``content`` by its headers and rows, or by the ``problem`` that it has."""
+    row_no = 0
+    for node in _elements(archive, parts[first_tab["id"]], "row"):
+        row_no, namespace, column, cells = int(node.get("r", row_no + 1)), node.tag.removesuffix("row"), -1, {}
+        if not 0 < row_no <= _LAST_ROW:
+            raise ValueError(f"no such row: {row_no}")
+        for cell in node.findall(namespace + "c"):
+            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+            if (text := value(cell, namespace)) != "":
+                cells[column] = text
+        if cells:
+            yield row_no, [cells.get(column) for column in range(max(cells) + 1)]
+
+
+def _parts(content: bytes, rows_per_part: int) -> Iterator[dict]:
+    """A workbook's numbered parts. Part 0 comes last, since it tells of any ``problem`` in the whole sheet."""
+    try:
+        rows = read_first_sheet(content)
+        row_no, headers = next(rows, (None, None))
+        first = {"headers": headers, "rows": list(islice(rows, rows_per_part))} if row_no == 1 else {}
+        part = 0
+        while first and (later := list(islice(rows, rows_per_part))):
+            part += 1
+            yield {"part": part, "headers": headers, "rows": later}
+    except _DAMAGE as error:
+        first = {"problem": f"not a readable workbook: {error}"}
+    yield {"part": 0, **first}
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], rows_per_part: int = ROWS_PER_PART) -> Iterator[pa.RecordBatch]:
+    """Replace each delivery's ``content`` by its headers and rows, or by the ``problem`` that it has.
+
+    With no rows per part, reading stops after the headers.
+    """
     for batch in batches:
         labels = batch.drop_columns("content")
         schema, parts, held = pa.schema([*labels.schema, *_DECODED_FIELDS]), [], 0
         for label, content in zip(labels.to_pylist(), batch["content"]):
-            try:
-                sheet, problem = read_first_sheet(content.as_py() or b""), None
-            except _DAMAGE as error:
-                sheet, problem = {}, f"not a readable workbook: {error}"
-            headers, rows = sheet.pop(1, None), list(sheet.items())
-            for part, start in enumerate(range(0, max(len(rows), 1), ROWS_PER_PART)):
-                chunk = rows[start : start + ROWS_PER_PART]
-                parts.append({**label, "part": part, "problem": problem, "headers": headers, "rows": chunk})
-                held += len(chunk)
+            for part in _parts(content.as_py() or b"", rows_per_part):
+                parts.append(label | part)
+                held += len(part.get("rows", ()))
                 if held >= ROWS_PER_PART:
                     yield pa.RecordBatch.from_pylist(parts, schema)
                     parts, held = [], 0

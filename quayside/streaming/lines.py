@@ -4,17 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.cleaning import typed_shipments, undated_shipments
 from quayside.operators.frames import as_doubles
 from quayside.operators.lines import classified_lines, valued_lines
 from quayside.operators.quality import shipment_fingerprint, with_file_totals
 from quayside.schema import SHEET_COLUMNS
+from quayside.sources.deliveries import unread_files
 from quayside.sources.store import Change
 from quayside.sources.workbooks import parse_workbooks
+from quayside.streaming.inbox import workbook_stream
 from quayside.streaming.jobs import LARGE_STATE, StreamJob, appending, updating
 
+DELIVERY_LOG = "delivery_log"
+
 
 def clean_shipments(raw: DataFrame, lookup: DataFrame, output: str) -> StreamJob:
     """Append arriving lines to ``cleaned_shipments``, by year, or to ``undated_lines`` if they have no valid date.
@@ -42,14 +46,28 @@ def distinct_shipments(raw: DataFrame, output: str) -> StreamJob:
     return appending(first_copies.drop("fingerprint"), output, "distinct_shipments").with_settings(LARGE_STATE)
 
 
+def _load_workbooks(deliveries: DataFrame, change: Change) -> None:
+    intake = parse_workbooks(deliveries)
+    change.append(DELIVERY_LOG, with_file_totals(intake.files, change.append("raw_lines", intake.lines)))
+
+
 def workbook_inbox(deliveries: DataFrame, output: str) -> StreamJob:
     """Append the lines of arriving workbooks to ``raw_lines``, and what each file brought to ``delivery_log``.
 
     An unusable file is logged with the reason and does not stop the stream.
     """
+    return updating(deliveries, output, DELIVERY_LOG, _load_workbooks)
+
+
+def watched_workbooks(spark: SparkSession, folder: str, output: str, max_files: int | None = None) -> StreamJob:
+    """:func:`workbook_inbox` for the files that arrive in a folder.
+
+    Spark's stream has no row for an empty or hidden file, so each batch also logs those that the folder has gained.
+    """
 
     def load(batch: DataFrame, change: Change) -> None:
-        intake = parse_workbooks(batch)
-        change.append("delivery_log", with_file_totals(intake.files, change.append("raw_lines", intake.lines)))
+        unread = unread_files(batch.sparkSession, folder, "xlsx")
+        unlogged = unread.join(change.read(DELIVERY_LOG, or_empty=unread.schema), "file_id", "left_anti")
+        _load_workbooks(unlogged.unionByName(batch, allowMissingColumns=True), change)
 
-    return updating(deliveries, output, "delivery_log", load)
+    return updating(workbook_stream(spark, folder, max_files), output, DELIVERY_LOG, load)

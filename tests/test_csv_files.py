@@ -113,6 +113,9 @@ def test_folder_ingest_accounts_for_every_file_and_record(spark, tmp_path):
     (inbox / "march" / "LATE.CSV").write_bytes(b"iec\ncaf\xe9\n")
     (inbox / "march" / "empty é.csv").write_text("")
     (inbox / "twice.csv").write_text("IEC,iec\n1,2\n")
+    (inbox / "_partial").mkdir()
+    for hidden in ("_late.csv", "march/.upload.csv", "_partial/copy.csv"):
+        (inbox / hidden).write_text("IEC\n999\n")
     (inbox / "notes.txt").write_text("IEC\n999\n")
     store = ingest_csv_files(spark, str(inbox), str(tmp_path / "out"))
     lines = {row.IEC: row for row in store.read("raw_lines").collect()}
@@ -123,6 +126,9 @@ def test_folder_ingest_accounts_for_every_file_and_record(spark, tmp_path):
         ("a b+c%.csv", "008", "expected 2 fields, found 1"),
     ]
     assert rows(store.read("rejected_files"), "file_name", "reason") == [
+        (".upload.csv", "hidden name"),
+        ("_late.csv", "hidden name"),
+        ("copy.csv", "hidden name"),
         ("empty é.csv", "no header"),
         ("twice.csv", "headers named twice: IEC"),
     ]

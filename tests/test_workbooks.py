@@ -2,13 +2,14 @@ import io
 import random
 import zipfile
 from datetime import datetime, timedelta
+from pathlib import Path
 from xml.dom.minidom import parseString
 
 from quayside.functions.cells import MISSING_MARKERS
 from quayside.queries import inputs
 from quayside.schema import SHEET_COLUMNS
 from quayside.sources import xlsx
-from quayside.sources.workbooks import parse_workbooks, read_workbooks
+from quayside.sources.workbooks import audit_workbooks, parse_workbooks, read_workbooks
 from tests.helpers import assert_same_rows, at, rows, table
 from tests.workbook_builder import Xml, formatted, workbook
 
@@ -18,6 +19,10 @@ def deliveries(spark, contents):
     return table(spark, "workbook_files", files)
 
 
+def first_sheet(content):
+    return dict(xlsx.read_first_sheet(content))
+
+
 def test_every_kind_of_cell():
     cells = {
         " a & <b>\n": " a & <b>\n",
@@ -41,17 +46,17 @@ def test_every_kind_of_cell():
         formatted(4, "[Red]0.00"): "4",
         formatted(5, 4): "5",
     }
-    assert xlsx.read_first_sheet(workbook([list(cells)])) == {1: list(cells.values())}
+    assert first_sheet(workbook([list(cells)])) == {1: list(cells.values())}
 
 
 def test_the_1904_date_system():
-    assert xlsx.read_first_sheet(workbook([[formatted(42797, 14)]], from_1904=True)) == {1: ["2021-03-04 00:00:00"]}
+    assert first_sheet(workbook([[formatted(42797, 14)]], from_1904=True)) == {1: ["2021-03-04 00:00:00"]}
 
 
 def test_sparse_rows_and_cells_keep_their_places():
     sheet = {1: ["a"], 3: [Xml('s="1"')], 9: [None] * 27 + ["far"]}
-    assert xlsx.read_first_sheet(workbook(sheet)) == {1: ["a"], 9: sheet[9]}
-    assert xlsx.read_first_sheet(workbook([["a", "b"], ["c"]], addresses=False)) == {1: ["a", "b"], 2: ["c"]}
+    assert first_sheet(workbook(sheet)) == {1: ["a"], 9: sheet[9]}
+    assert first_sheet(workbook([["a", "b"], ["c"]], addresses=False)) == {1: ["a", "b"], 2: ["c"]}
 
 
 def test_unusable_files_are_listed_and_give_no_lines(spark):
@@ -73,6 +78,22 @@ def test_unusable_files_are_listed_and_give_no_lines(spark):
     assert [bool(reason) for (reason,) in rows(intake.quarantine()["rejected_files"], "reason")] == [True] * 6
 
 
+def test_damage_far_down_rejects_all_lines_but_is_never_reached_by_the_header_audit(spark):
+    # This cell, which points past the shared strings, is made up for the test.
+    sheets = [[["Date"], *[[1]] * sound, [Xml('t="s"', "<v>99</v>")]] for sound in (0, 2 * xlsx.ROWS_PER_PART + 1)]
+    files = deliveries(spark, map(workbook, sheets))
+    intake = parse_workbooks(files)
+    assert (rows(intake.files, "status"), intake.lines.count()) == ([("unreadable",)] * 2, 0)
+    assert rows(audit_workbooks(files), "status") == [("ok",)] * 2
+
+
+def test_header_audit_agrees_with_reading_everything_and_stores_nothing(spark, medium_dir):
+    files, scratch = inputs.table(spark, medium_dir, "workbook_files"), Path(spark.conf.get("spark.checkpoint.dir"))
+    expected, before = rows(parse_workbooks(files).files), set(scratch.iterdir())
+    assert rows(audit_workbooks(files)) == expected
+    assert set(scratch.iterdir()) == before
+
+
 def test_no_damage_to_an_archive_stops_the_job(spark):
     # These corrupted archives are made up for the test.
     draw, intact = random.Random(12), workbook([["Date"], [formatted(44259, 14)]])
