@@ -88,7 +88,7 @@ FROM valued GROUP BY SUPPLIER_IEC"""
 
 def stream_supplier_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each supplier's spells of continuous trading, which a late line can extend or join."""
-    return _caught_up(suppliers.supplier_spells, output, _shipments(spark, data_dir)).drop("bucket")
+    return _caught_up(suppliers.supplier_spells, output, _shipments(spark, data_dir))
 
 
 STREAM_SUPPLIER_SPELLS_SQL = f"""{LINES_SQL}, days AS (
@@ -117,9 +117,7 @@ QUALIFY history_count >= 10 AND round(Duty_pct - history_mean, 12) > 0.1"""
 def stream_correction_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each correction made within 30 days of its line's arrival does to the line's landed cost."""
     feed = Archive(inputs.table(spark, data_dir, "shipment_corrections"), "corrected_at", CORRECTIONS_SCHEMA)
-    # A replay delivers both streams in time order, so any delay bounds the state without losing a row.
-    job = partial(corrections.correction_effects, max_delay="1 day")
-    return _caught_up(job, output, _shipments(spark, data_dir), feed)
+    return _caught_up(corrections.correction_effects, output, _shipments(spark, data_dir), feed)
 
 
 STREAM_CORRECTION_EFFECTS_SQL = f"""{LINES_SQL}, versions AS (

@@ -1,61 +1,64 @@
-"""Match the stream of corrections to the stream of lines."""
+"""Match the stream of corrections to the stream of lines.
 
-from pyspark.sql import Column, DataFrame
+Either may be first by any length of time, so nothing waits in Spark's state, which would have to forget it one
+day. Each line's arrival and amount, and each correction, is appended to a narrow table, in which a batch looks up
+just its own lines.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import landed_cost
 from quayside.operators.cleaning import type_cells
-from quayside.operators.frames import as_doubles, select_once
-from quayside.streaming.jobs import LARGE_STATE, StreamJob, appending
+from quayside.operators.frames import as_doubles
+from quayside.operators.joins import looked_up
+from quayside.sources.scratch import materialize
+from quayside.sources.store import Change
+from quayside.streaming.jobs import StreamJob, updating
+
+EFFECTS = "correction_effects"
+LINE_AMOUNTS = "line_amounts"
+KNOWN_CORRECTIONS = "known_corrections"
 
 PROMPT_DAYS = 30
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 10**6
 
 
-def _instant(wall_clock: str) -> Column:
-    """A time without zone read as UTC. Watermarks need an instant, and in UTC every day has 24 hours."""
-    return F.timestamp_micros(
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(wall_clock))
+def _effects(lines: DataFrame, corrections: DataFrame, prompt_days: int) -> DataFrame:
+    apart = F.abs(F.timestamp_diff("MICROSECOND", "received_at", "corrected_at"))
+    change = (F.col("corrected_inr") - F.col("original_inr")).alias("change_inr")
+    return (
+        corrections.join(lines, "line_id")
+        .where(apart <= prompt_days * _MICROSECONDS_PER_DAY)
+        .select("correction_id", "line_id", "original_inr", "corrected_inr", change)
     )
 
 
 def correction_effects(
-    raw: DataFrame, corrections: DataFrame, output: str, prompt_days: int = PROMPT_DAYS, max_delay: str | None = None
+    raw: DataFrame, corrections: DataFrame, output: str, prompt_days: int = PROMPT_DAYS
 ) -> StreamJob:
     """Append to ``correction_effects`` what each prompt correction does to the landed cost of its line.
 
     A correction is prompt if it was made within ``prompt_days`` of the line's arrival, before or after. An
-    undated or cancelled version costs 0.
-
-    Without ``max_delay``, rows may come in any order and the state keeps them all. Where neither stream
-    ever lags behind its own newest row by more than some interval, such as ``"7 days"``, pass that: the
-    state then holds only that interval and the prompt window, and a row that is later still is ignored.
+    undated or cancelled version costs 0. Rows may come in any order, and a repeated correction counts once.
     """
     amount = F.when(F.col("DATE").isNotNull(), landed_cost()).otherwise(0)
-    lines = type_cells(raw).select(
-        F.col("line_id").alias("received_line"), _instant("received_at").alias("received"), amount.alias("original_inr")
-    )
+    lines = type_cells(raw).select("line_id", "received_at", amount.alias("original_inr"))
     changes = type_cells(corrections).select(
-        F.col("correction_id").alias("correction_id"),
-        "line_id",
-        _instant("corrected_at").alias("corrected"),
+        *(F.col(name).alias(name) for name in ("line_id", "correction_id", "corrected_at")),
         F.when(F.col("change_kind") == "cancel", 0).otherwise(amount).alias("corrected_inr"),
     )
-    if max_delay is not None:
-        lines, changes = lines.withWatermark("received", max_delay), changes.withWatermark("corrected", max_delay)
-    # Spark learns from the interval when a row can leave the state. Its days follow the session's clock
-    # changes, though, so it is given a day to spare and the distance in microseconds decides.
-    horizon = F.expr(f"INTERVAL {prompt_days + 1} DAYS")
-    near = F.col("corrected").between(F.col("received") - horizon, F.col("received") + horizon)
-    matches = changes.dropDuplicates(["correction_id", "corrected"]).join(
-        lines, (F.col("line_id") == F.col("received_line")) & near
-    )
-    apart = F.abs(F.unix_micros("corrected") - F.unix_micros("received")).alias("apart")
-    change = (F.col("corrected_inr") - F.col("original_inr")).alias("change_inr")
-    effects = (
-        select_once(matches, "correction_id", "line_id", "original_inr", "corrected_inr", change, apart)
-        .where(F.col("apart") <= prompt_days * _MICROSECONDS_PER_DAY)
-        .drop("apart")
-    )
-    return appending(as_doubles(effects), output, "correction_effects").with_settings(LARGE_STATE)
+
+    def update(batch: DataFrame, change: Change) -> None:
+        arrived, identity = materialize(batch.sortWithinPartitions("line_id"), "arrivals"), ["line_id", "correction_id"]
+        new_lines = change.append(LINE_AMOUNTS, arrived.select(*lines.columns).dropna(subset="original_inr"))
+        offered = arrived.select(*changes.columns).dropna(subset="corrected_inr").dropDuplicates(identity)
+        known = looked_up(change.read(KNOWN_CORRECTIONS, or_empty=offered.schema), arrived, "line_id")
+        unknown = offered.join(known, identity, "left_anti").sortWithinPartitions("line_id")
+        new_corrections = change.append(KNOWN_CORRECTIONS, unknown)
+        their_lines = looked_up(change.read(LINE_AMOUNTS), new_corrections, "line_id")
+        effects = _effects(their_lines, new_corrections, prompt_days).union(_effects(new_lines, known, prompt_days))
+        change.append(EFFECTS, as_doubles(effects))
+
+    return updating(lines.unionByName(changes, allowMissingColumns=True), output, EFFECTS, update)
