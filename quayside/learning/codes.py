@@ -28,15 +28,19 @@ def _wording(description: Column) -> Column:
     return F.array_join(F.regexp_extract_all(searchable(description), F.lit(word), 0), " ")
 
 
-def _by_phrase(rows: DataFrame) -> DataFrame:
-    """One row per phrase of each ``wording``. The empty phrase is in all of them and is the rule of last resort."""
-    return rows.withColumn("phrase", F.explode(F.array_append(phrases(F.col("wording"), PHRASE_WORDS), "")))
+def _phrases() -> Column:
+    return phrases(F.col("wording"), PHRASE_WORDS)
 
 
 def learn_code_rules(examples: DataFrame) -> DataFrame:
-    """From rows of ``wording`` and ``declared_subheading``: each phrase's subheading, and how often it was right."""
+    """From rows of ``wording`` and ``declared_subheading``: each phrase's subheading, and how often it was right.
+
+    The empty phrase is in every wording and is the rule of last resort.
+    """
     return (
-        _by_phrase(examples.groupBy("wording", "declared_subheading").count())
+        examples.groupBy("wording", "declared_subheading")
+        .count()
+        .withColumn("phrase", F.explode(F.array_append(_phrases(), "")))
         .groupBy("phrase", "declared_subheading")
         .agg(F.sum("count").alias("lines"))
         .groupBy("phrase")
@@ -58,10 +62,14 @@ def predict_hs_code(lines: DataFrame) -> DataFrame:
     rows = materialize(rows, "wordings")
     is_example = F.col("declared_subheading").isNotNull() & (F.col("Year") < latest_year(rows).scalar())
     rules = materialize(learn_code_rules(rows.where(is_example)), "code-rules")
+    best_rule = F.max(F.struct("confidence", "predicted_subheading"))
+    last_resort = rules.where(F.col("phrase") == "").agg(best_rule).scalar()
     return (
-        _by_phrase(rows.where(~is_example))
+        rows.where(~is_example)
+        .withColumn("phrase", F.explode_outer(_phrases()))
         .join(broadcast_if_small(rules), "phrase", "left")
         .groupBy("line_id", "declared_subheading")
-        .agg(F.max(F.struct("confidence", "predicted_subheading")).alias("rule"))
+        .agg(best_rule.alias("rule"))
+        .withColumn("rule", F.greatest("rule", last_resort))
         .select("line_id", "declared_subheading", "rule.predicted_subheading", "rule.confidence")
     )

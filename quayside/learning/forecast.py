@@ -19,8 +19,8 @@ LEVEL_HALF_LIFE, SHARE_HALF_LIFE = 6, 18
 # The part of the recent trend that is carried forward. Growth seldom lasts a whole year unchanged.
 TREND_DAMPING = 0.25
 
-# Older months are not learned from, and a trend needs at least this many months.
-_MEMORY_MONTHS, _MIN_TREND_MONTHS = 120, 24
+# The trend is estimated as if it had also been flat for this many months.
+_TREND_SHRINKAGE = 24
 
 # A calendar month's index is estimated as if it had also been average in this many years.
 _SEASON_SHRINKAGE = 0.5
@@ -43,7 +43,7 @@ def _with_seasonal_index(overall: DataFrame) -> DataFrame:
 
 def _outlook(history: DataFrame) -> DataFrame:
     """The ``expected`` landed cost of all categories together, for each ``month`` of each ``target`` year."""
-    age, adjusted, weight = F.col("age"), F.col("amount") / F.col("index"), _weight(LEVEL_HALF_LIFE)
+    age, adjusted, weight = F.col("age").cast("double"), F.col("amount") / F.col("index"), _weight(LEVEL_HALF_LIFE)
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
@@ -57,7 +57,7 @@ def _outlook(history: DataFrame) -> DataFrame:
         .agg(
             mean(adjusted).alias("level"),
             mean(age).alias("mean_age"),
-            or_zero(F.when(F.count("*") >= _MIN_TREND_MONTHS, -slope)).alias("monthly_gain"),
+            or_zero(-slope * F.count("*") / (F.count("*") + _TREND_SHRINKAGE)).alias("monthly_gain"),
             F.map_from_entries(F.collect_set(F.struct("month", "index"))).alias("season"),
         )
     )
@@ -80,12 +80,14 @@ def forecast_monthly_imports(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     latest = F.lit(actual.agg(F.max(F.year("month_start"))).first()[0]).cast("int")
     targets = F.explode(F.array(latest, latest + 1))
 
-    # A month's age counts back from the December before the target year. Returns beyond a month's imports count as 0.
+    # A month's age counts back from the last one with lines before the target year, so that no pause can fade the
+    # whole history away. Returns beyond a month's imports count as 0.
     history = (
         actual.withColumns({"month": F.month("month_start"), "amount": F.greatest("GrandTotal_INR", F.lit(0.0))})
         .withColumn("target", targets)
         .withColumn("age", 12 * (F.col("target") - F.year("month_start")) - F.col("month"))
-        .where(F.col("age").between(0, _MEMORY_MONTHS - 1))
+        .where(F.col("age") >= 0)
+        .withColumn("age", F.col("age") - F.min("age").over(Window.partitionBy("target")))
     )
     shares = (
         history.groupBy("target", "MAIN_CATEGORY")

@@ -121,6 +121,14 @@ def test_backtest_sees_nothing_of_its_own_year(spark):
     assert_same_rows(rows(found, "MAIN_CATEGORY", "forecast_inr"), [("Metal", 0), ("Steel", 100)] * 12)
 
 
+@pytest.mark.parametrize("latest", [2025, 9000])
+def test_a_history_of_any_age_still_gives_a_forecast(spark, latest):
+    old = [line(date=f"{month}/1/2014", code=7310, value=100) for month in range(1, 13)]
+    lines = valued(spark, [*old, line(date=f"{latest}-06-01", code=7310, value=1)])
+    found = forecast_monthly_imports(lines, hsn_lookup(spark)).where("kind = 'backtest'")
+    assert_same_rows(rows(found, "forecast_inr"), [(100,)] * 12)
+
+
 def test_segments_are_tight(lines):
     shipped = rows(lines, "IEC", "DATE", "HS_CODE", "GrandTotal_INR")
     last_day, own = max(row[1] for row in shipped).date(), defaultdict(list)
@@ -206,3 +214,16 @@ def test_planted_anomalies_come_first_with_their_reasons(spark, like_a_cluster):
     assert sorted(row[1:3] for row in found[:6]) == list(enumerate(planted, start=1))
     assert [row[3] for row in found] == sorted((row[3] for row in found), reverse=True)
     assert found[-1][1:] == (407, None, 0)
+
+
+def test_extreme_lines_come_first_even_without_a_code_or_with_a_rare_one(spark):
+    extreme, usual = {"quantity": 10**7, "value": 1, "duty": 50}, {"quantity": 100, "value": 1000, "duty": 200}
+    lines = [
+        *(line(code=code, **extreme) for code in (None, "11999999", "55555555")),
+        line(date="2014-01-01", code="11111111", **extreme),
+        *(line(code=code, **usual) for code in (None, "55555555", "66666666", *["11111111"] * 200)),
+    ]
+    measures = ("duty_rate_surprise", "price_surprise", "quantity_surprise")
+    found = np.array(rows(shipment_anomaly_ranking(valued(spark, lines)), "anomaly_rank", "line_id", *measures))
+    assert set(found[:4, 1]) == {1, 2, 3, 4}
+    assert found[:4, 2:].min() > found[4:, 2:].max()
