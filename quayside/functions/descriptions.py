@@ -27,7 +27,7 @@ CAPACITY = r"(?U)(?<![0-9])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*(ML|LTR|L)\b
 # Wider layouts, which the report does not use. They serve to point out where the ones above fall short.
 DECIMAL_BEFORE_UNIT = r"(?U)(?<![0-9,])([0-9,]++(?:\.[0-9]++)?)\s*(?:PCS|PIECES|SETS?|KGS?)\b"
 SEPARATED_PRICE = r"(?U)(?:USD:?|CNY:?|INR)\s*([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]+)?)"
-PRICE_BEFORE_DOLLARS = r"(?U)(?<![0-9])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*USD"
+PRICE_BEFORE_CURRENCY = r"(?U)(?<![-/.,0-9A-Z])([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?)\s*(?:USD|CNY|INR)(?![A-Z])"
 
 
 def _amount(figure: Column) -> Column:
@@ -84,9 +84,9 @@ def price_with_separators(text: Column) -> Column:
     return _amount(first_match(text, SEPARATED_PRICE))
 
 
-def price_before_dollars(text: Column) -> Column:
-    """A figure that is followed by USD, which :func:`price` does not recognise."""
-    return _amount(first_match(text, PRICE_BEFORE_DOLLARS))
+def price_before_currency(text: Column) -> Column:
+    """A figure followed by a currency, which :func:`price` misses, unless it belongs to QTY or a model number."""
+    return _amount(first_match(F.regexp_replace(text, QUANTITY_AFTER_LABEL, "QTY"), PRICE_BEFORE_CURRENCY))
 
 
 def capacity_value(text: Column) -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions import descriptions
 from quayside.functions.measures import added_up
-from quayside.operators.classification import classify
+from quayside.operators.classification import classify, subheading
 from quayside.operators.frames import line_key, select_once
+from quayside.operators.joins import join_side
 
 IEC_DIGITS = 10
 
@@ -38,17 +39,22 @@ def hs_code_repairs(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Unclassified codes that the lookup would know without their dots and spaces, or with a lost leading zero.
 
     Commodity codes have an even number of digits, so one with an odd number is taken to have lost a zero.
+    ``listed_code`` is the entry that would classify the ``repaired_code``: itself, or one of the same subheading.
     """
     figures = ("line_count", "GrandTotal_INR")
     digits = F.translate("HS_CODE", ". ", "")
     repaired = F.when(F.length(digits) % 2 == 1, F.concat(F.lit("0"), digits)).otherwise(digits)
+    first_entries = lookup.groupBy(subheading().alias("subheading")).agg(F.min("HS_CODE").alias("first_entry"))
+    listed = F.when(F.col("match_kind") == "exact", F.col("HS_CODE")).otherwise(F.col("first_entry"))
     return (
         classify(_totals_by(lines, "HS_CODE", "[0-9. ]+"), lookup)
         .where(F.col("match_kind") == "none")
         .select(F.col("HS_CODE").alias("declared_code"), repaired.alias("HS_CODE"), *figures)
         .transform(classify, lookup)
         .where(F.col("match_kind") != "none")
-        .select("declared_code", F.col("HS_CODE").alias("repaired_code"), "match_kind", "MAIN_CATEGORY", *figures)
+        .join(join_side(first_entries), subheading() == F.col("subheading"))
+        .withColumns({"repaired_code": F.col("HS_CODE"), "listed_code": listed})
+        .select("declared_code", "repaired_code", "listed_code", "match_kind", "MAIN_CATEGORY", *figures)
     )
 
 
@@ -65,7 +71,7 @@ def description_misreads(lines: DataFrame) -> DataFrame:
         return F.struct(F.lit(field).alias("field"), cause.alias("cause"), used.alias("used"), likely.alias("likely"))
 
     likely_quantity = F.when(no_quantity, descriptions.decimal_quantity(text))
-    likely_price = F.when(unread, descriptions.price_before_dollars(text)).when(
+    likely_price = F.when(unread, descriptions.price_before_currency(text)).when(
         no_price, descriptions.price_with_separators(text)
     )
     price_cause = F.when(unread, "currency after the figure").otherwise("thousands separator")

@@ -119,9 +119,11 @@ HS_CODE_REPAIRS_SQL = f"""{LINES_SQL}, repaired AS (
         FROM cleaned WHERE match_kind = 'none' AND regexp_full_match(HS_CODE, '[0-9. ]+')
     )
 )
-SELECT declared_code, HS_CODE AS repaired_code, match_kind, MAIN_CATEGORY, count(*) AS line_count,
-    sum(landed)::DOUBLE AS GrandTotal_INR
-FROM ({classified_sql("repaired", "entries")}) WHERE match_kind <> 'none' GROUP BY ALL"""
+SELECT declared_code, HS_CODE AS repaired_code, if(match_kind = 'exact', HS_CODE, first_entry) AS listed_code,
+    match_kind, MAIN_CATEGORY, count(*) AS line_count, sum(landed)::DOUBLE AS GrandTotal_INR
+FROM ({classified_sql("repaired", "entries")})
+JOIN (SELECT left(hs_code, 6) AS six, min(hs_code) AS first_entry FROM entries GROUP BY six) ON six = left(HS_CODE, 6)
+WHERE match_kind <> 'none' GROUP BY ALL"""
 
 
 def description_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,9 @@ DESCRIPTION_MISREADS_SQL = rf"""{LINES_SQL}, readings AS (
     FROM valued WHERE UNIT_PRICE_USD IS NULL AND PARSED_UNITPRICE_USD IS NOT NULL
     UNION ALL
     SELECT line_id, 'unit_price', 'currency after the figure', NULL,
-        regexp_extract(text, '{_FIGURE_RE}{SPACE_RE}*USD', 1)
+        regexp_extract(
+            regexp_replace(text, 'QTY(?:[-:]|{SPACE_RE})*[0-9.,]+', 'QTY', 'g'),
+            '(?:^|[^-/.,0-9A-Z]){_FIGURE_RE}{SPACE_RE}*(?:USD|CNY|INR)(?:$|[^A-Z])', 1)
     FROM valued WHERE UNIT_PRICE_USD_FINAL IS NULL
 )
 SELECT line_id, field, cause, amount::DOUBLE AS used, {amount_sql("replace(figure, ',', '')")}::DOUBLE AS likely

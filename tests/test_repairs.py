@@ -13,9 +13,9 @@ def test_only_repairs_that_the_lookup_confirms_are_suggested(spark):
     lookup = hsn_lookup(spark, table(spark, "hsn_lookup", [(1, "06021000", "Cuttings", "Plants", "Live", 5.0)]))
     codes = ["7323.10.00", "7323 99 20", "6021000", "6021000.0", "9999.99", "73231000", None]
     assert rows(repairs.hs_code_repairs(valued(spark, [line(code=code, value=5) for code in codes]), lookup)) == [
-        ("6021000", "06021000", "exact", "Plants", 2, 10),
-        ("7323 99 20", "73239920", "prefix", "Steel", 1, 5),
-        ("7323.10.00", "73231000", "exact", "Steel", 1, 5),
+        ("6021000", "06021000", "06021000", "exact", "Plants", 2, 10),
+        ("7323 99 20", "73239920", "73239990", "prefix", "Steel", 1, 5),
+        ("7323.10.00", "73231000", "73231000", "exact", "Steel", 1, 5),
     ]
 
 
@@ -27,3 +27,9 @@ def test_misreads_matter_only_where_nothing_was_declared(spark):
         (1, "unit_price", "thousands separator", 1, 1250.5),
         (2, "unit_price", "currency after the figure", None, 2.5),
     ]
+
+
+def test_a_figure_before_any_currency_is_a_price_unless_it_is_a_quantity_or_model_number(spark):
+    texts = ["PEG QTY 50 USD", "HOOK KD-41 USD N/A", "MUG 2.5 CNY", "MUG 70 INR", "JAR K1.5 USD", "CUP QTY 9 1,200INR"]
+    found = repairs.description_misreads(valued(spark, [line(text=text) for text in texts]))
+    assert rows(found, "line_id", "likely") == [(3, 2.5), (4, 70), (6, 1200)]
