@@ -10,6 +10,7 @@ from quayside.operators.frames import named
 from quayside.sources import files
 
 FORMATS = ("parquet", "csv")
+SOURCE_FORMATS = (*FORMATS, "csv-lines")
 
 # The dialect that spreadsheets use: a header, doubled quotes, and padding that belongs to the cell.
 _CSV_DIALECT = {
@@ -33,12 +34,15 @@ def check_format(fmt: str) -> str:
 def read_shipments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw shipment lines from a Parquet dataset, or from CSV files that all have the same header.
 
-    CSV cells stay text, and a file whose header differs fails the read. Folders in which every sender has
-    a header of their own are for :mod:`quayside.sources.csv_files`.
+    CSV cells stay text. A file whose header differs fails the read, and so does a record with too many or too few
+    fields, whichever columns are used. ``csv-lines`` is CSV without line breaks inside cells, which lets many tasks
+    share one file. Folders in which every sender has a header of their own are for
+    :mod:`quayside.sources.csv_files`, which sets faulty records aside instead.
     """
     files.require(spark, path)
-    if check_format(fmt) == "csv":
-        return spark.read.options(**_CSV_DIALECT, enforceSchema="false").csv(path)
+    if fmt == "csv-lines" or check_format(fmt) == "csv":
+        strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False, "multiLine": fmt == "csv"}
+        return spark.read.options(**_CSV_DIALECT | strict).csv(path)
     return spark.read.parquet(path)
 
 
