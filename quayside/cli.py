@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.cleaning import HeaderClashError
 from quayside.plans import report
-from quayside.plans.publishing import describe_report, order_summary, write_report
+from quayside.plans.publishing import describe_report, order_summary, register_views, write_report
 from quayside.plans.reconciliation import report_reconciliation
+from quayside.queries import inputs
 from quayside.queries.catalogue import all_queries
 from quayside.session import build_session
 from quayside.sources.store import NoSuchTableError, Store
-from quayside.sources.tables import FORMATS
+from quayside.sources.tables import FORMATS, SOURCE_FORMATS
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -34,6 +35,8 @@ def _report(args: argparse.Namespace) -> int:
             store = report.csv_report(spark, *paths, **options)
         case table_format:
             store = report.import_report(spark, *paths, table_format, **options)
+    if args.database:
+        register_views(store, args.database)
     for table in describe_report(store).collect():
         print(f"{table.table_name:<24}{table.row_count:>12,} rows  {store.location(table.table_name)}")
     return 0
@@ -53,6 +56,22 @@ def _show(args: argparse.Namespace) -> int:
     return 0
 
 
+def _locate(args: argparse.Namespace) -> int:
+    print(Store(_session(args), args.output).location(args.table))
+    return 0
+
+
+def _superseded(args: argparse.Namespace) -> int:
+    for folder in Store(_session(args), args.output).superseded_folders():
+        print(folder)
+    return 0
+
+
+def _prepare(args: argparse.Namespace) -> int:
+    inputs.prepare(_session(args), args.data_dir, args.prepared_dir)
+    return 0
+
+
 def _query(args: argparse.Namespace) -> int:
     result = all_queries()[args.name](_session(args), args.data_dir)
     if args.output:
@@ -78,13 +97,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("output", help="the folder to publish to")
     command.add_argument(
         "--source-kind",
-        choices=[*FORMATS, "workbooks", "csv-files"],
+        choices=[*SOURCE_FORMATS, "workbooks", "csv-files"],
         default="parquet",
-        help="one table (parquet, csv), or a folder of files with differing headers (workbooks, csv-files)",
+        help="one table (parquet, csv, csv-lines), or a folder of files with their own headers (workbooks, csv-files)",
     )
     command.add_argument("--lookup", help="a Parquet list of commodity codes; by default five starter entries")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="the format to publish in")
     command.add_argument("--date-format", action="append", default=[], help="a further date pattern, such as d/M/yyyy")
+    command.add_argument("--database", help="keep a view of each Parquet table in this database of the catalog")
     command.set_defaults(run=_report)
 
     command = commands.add_parser("reconcile", help="check that a published report adds up; exit with 1 if not")
@@ -97,6 +117,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--rows", type=int, default=30)
     command.set_defaults(run=_show)
 
+    command = commands.add_parser("locate", help="print where the current version of a published table lies")
+    command.add_argument("output", help="the folder that the table was published to")
+    command.add_argument("table")
+    command.set_defaults(run=_locate)
+
+    command = commands.add_parser("superseded", help="list the folders of earlier runs, which can be cleared away")
+    command.add_argument("output", help="the folder that was published to")
+    command.set_defaults(run=_superseded)
+
+    command = commands.add_parser("prepare", help="clean the lines once, into a data folder for many queries")
+    command.add_argument("data_dir", help="the folder that holds the input tables")
+    command.add_argument("prepared_dir", help="the new folder")
+    command.set_defaults(run=_prepare)
+
     command = commands.add_parser("query", help="run a ready-made query over a data folder")
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -113,6 +147,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if getattr(args, "database", None) and args.format != "parquet":
+        parser.error("--database needs --format parquet")
     try:
         return args.run(args)
     except (FileNotFoundError, HeaderClashError, NoSuchTableError) as error:

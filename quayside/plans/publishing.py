@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -36,25 +37,49 @@ def order_summary(rows: DataFrame, table: str) -> DataFrame:
     return rows if order is None else rows.orderBy(*order)
 
 
-def write_report(tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet", retire: Iterable[str] = ()) -> Store:
+def write_report(
+    tables: Mapping[str, DataFrame] | Iterable[tuple[str, DataFrame]],
+    path: str,
+    fmt: str = "parquet",
+    retire: Iterable[str] = (),
+) -> Store:
     """Store the tables under ``path``, each in its order and with amounts as doubles, in place of an earlier run's.
 
-    Stored tables of other names stay, except for those named in ``retire``.
+    A table is written as soon as ``tables`` gives it. Stored tables of other names stay, except for those named
+    in ``retire``.
     """
-    spark = next(iter(tables.values())).sparkSession
+    named = iter(tables.items() if isinstance(tables, Mapping) else tables)
+    first = next(named)
+    spark = first[1].sparkSession
     store = Store(spark, path)
     with store.change() as change, ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         for name in retire:
             change.drop(name)
 
-        def write(name: str) -> None:
-            change.replace(name, as_doubles(order_summary(tables[name], name)), _PARTITION_COLUMNS.get(name), fmt)
+        def write(name: str, rows: DataFrame) -> None:
+            change.replace(name, as_doubles(order_summary(rows, name)), _PARTITION_COLUMNS.get(name), fmt)
 
-        for pending in [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), *table) for table in chain([first], named)]
+        for pending in writes:
             pending.result()
     return store
 
 
+def register_views(store: Store, database: str) -> None:
+    """Give each Parquet table of a report a view of its name in the catalog, for dashboards and SQL clients.
+
+    Every run writes to a new folder. Calling this after each run moves the views along, so their names stay good.
+    """
+
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for name in store.tables:
+        view, dataset = f"{quoted(database)}.{quoted(name)}", quoted(store.location(name))
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{dataset}")
+
+
 def describe_report(store: Store) -> DataFrame:
     """One row per stored table: its ``row_count`` and, if it has that column, the sum of its landed cost."""
 

@@ -1,11 +1,13 @@
 """The import report: from raw lines, workbooks or CSV exports to the thirteen published tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.measures import SUMMARY_TOTALS
 from quayside.operators import commodities, models, suppliers, trends
 from quayside.operators.cleaning import raw_snapshot
 from quayside.operators.costing import avg_duty_pct
@@ -30,7 +32,11 @@ ASSUMPTIONS = (
 
 def run_notes(lines: DataFrame, source: str) -> DataFrame:
     """One row on where a report came from, what it assumes and the duty threshold behind its flags."""
-    return avg_duty_pct(lines).select(
+    return _notes(avg_duty_pct(lines), source)
+
+
+def _notes(threshold: DataFrame, source: str) -> DataFrame:
+    return threshold.select(
         F.lit(source).alias("source_name"),
         "rated_lines",
         "avg_duty_pct",
@@ -39,41 +45,46 @@ def run_notes(lines: DataFrame, source: str) -> DataFrame:
     )
 
 
-def summary_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The nine summaries and chart tables of classified lines, which are read several times and should be stored."""
+def summed_columns(classified: DataFrame) -> DataFrame:
+    """Store just the columns that the summaries are made of, with their amounts still exact."""
+    groups = ("Year", "HS_CODE", "HSN_DESCRIPTION", "PARSED_MODEL", "SUPPLIER_IEC")
+    return materialize(classified.select(*groups, *SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL"), "summed-columns")
+
+
+def summary_tables(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The nine summaries and chart tables of :func:`summed_columns`, each as soon as it is ready to be written."""
+    yield "year_summary", trends.year_summary(lines)
     codes = materialize(commodities.hsn_totals(lines), "code-totals")
+    yield "hsn_top_with_others", commodities.hsn_top_with_others(codes)
+    yield "hsn_top_share", commodities.hsn_top_share(codes)
+    yield "hsn_summary", commodities.hsn_rank(commodities.hsn_contribution(codes))
+    by_model = materialize(models.model_summary(lines), "model-totals")
+    yield "model_summary", by_model
+    yield "top_models_latest_year", models.top_models(trends.in_latest_year(by_model))
     by_supplier = materialize(suppliers.supplier_summary(lines), "supplier-totals")
-    return {
-        "model_summary": models.model_summary(lines),
-        "year_summary": trends.year_summary(lines),
-        "hsn_summary": commodities.hsn_rank(commodities.hsn_contribution(codes)),
-        "hsn_top_with_others": commodities.hsn_top_with_others(codes),
-        "hsn_top_share": commodities.hsn_top_share(codes),
-        "top_models_latest_year": models.top_models_latest_year(lines),
-        "supplier_summary": by_supplier,
-        "active_suppliers": trends.in_latest_year(by_supplier),
-        "top_supplier_trend": suppliers.top_supplier_trend(by_supplier),
-    }
+    yield "supplier_summary", by_supplier
+    yield "active_suppliers", trends.in_latest_year(by_supplier)
+    yield "top_supplier_trend", suppliers.top_supplier_trend(by_supplier)
 
 
 def report_tables(
     raw: DataFrame, lookup: DataFrame, source: str, date_formats: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """All tables of the report, by name. The lines are parsed once, and every summary is made of those very lines."""
-    lookup = materialize(lookup, "lookup")
-    lines = materialize(classified_lines(valued_lines(raw, date_formats), lookup), "lines")
-    return {
-        "cleaned_shipments": flagged_lines(lines, avg_duty_pct(lines)),
-        "raw_snapshot": raw_snapshot(raw),
-        **summary_tables(lines),
-        "lookup": lookup,
-        "run_notes": run_notes(lines, source),
-    }
-
-
-def _publish(tables: dict[str, DataFrame], output: str, fmt: str) -> Store:
+) -> Iterator[tuple[str, DataFrame]]:
+    """All tables of the report with their names. The two large ones come first, to be written during the rest."""
+    yield "raw_snapshot", raw_snapshot(raw)
+    lookup, valued = materialize(lookup, "lookup"), valued_lines(raw, date_formats)
+    classified, threshold = classified_lines(valued, lookup), materialize(avg_duty_pct(valued), "duty-threshold")
+    yield "cleaned_shipments", flagged_lines(classified, threshold)
+    yield "lookup", lookup
+    yield "run_notes", _notes(threshold, source)
+    yield from summary_tables(summed_columns(classified))
+
+
+def _publish(
+    tables: Iterator[tuple[str, DataFrame]], quarantine: Mapping[str, DataFrame], output: str, fmt: str
+) -> Store:
     """What an earlier run on another kind of source set aside is no part of this report."""
-    return write_report(tables, output, fmt, retire=(REJECTED_FILES, MALFORMED_RECORDS))
+    return write_report(chain(tables, quarantine.items()), output, fmt, retire=(REJECTED_FILES, MALFORMED_RECORDS))
 
 
 def _source_name(path: str) -> str:
@@ -92,7 +103,8 @@ def import_report(
 ) -> Store:
     """Publish the report on a table of raw lines. Without a ``lookup`` path, the starter entries classify them."""
     raw = read_shipments(spark, source, source_format)
-    return _publish(report_tables(raw, read_lookup(spark, lookup), _source_name(source), date_formats), output, fmt)
+    tables = report_tables(raw, read_lookup(spark, lookup), _source_name(source), date_formats)
+    return _publish(tables, {}, output, fmt)
 
 
 @scratch_scope()
@@ -108,7 +120,7 @@ def workbook_report(
     entries = read_lookup(spark, lookup)
     intake = parse_workbooks(read_deliveries(spark, source, "xlsx"))
     tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
-    return _publish(tables | intake.quarantine(), output, fmt)
+    return _publish(tables, intake.quarantine(), output, fmt)
 
 
 @scratch_scope()
@@ -124,4 +136,4 @@ def csv_report(
     entries = read_lookup(spark, lookup)
     intake = parse_csv_files(read_deliveries(spark, source, "csv"))
     tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
-    return _publish(tables | intake.quarantine(), output, fmt)
+    return _publish(tables, intake.quarantine(), output, fmt)

@@ -1,7 +1,8 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``, and the same inputs in DuckDB SQL.
 
 The tables are ``shipments``, ``shipment_corrections``, ``workbook_files``, ``csv_files``, ``hsn_lookup``,
-``hsn_edits``, ``keyword_rules`` and ``exchange_rates``. A query needs only those that it reads.
+``hsn_edits``, ``keyword_rules`` and ``exchange_rates``. A query needs only those that it reads. In a folder made
+by :func:`prepare`, ``valued_lines`` stands in for ``shipments``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from quayside.sources import files
 from quayside.sources.lookup import read_lookup
 from quayside.sources.scratch import scratch_folder
 
+VALUED_LINES = "valued_lines"
+SMALL_TABLES = ("hsn_lookup", "hsn_edits", "keyword_rules", "exchange_rates")
+
 
 def path(data_dir: str, name: str) -> str:
     """Where the folder keeps a table."""
@@ -30,13 +34,28 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "shipments")
 
 
+def prepare(spark: SparkSession, data_dir: str, prepared_dir: str) -> None:
+    """Clean the lines once, into a new data folder on which analyses need not parse any text again.
+
+    The lines are stored by ``Year`` with their amounts exact, next to copies of the small tables.
+    """
+    valued(spark, data_dir).write.partitionBy("Year").parquet(path(prepared_dir, VALUED_LINES))
+    for name in SMALL_TABLES:
+        if files.exists(spark, path(data_dir, name)):
+            table(spark, data_dir, name).write.parquet(path(prepared_dir, name))
+
+
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines with typed cells."""
+    if files.exists(spark, path(data_dir, VALUED_LINES)):
+        return table(spark, data_dir, VALUED_LINES)
     return typed_shipments(raw(spark, data_dir))
 
 
 def valued(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines with typed cells, parsed descriptions and costs."""
+    if files.exists(spark, path(data_dir, VALUED_LINES)):
+        return table(spark, data_dir, VALUED_LINES)
     return valued_lines(raw(spark, data_dir))
 
 

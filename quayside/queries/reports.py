@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.measures import SUMMARY_TOTALS
 from quayside.operators.classification import classify
 from quayside.operators.frames import as_doubles
 from quayside.plans import reconciliation, report
 from quayside.plans.publishing import describe_report, write_report
 from quayside.queries import commodities, inputs, lines, models, suppliers, trends
 from quayside.queries.inputs import LINES_SQL
-from quayside.sources.scratch import materialize
 
 
 def import_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,11 +51,8 @@ FROM typed"""
 
 def report_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five main summaries and check, measure by measure, that they add up to the cleaned lines."""
-    groups = ("Year", "HS_CODE", "HSN_DESCRIPTION", "PARSED_MODEL", "SUPPLIER_IEC")
-    classified = classify(inputs.valued(spark, data_dir), inputs.lookup(spark, data_dir))
-    classified = materialize(classified.select(*groups, *SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL"), "lines")
-    summaries = report.summary_tables(classified)
-    tables = {name: summaries[name] for name in reconciliation.RECONCILED_TABLES}
+    classified = report.summed_columns(classify(inputs.valued(spark, data_dir), inputs.lookup(spark, data_dir)))
+    tables = (table for table in report.summary_tables(classified) if table[0] in reconciliation.RECONCILED_TABLES)
     stored = write_report(tables, inputs.output_folder(spark, output))
     return as_doubles(reconciliation.report_reconciliation(classified, stored))
 

@@ -1,3 +1,5 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +13,7 @@ from quayside.queries.catalogue import all_queries
 from quayside.schema import CLEANED_COLUMNS
 from quayside.sources.store import Store
 from quayside.sources.tables import read_shipments
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import arrow_table, assert_same_rows, line, rows
 from tests.workbook_builder import formatted, workbook
 
 QUERY_TABLES = [
@@ -114,6 +116,47 @@ def test_report_from_csv_exports_to_csv_on_the_command_line(spark, tmp_path, cap
     assert "expected 4 fields, found 1" in capsys.readouterr().out
 
 
+def test_views_and_locations_follow_a_rerun(spark, tmp_path, capsys):
+    output = str(tmp_path / "out")
+    for run, value in enumerate((100, 250)):
+        source = str(tmp_path / f"{run}.parquet")
+        pq.write_table(arrow_table("shipments", [line(value=value)]), source)
+        assert cli.main(["report", source, output, "--database", "imports"]) == 0
+        for view in ("imports.year_summary", "imports.cleaned_shipments"):
+            assert rows(spark.table(view), "Year", "GrandTotal_INR") == [(2021, value)]
+    capsys.readouterr()
+    assert cli.main(["locate", output, "year_summary"]) == cli.main(["superseded", output]) == 0
+    current, superseded = capsys.readouterr().out.splitlines()
+    assert pq.read_table(current)["GrandTotal_INR"].to_pylist() == [250]
+    assert pq.read_table(f"{superseded}/year_summary")["GrandTotal_INR"].to_pylist() == [100]
+
+
+def test_no_scratch_table_of_the_report_holds_whole_lines(spark, small_dir, tmp_path, monkeypatch):
+    stored, materialize = [], report.materialize
+    monkeypatch.setattr(report, "materialize", lambda table, label: stored.append(table) or materialize(table, label))
+    report.import_report(spark, inputs.path(small_dir, "shipments"), None, str(tmp_path))
+    assert not [table for table in stored if "GOODS_DESCRIPTION" in table.columns]
+    assert len([table for table in stored if "avg_duty_pct" in table.columns]) == 1
+
+
+def test_analyses_can_start_from_lines_that_were_cleaned_once(spark, small_dir, tmp_path, capsys):
+    assert cli.main(["prepare", small_dir, str(tmp_path)]) == 0
+    for name in ("year_summary", "hsn_summary", "typed_shipments", "extract_price", "late_arrival_restatement"):
+        query = all_queries()[name]
+        assert rows(query(spark, str(tmp_path))) == rows(query(spark, small_dir))
+    all_queries()["model_summary"](spark, str(tmp_path)).where("Year = 2020").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*Year#\d+ = 2020", plan) and "regexp" not in plan
+
+
+@pytest.mark.parametrize("fmt", ["csv", "csv-lines"])
+@pytest.mark.parametrize("record", ["2021-01-01,1,200,30", "2021-01-01,1200"])
+def test_a_csv_table_with_a_shifted_record_is_refused_whichever_columns_are_read(spark, tmp_path, fmt, record):
+    (tmp_path / "lines.csv").write_text(f"Date,Total Value INR,Duty Paid INR\n{record}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_shipments(spark, str(tmp_path), fmt).select("Date").collect()
+
+
 def test_a_csv_table_is_read_as_text(spark, tmp_path):
     (tmp_path / "lines.csv").write_bytes(b'HS,Goods Description\r\n0071," a ""b"",\nc"\r\n')
     assert rows(read_shipments(spark, str(tmp_path), "csv")) == [("0071", ' a "b",\nc')]
