@@ -6,11 +6,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from quayside.llm.batches import run_starts, runs, small_batches
+from quayside.llm.batches import cut_at, end_to_end, run_starts, small_batches
 from quayside.llm.columns import doc_id, whole_text
 
 FRAGMENT_SHINGLES = 2**20
@@ -18,6 +17,7 @@ FRAGMENT_SHINGLES = 2**20
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEVERAL_OWNERS = 0
+_PACKED_SCHEMA = "part int, owners binary, values binary"
 
 
 def _shingled(word_hashes: np.ndarray, width: int) -> np.ndarray:
@@ -80,11 +80,29 @@ def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return hashes[starts], owners
 
 
-def _count_private(fragment: pa.Table) -> pa.Table:
-    hashes = np.frombuffer(b"".join(fragment["hashes"].to_pylist()), np.uint32)
-    _, owners = _sole_owners(hashes, np.frombuffer(b"".join(fragment["owners"].to_pylist()), np.int64))
-    owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
-    return pa.table({"owner": owners, "n_private": counts})
+def _packed(parts: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per part, with its owners and 32 bits of their values as bytes. Equal owners adjoin, and so compress."""
+    order = np.lexsort((owners, parts))
+    starts = run_starts(parts[order])
+    bounds = np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "part": parts[order[starts]].astype(np.int32),
+            "owners": cut_at(owners[order], bounds).cast(pa.binary()),
+            "values": cut_at(values[order].astype(np.uint32), bounds).cast(pa.binary()),
+        }
+    )
+
+
+def _unpacked(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (end_to_end(part[name].combine_chunks())[0] for name in ("owners", "values"))
+    return owners.view(np.int64), values.view(np.uint32)
+
+
+def _summed(part: pa.Table) -> pa.Table:
+    counts = pa.table(list(_unpacked(part)), names=["owner", "n"])
+    sums = counts.group_by("owner", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"owner": sums["owner"], "n_private": sums["n_sum"].cast(pa.int64())})
 
 
 def private_shingles(documents: DataFrame, width: int, n_shingles: int, leading_share: float) -> DataFrame:
@@ -103,23 +121,17 @@ def private_shingles(documents: DataFrame, width: int, n_shingles: int, leading_
             hashes, owners = np.concatenate(sets), np.repeat(_owners(sets), list(map(len, sets)))
             leading = hashes <= last_hash
             hashes, owners = _sole_owners(hashes[leading], owners[leading])
-            fragments = (hashes // (last_hash // n_fragments + 1)).astype(np.int64)
-            # With each owner's shingles together, the shuffle compresses the owners to almost nothing.
-            order = np.lexsort((owners, fragments))
-            hashes, owners, spans = hashes[order].astype(np.uint32), owners[order], list(runs(fragments))
-            yield pa.record_batch(
-                {
-                    "fragment": fragments[run_starts(fragments)],
-                    "hashes": pa.array([hashes[start:stop].tobytes() for start, stop in spans], pa.binary()),
-                    "owners": pa.array([owners[start:stop].tobytes() for start, stop in spans], pa.binary()),
-                }
-            )
-
-    return (
-        documents.select(whole_text())
-        .mapInArrow(cut, "fragment bigint, hashes binary, owners binary")
-        .groupBy("fragment")
-        .applyInArrow(_count_private, "owner bigint, n_private bigint")
-        .groupBy("owner")
-        .agg(F.sum("n_private").alias("n_private"))
-    )
+            yield _packed(hashes // (last_hash // n_fragments + 1), owners, hashes)
+
+    def counted(fragment: pa.Table) -> pa.Table:
+        owners, hashes = _unpacked(fragment)
+        _, owners = _sole_owners(hashes, owners)
+        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
+        return pa.table(_packed((owners >> 1) % n_fragments, owners, counts))
+
+    def by_part(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(n_fragments, "part").groupBy("part")
+
+    fragments = by_part(documents.select(whole_text()).mapInArrow(cut, _PACKED_SCHEMA))
+    partial_counts = by_part(fragments.applyInArrow(counted, _PACKED_SCHEMA))
+    return partial_counts.applyInArrow(_summed, "owner bigint, n_private bigint")
