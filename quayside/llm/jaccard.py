@@ -25,7 +25,7 @@ from quayside.llm.columns import doc_id, whole_row, whole_text
 from quayside.llm.shingles import private_shingles, shingle_sets
 from quayside.operators.components import connected_components
 from quayside.operators.joins import broadcast_if_small
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, materialize_measuring
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -72,11 +72,11 @@ class JaccardJoin:
         )
 
     def _open_sets(self, documents: DataFrame, width: int) -> DataFrame:
+        """The shingles of each open class, from its first row. A repeat of that row gives them again."""
         classes = broadcast_if_small(self._classes.where("open").select("node", "digest", "class_id"))
         is_first = F.col("doc_id").eqNullSafe(F.col("class_id"))
         sets = shingle_sets(documents.select(doc_id(), whole_text()).join(classes, is_first, "left_semi"), width)
-        once = sets.join(classes, "digest").select("node", "size", "shingles").dropDuplicates(["node"])
-        return materialize(once, "open-sets")
+        return materialize(sets.join(classes, "digest").select("node", "size", "shingles"), "open-sets")
 
     def _segmented(self, sets: DataFrame, fragments: int) -> DataFrame:
         """Each set's shared shingles as ``segments``, one sorted list of places in the global order per fragment."""
@@ -90,17 +90,14 @@ class JaccardJoin:
             return F.filter("places", lambda one: one.between(start, stop - 1))
 
         segments = [segment(start, stop) for start, stop in pairwise([0, *(pivots or [])[1:], 2**63])]
+        magnitudes = F.aggregate("places", F.lit(0.0), lambda total, one: total + F.shiftright(one, _HASH_BITS))
         return (
-            postings.join(broadcast_if_small(shared), "shingle")
+            postings.join(shared, "shingle")
             .groupBy("node", "size")
-            .agg(F.sort_array(F.collect_list(place)).alias("places"), F.sum("magnitude").alias("magnitudes"))
+            .agg(F.sort_array(F.collect_set(place)).alias("places"))
             .where(self._reaches(F.size("places"), F.col("size")))
-            .select(
-                "node",
-                "size",
-                (F.col("magnitudes") / F.col("size")).alias("typicality"),
-                F.array(*segments).alias("segments"),
-            )
+            .withColumns({"typicality": magnitudes / F.col("size"), "segments": F.array(*segments)})
+            .drop("places")
         )
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
@@ -121,9 +118,10 @@ class JaccardJoin:
             listed = self._sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), segments)
             return listed.where(F.size(f"{side}_segment") > 0)
 
+        # A hub is on the left. Its pairs reach it with their segments, so Spark sees their size and splits them up.
         return (
-            pairs.join(segments_of("left"), "left")
-            .join(segments_of("right"), ["right", "fragment"])
+            pairs.join(segments_of("right"), "right")
+            .join(segments_of("left"), ["left", "fragment"])
             .groupBy("left", "right", "left_size", "right_size")
             .agg(F.sum(F.size(F.array_intersect("left_segment", "right_segment"))).alias("overlap"))
             .where(self._is_enough(F.col("overlap"), F.col("left_size"), F.col("right_size")))
@@ -134,7 +132,7 @@ class JaccardJoin:
         prefixes = self._prefixes(self._sets)
         hubs = materialize(prefixes.groupBy("place").agg(F.max(F.struct("typicality", "node")).alias("hub")), "hubs")
         return (
-            prefixes.join(broadcast_if_small(hubs), "place")
+            prefixes.join(hubs, "place")
             .groupBy(F.col("node").alias("right"))
             .agg(F.max("hub")["node"].alias("left"))
             .where(F.col("left") != F.col("right"))
@@ -158,7 +156,7 @@ class JaccardJoin:
             F.least("rest", "other_rest"), F.col("size"), F.col("other_size")
         )
         return (
-            prefixes.join(broadcast_if_small(materialize(bounds, "group-bounds")), "place")
+            prefixes.join(materialize(bounds, "group-bounds"), "place")
             .where((F.col("group") != F.col("other_group")) & may_link)
             .drop("other_size", "other_rest")
             .join(smaller, ["place", "other_group"])
@@ -167,29 +165,34 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _merged(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
-        """The nodes, with one ``group`` for all the groups that the links connect."""
-        components = materialize(connected_components(links), "components")
-        names = materialize(components.groupBy("component").agg(F.min("node").alias("merged")), "component-names")
-        renamed = components.join(broadcast_if_small(names), "component").select(F.col("node").alias("group"), "merged")
-        merged = nodes.join(renamed, "group", "left").select("node", F.coalesce("merged", "group").alias("group"))
-        return materialize(merged, "groups")
-
-    def _groups(self) -> DataFrame:
-        """The connected ``group`` of each ``node``.
+    def _grouped_around_hubs(self) -> DataFrame:
+        """The classes, each with a ``group`` that links to hubs connect. That joins most of a family of near copies.
 
-        Links to hubs join most of a family of near copies at one count per member. Then only pairs from different
-        groups are left to count, and all of those are.
+        A hub is more typical than its followers, so the links form trees, and every pass halves their height.
         """
-        alone = self._classes.select("node", F.col("node").alias("group"))
-        groups = self._merged(alone, self._linked(materialize(self._pairs_with_hubs(), "pairs")))
+        links = self._linked(materialize(self._pairs_with_hubs(), "pairs"))
+        groups, n_moved = materialize(links.select("right", "left").toDF("node", "group"), "groups"), 1
+        while n_moved:
+            jumped = groups.join(groups.toDF("group", "higher"), "group", "left")
+            jumped, found = materialize_measuring(jumped, "groups", moved=F.count("higher"))
+            groups, n_moved = jumped.select("node", F.coalesce("higher", "group").alias("group")), found["moved"]
+        grouped = self._classes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        return materialize(grouped, "grouped-classes")
+
+    def _families(self) -> DataFrame:
+        """The classes with their connected ``family``. All pairs from different groups that may link are counted."""
+        classes = self._grouped_around_hubs()
+        groups = classes.select("node", "group")
         pairs = materialize(self._pairs_between_groups(self._sets.join(broadcast_if_small(groups), "node")), "pairs")
         bridges = (
             self._linked(pairs)
             .join(broadcast_if_small(groups.toDF("left", "left_group")), "left")
             .join(broadcast_if_small(groups.toDF("right", "right_group")), "right")
         )
-        return self._merged(groups, bridges.select("left_group", "right_group").toDF("left", "right"))
+        bridged = connected_components(bridges.select("left_group", "right_group").toDF("left", "right"))
+        family = F.array("component", F.when(F.col("component").isNull(), F.col("group")))
+        families = classes.join(bridged.withColumnRenamed("node", "group"), "group", "left")
+        return materialize(families.select("digest", "class_id", family.alias("family")), "families")
 
     def _labelled_rows(self, labels: DataFrame, name: str) -> DataFrame:
         return self._rows.join(broadcast_if_small(labels.select("digest", name)), "digest", "left").select(
@@ -198,9 +201,9 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        classes = self._classes.join(broadcast_if_small(self._groups()), "node")
-        smallest = materialize(classes.groupBy("group").agg(F.min("class_id").alias("component_id")), "smallest-ids")
-        labels = materialize(classes.join(broadcast_if_small(smallest), "group"), "labels")
+        classes = self._families()
+        smallest = materialize(classes.groupBy("family").agg(F.min("class_id").alias("component_id")), "smallest-ids")
+        labels = materialize(classes.join(broadcast_if_small(smallest), "family"), "labels")
         return self._labelled_rows(labels, "component_id")
 
     def members(self) -> DataFrame:
