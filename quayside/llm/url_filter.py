@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.llm.columns import whole_row
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.ordering import with_rank, with_running_totals
-from quayside.sources.scratch import materialize, materialize_measuring
+from quayside.sources.scratch import materialize
 
 # Of entries for one rule at the same instant, the later action in this list wins.
 ACTIONS = ("remove", "allow", "block")
@@ -33,16 +33,15 @@ def _rule(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
 
 
-def _covering_rules(most_labels: int, most_segments: int) -> Column:
-    """The rules that would cover a URL, up to the depth of the deepest on the list."""
-    label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
-    segment_counts = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))
+def _covering_rules() -> Column:
+    """The rules that would cover a URL: one for each of the ``shapes``, in labels and segments, that it reaches."""
 
-    def under_domain(n_labels: Column) -> Column:
-        domain = F.slice("labels", -n_labels, n_labels)
-        return F.transform(segment_counts, lambda n_segments: _rule(domain, F.slice("segments", 1, n_segments)))
+    def covering(shape: Column) -> Column:
+        n_labels, n_segments = shape["n_labels"], shape["n_segments"]
+        rule = _rule(F.slice("labels", -n_labels, n_labels), F.slice("segments", 1, n_segments))
+        return F.when((n_labels <= F.size("labels")) & (n_segments <= F.size("segments")), rule)
 
-    return F.flatten(F.transform(label_counts, under_domain))
+    return F.array_compact(F.transform("shapes", covering))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -102,15 +101,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     that none covers is not blocked, nor is one without a host or a time. Repeated captures all get the verdict.
     The captures' columns are kept, but for those named in ``VERDICT_COLUMNS``. Either table may be empty.
     """
-    intervals, deepest = materialize_measuring(
-        validity_intervals(entries), "list-intervals", labels=F.max("n_labels"), segments=F.max("n_segments")
-    )
+    intervals = materialize(validity_intervals(entries), "list-intervals")
+    # However long the list, its rules come in a few depths.
+    shapes = intervals.agg(F.collect_set(F.struct("n_labels", "n_segments"))).scalar().alias("shapes")
     url, at = F.col("url").cast("string").alias("url"), F.col("fetched_at").cast("timestamp_ntz").alias("at")
     rows = captures.drop(*VERDICT_COLUMNS).select(url, at, whole_row())
-    rules = F.explode(_covering_rules(deepest["labels"] or 1, deepest["segments"] or 0)).alias("rule")
-    fetches = rows.select("url", "at", *_parts(F.col("url"))).where(F.col("at").isNotNull() & (F.size("labels") > 0))
+    fetches = rows.where(F.col("at").isNotNull()).select("url", "at", *_parts(F.col("url")), shapes)
     verdicts = (
-        _active_entries(fetches.select("url", "at", rules), intervals)
+        _active_entries(fetches.select("url", "at", F.explode(_covering_rules()).alias("rule")), intervals)
         .groupBy("url", "at")
         .agg(F.max(F.struct("n_labels", "n_segments", *VERDICT_COLUMNS[1:])).alias("entry"))
     )
