@@ -8,7 +8,7 @@ relation between tokens, and a text can be encoded from left to right.
 from collections.abc import Mapping
 from itertools import pairwise
 
-MAX_PAIRS = 300_000
+MAX_PAIRS = 170_000
 
 Symbols = str | bytes
 

@@ -6,10 +6,11 @@ from os.path import commonprefix
 
 from quayside.llm.merge_rules import MergeRules
 
-MAX_TRANSITIONS = 500_000
+MAX_TRANSITIONS = 170_000
 
 # The tokens that a guess has closed but not yet emitted.
 _Guess = tuple[int, ...]
+_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 class Transducer:
@@ -22,54 +23,48 @@ class Transducer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        if any(byte not in ranks for byte in _BYTES):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks, self._rules, self._max_transitions = ranks, MergeRules(ranks), max_transitions
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:length] for token in ranks for length in range(len(token))}
-        self._forget()
-
-    def _forget(self) -> None:
-        # State numbers step by 256, so that a state plus a byte is the key of a transition.
-        self._numbers: dict[bytes, int] = {b"": 0}
-        self._states: list[tuple[bytes, tuple[_Guess, ...]]] = [(b"", ((),))]
-        self._transitions: dict[int, tuple[int, _Guess]] = {}
+        self._states: dict[bytes, tuple[_Guess, ...]] = {b"": ((),)}
+        # A state plus a byte leads to the ids to emit and the number of bytes that they take off the state.
+        self._transitions: dict[bytes, tuple[_Guess, int]] = {}
+        self._interned: dict[tuple, tuple] = {}
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(map(len, self._numbers))
+        return max(map(len, self._states))
 
     def encode(self, piece: bytes, ids: array) -> None:
         """Append the ids of a piece of text."""
-        state, transitions = 0, self._transitions
+        held, known = b"", self._transitions.get
         for byte in piece:
-            step = transitions.get(state + byte)
-            if step is None:
-                step = self._determinise(state, byte)
-                transitions = self._transitions
-            state, emitted = step
-            if emitted:
+            held += _BYTES[byte]
+            emitted, length = known(held) or self._determinise(held)
+            if length:
                 ids.extend(emitted)
+                held = held[length:]
         # A state's last guess is the one with no token left open.
-        ids.extend(self._states[state >> 8][1][-1])
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, _Guess]:
-        held, guesses = self._states[state >> 8]
-        held += bytes([byte])
-        alive = self._advanced(guesses, held)
+        ids.extend(self._states[held][-1])
+
+    def _determinise(self, held: bytes) -> tuple[_Guess, int]:
+        alive = self._advanced(self._states[held[:-1]], held)
+        if len(self._transitions) >= self._max_transitions:
+            for table in (self._states, self._transitions, self._interned):
+                table.clear()
+            self._states[b""] = ((),)
         emitted = commonprefix(alive)
-        held = held[self._length(emitted) :]
-        if full := len(self._transitions) >= self._max_transitions:
-            self._forget()
-        if held not in self._numbers:
-            self._numbers[held] = len(self._states) << 8
-            self._states.append((held, tuple(guess[len(emitted) :] for guess in alive)))
-        step = self._numbers[held], emitted
-        if not full:
-            self._transitions[state + byte] = step
+        step = self._transitions[held] = self._shared((emitted, self._length(emitted)))
+        if (state := held[step[1] :]) not in self._states:
+            self._states[state] = self._shared(tuple(self._shared(guess[len(emitted) :]) for guess in alive))
         return step
 
+    def _shared(self, value: tuple) -> tuple:
+        return self._interned.setdefault(value, value)
+
     def _advanced(self, guesses: tuple[_Guess, ...], held: bytes) -> list[_Guess]:
         """The guesses whose open token can still grow, and then the only one that may close it at the new byte."""
         growing, closed = [], []

@@ -8,12 +8,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quayside.llm.batches import cut_at, end_to_end
 
-MAX_WORDS = 600_000
-MAX_WORD_BYTES = 48
+CACHE_BYTES = 24 * 2**20
 
+Compute = Callable[[list[str]], list[bytes]]
+
+_COMPUTED_AT_ONCE = 2000
 _LETTER, _MARK, _BREAK, _VISIBLE = 1, 2, 4, 8
 _KINDS = bytes(
     _LETTER * bytes([byte]).isalpha() | _MARK * (byte in b".,;:!?") | _BREAK * (byte in b" \n") | _VISIBLE * (byte > 32)
@@ -46,35 +49,39 @@ def are_single_words(texts: list[str]) -> bool:
 class WordCache:
     """Applies ``compute``, which gives each of a list of words its numbers packed as ``dtype``, to whole texts.
 
-    At most ``max_words`` short words are remembered. That bounds the memory and has no effect on results.
-    Without ``by_word``, a whole text counts as one word.
+    Words and results of up to ``max_bytes`` are remembered, in Arrow arrays, which take a third of the memory of
+    Python objects. The bound has no effect on results. Without ``by_word``, a whole text counts as one word.
     """
 
-    def __init__(
-        self, compute: Callable[[list[str]], list[bytes]], dtype: type, by_word: bool = True, max_words: int = MAX_WORDS
-    ):
-        self._compute, self._dtype, self._by_word, self._max_words = compute, np.dtype(dtype), by_word, max_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, compute: Compute, dtype: type, by_word: bool = True, max_bytes: int = CACHE_BYTES):
+        self._compute, self._dtype, self._by_word, self._max_bytes = compute, np.dtype(dtype), by_word, max_bytes
+        self._words = self._results = pa.array([], pa.large_binary())
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all the texts end to end, and the bounds between those of one text and the next."""
         data, text_bounds = end_to_end(texts)
         bounds = word_bounds(data, text_bounds) if self._by_word else np.unique(text_bounds)
         words = cut_at(data, bounds).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        packed, packed_bounds = end_to_end(distinct.take(words.indices))
+        packed, packed_bounds = end_to_end(self._look_up(words.dictionary).take(words.indices))
         return packed.view(self._dtype), packed_bounds[np.searchsorted(bounds, text_bounds)] // self._dtype.itemsize
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        computed = self._compute([word.decode(errors="replace") for word in words[missing]])
-        for place, word, result in zip(missing, words[missing], computed):
-            results[place] = result
-            if len(word) <= MAX_WORD_BYTES:
-                self._known[word] = result
-        if len(self._known) > self._max_words:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # Seeking the known words among the few new ones keeps the hash table small.
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(wanted_at >= 0), np.full(len(distinct), -1)
+        places[wanted_at[hits]] = hits
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = distinct.take(missing)
+        computed = (self._computed(new[at : at + _COMPUTED_AT_ONCE]) for at in range(0, len(new), _COMPUTED_AT_ONCE))
+        self._words, self._results = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._results, *computed])
+        results = self._results.take(places)
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
             # Frequent words are met early, so the latest arrivals make room.
-            for _ in range(len(self._known) - self._max_words * 3 // 4):
-                self._known.popitem()
+            kept = len(self._words) * 7 // 8
+            self._words, self._results = self._words[:kept], self._results[:kept]
         return results
+
+    def _computed(self, words: pa.Array) -> pa.Array:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        return pa.array(self._compute(decoded), pa.large_binary())

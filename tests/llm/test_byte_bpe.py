@@ -89,7 +89,7 @@ def test_broken_utf8_is_repaired_alike_wherever_the_stream_is_cut():
 
 
 def test_a_full_word_cache_changes_no_result():
-    cache = WordCache(lambda words: [word.encode() for word in words], np.uint8, max_words=5)
+    cache = WordCache(lambda words: [word.encode() for word in words], np.uint8, max_bytes=200)
     for text in garbled_texts(200, seed=5):
         assert cache.apply(pa.array([text]))[0].tobytes().decode() == text
 
