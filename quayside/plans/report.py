@@ -16,7 +16,7 @@ from quayside.plans.publishing import write_report
 from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.deliveries import read_deliveries
 from quayside.sources.lookup import read_lookup
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope, side_by_side
 from quayside.sources.sheets import MALFORMED_RECORDS, REJECTED_FILES
 from quayside.sources.store import Store
 from quayside.sources.tables import read_shipments
@@ -46,38 +46,62 @@ def _notes(threshold: DataFrame, source: str) -> DataFrame:
 
 
 def summed_columns(classified: DataFrame) -> DataFrame:
-    """Store just the columns that the summaries are made of, with their amounts still exact."""
+    """Store just the columns that the summaries and the duty threshold are made of, with their amounts still exact."""
     groups = ("Year", "HS_CODE", "HSN_DESCRIPTION", "PARSED_MODEL", "SUPPLIER_IEC")
-    return materialize(classified.select(*groups, *SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL"), "summed-columns")
+    measures = (*SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL", "Duty_pct")
+    return materialize(classified.select(*groups, *measures), "summed-columns")
 
 
-def summary_tables(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The nine summaries and chart tables of :func:`summed_columns`, each as soon as it is ready to be written."""
-    yield "year_summary", trends.year_summary(lines)
+def _code_tables(lines: DataFrame) -> dict[str, DataFrame]:
     codes = materialize(commodities.hsn_totals(lines), "code-totals")
-    yield "hsn_top_with_others", commodities.hsn_top_with_others(codes)
-    yield "hsn_top_share", commodities.hsn_top_share(codes)
-    yield "hsn_summary", commodities.hsn_rank(commodities.hsn_contribution(codes))
+    return {
+        "hsn_top_with_others": commodities.hsn_top_with_others(codes),
+        "hsn_top_share": commodities.hsn_top_share(codes),
+        "hsn_summary": commodities.hsn_rank(commodities.hsn_contribution(codes)),
+    }
+
+
+def _model_tables(lines: DataFrame) -> dict[str, DataFrame]:
     by_model = materialize(models.model_summary(lines), "model-totals")
-    yield "model_summary", by_model
-    yield "top_models_latest_year", models.top_models(trends.in_latest_year(by_model))
+    return {"model_summary": by_model, "top_models_latest_year": models.top_models(trends.in_latest_year(by_model))}
+
+
+def _supplier_tables(lines: DataFrame) -> dict[str, DataFrame]:
     by_supplier = materialize(suppliers.supplier_summary(lines), "supplier-totals")
-    yield "supplier_summary", by_supplier
-    yield "active_suppliers", trends.in_latest_year(by_supplier)
-    yield "top_supplier_trend", suppliers.top_supplier_trend(by_supplier)
+    return {
+        "supplier_summary": by_supplier,
+        "active_suppliers": trends.in_latest_year(by_supplier),
+        "top_supplier_trend": suppliers.top_supplier_trend(by_supplier),
+    }
 
 
-def report_tables(
+def summary_tables(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The nine summaries and chart tables of :func:`summed_columns`, each as soon as it is ready to be written."""
+    yield "year_summary", trends.year_summary(lines)
+    for tables in side_by_side(lines, _code_tables, _model_tables, _supplier_tables):
+        yield from tables.items()
+
+
+def derived_tables(
     raw: DataFrame, lookup: DataFrame, source: str, date_formats: Sequence[str] = ()
 ) -> Iterator[tuple[str, DataFrame]]:
-    """All tables of the report with their names. The two large ones come first, to be written during the rest."""
-    yield "raw_snapshot", raw_snapshot(raw)
-    lookup, valued = materialize(lookup, "lookup"), valued_lines(raw, date_formats)
-    classified, threshold = classified_lines(valued, lookup), materialize(avg_duty_pct(valued), "duty-threshold")
+    """All tables of the report but the audit copy. The large one comes first, to be written during the rest."""
+    lookup = materialize(lookup, "lookup")
+    classified = classified_lines(valued_lines(raw, date_formats), lookup)
+    summed = summed_columns(classified)
+    threshold = materialize(avg_duty_pct(summed), "duty-threshold")
     yield "cleaned_shipments", flagged_lines(classified, threshold)
     yield "lookup", lookup
     yield "run_notes", _notes(threshold, source)
-    yield from summary_tables(summed_columns(classified))
+    yield from summary_tables(summed)
+
+
+def report_tables(
+    raw: DataFrame, lookup: DataFrame, source: str, date_formats: Sequence[str] = ()
+) -> Iterator[tuple[str, DataFrame]]:
+    """All tables of the report with their names."""
+    yield "raw_snapshot", raw_snapshot(raw)
+    yield from derived_tables(raw, lookup, source, date_formats)
 
 
 def _publish(
@@ -87,7 +111,8 @@ def _publish(
     return write_report(chain(tables, quarantine.items()), output, fmt, retire=(REJECTED_FILES, MALFORMED_RECORDS))
 
 
-def _source_name(path: str) -> str:
+def source_name(path: str) -> str:
+    """What the notes of a run call the input at ``path``."""
     return PurePosixPath(path).stem
 
 
@@ -103,7 +128,7 @@ def import_report(
 ) -> Store:
     """Publish the report on a table of raw lines. Without a ``lookup`` path, the starter entries classify them."""
     raw = read_shipments(spark, source, source_format)
-    tables = report_tables(raw, read_lookup(spark, lookup), _source_name(source), date_formats)
+    tables = report_tables(raw, read_lookup(spark, lookup), source_name(source), date_formats)
     return _publish(tables, {}, output, fmt)
 
 
@@ -119,7 +144,7 @@ def workbook_report(
     """Publish the report on a folder or archive of workbooks, along with a list of the ``rejected_files``."""
     entries = read_lookup(spark, lookup)
     intake = parse_workbooks(read_deliveries(spark, source, "xlsx"))
-    tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
+    tables = report_tables(intake.lines, entries, source_name(source), date_formats)
     return _publish(tables, intake.quarantine(), output, fmt)
 
 
@@ -135,5 +160,5 @@ def csv_report(
     """Publish the report on a folder or archive of CSV exports, with ``rejected_files`` and ``malformed_records``."""
     entries = read_lookup(spark, lookup)
     intake = parse_csv_files(read_deliveries(spark, source, "csv"))
-    tables = report_tables(intake.lines, entries, _source_name(source), date_formats)
+    tables = report_tables(intake.lines, entries, source_name(source), date_formats)
     return _publish(tables, intake.quarantine(), output, fmt)

@@ -3,11 +3,13 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.sources.files import TransientFolder
@@ -49,6 +51,14 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def side_by_side[T](rows: DataFrame, *steps: Callable[[DataFrame], T]) -> Iterator[T]:
+    """Apply independent steps to the rows at the same time, in the caller's scratch scope, and yield as they end."""
+    in_session = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in as_completed([pool.submit(copy_context().run, in_session(step), rows) for step in steps]):
+            yield done.result()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now, write them to shared storage and return them as a scan of that table.
 
