@@ -5,9 +5,12 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import HeaderClashError
-from quayside.plans import report
+from quayside.operators.frames import as_doubles
+from quayside.plans import compaction, consolidation, releases, report, review
+from quayside.plans.lookup_upkeep import CLASSIFIED_LINES
 from quayside.plans.publishing import describe_report, order_summary, register_views, write_report
 from quayside.plans.reconciliation import report_reconciliation
 from quayside.queries import inputs
@@ -42,6 +45,34 @@ def _report(args: argparse.Namespace) -> int:
     return 0
 
 
+def _release(args: argparse.Namespace) -> int:
+    spark = _session(args)
+    if args.corrections:
+        _print(releases.release_corrected(spark, args.source, args.corrections, args.lookup, args.output), args.rows)
+    else:
+        releases.release_as_received(spark, args.source, args.lookup, args.output)
+    return 0
+
+
+def _consolidate(args: argparse.Namespace) -> int:
+    sources = (args.source, args.corrections, args.workbooks, args.csv_files)
+    store = consolidation.consolidated_shipments(_session(args), *sources, args.lookup, args.output)
+    _print(as_doubles(store.read(consolidation.ROW_ACCOUNT)).orderBy("channel", "fate", "year_label"), args.rows)
+    return 0
+
+
+def _review(args: argparse.Namespace) -> int:
+    items = review.review_stored_year(Store(_session(args), args.output), args.year)
+    _print(as_doubles(items.orderBy(F.desc("GrandTotal_INR"), "dimension", "item")), args.rows)
+    return 0
+
+
+def _compact(args: argparse.Namespace) -> int:
+    for year in sorted(compaction.compact(Store(_session(args), args.output), args.table).collect()):
+        print(f"{year.Year}{year.files_before:>10,} ->{year.files_after:>8,} files{year.bytes_after:>20,} bytes")
+    return 0
+
+
 def _reconcile(args: argparse.Namespace) -> int:
     store = Store(_session(args), args.output)
     checks = report_reconciliation(store.read("cleaned_shipments"), store).collect()
@@ -107,6 +138,33 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database", help="keep a view of each Parquet table in this database of the catalog")
     command.set_defaults(run=_report)
 
+    command = commands.add_parser("release", help="publish the report with each table at a fixed path")
+    command.add_argument("source", help="the raw shipments, as Parquet")
+    command.add_argument("output", help="the folder that holds the tables")
+    command.add_argument("--lookup", help="a Parquet list of commodity codes; by default five starter entries")
+    command.add_argument("--corrections", help="follow an earlier release with these corrections, and print changes")
+    command.add_argument("--rows", type=int, default=30)
+    command.set_defaults(run=_release)
+
+    command = commands.add_parser("consolidate", help="make one cleaned table of a table, workbooks and CSV exports")
+    for source in ("source", "corrections", "workbooks", "csv_files"):
+        command.add_argument(source)
+    command.add_argument("output", help="the folder to publish to")
+    command.add_argument("--lookup", help="a Parquet list of commodity codes; by default five starter entries")
+    command.add_argument("--rows", type=int, default=200)
+    command.set_defaults(run=_consolidate)
+
+    command = commands.add_parser("review", help="compare a year of a stored cleaned table with the year before")
+    command.add_argument("output", help="the folder that the cleaned table was published to")
+    command.add_argument("--year", type=int, help="by default the latest")
+    command.add_argument("--rows", type=int, default=30)
+    command.set_defaults(run=_review)
+
+    command = commands.add_parser("compact", help="merge the small files of a table of lines that is stored by year")
+    command.add_argument("output", help="the folder that the lines were loaded into")
+    command.add_argument("--table", default=CLASSIFIED_LINES)
+    command.set_defaults(run=_compact)
+
     command = commands.add_parser("reconcile", help="check that a published report adds up; exit with 1 if not")
     command.add_argument("output", help="the folder that the report was published to")
     command.set_defaults(run=_reconcile)
@@ -151,5 +209,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--database needs --format parquet")
     try:
         return args.run(args)
-    except (FileNotFoundError, HeaderClashError, NoSuchTableError) as error:
+    except (FileExistsError, FileNotFoundError, HeaderClashError, NoSuchTableError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")

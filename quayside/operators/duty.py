@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.measures import comparable, mean_rate, month_start, ratio
+from quayside.functions.measures import best_by, comparable, mean_rate, month_start, ratio
 from quayside.operators.classification import classify
 from quayside.operators.costing import flag_duty_exceptions
 from quayside.operators.frames import line_key, select_once
@@ -59,6 +59,40 @@ def duty_outliers_by_code(lines: DataFrame, tolerance: float = 0.05, min_peers:
     )
 
 
+def miscoded_shipments(lines: DataFrame, min_peers: int = 5, usual_percent: int = 80) -> DataFrame:
+    """The lines declared under another subheading than ``usual_percent`` of their model's lines, over all years.
+
+    Only lines with a model and a code of eight digits count. ``expected_duty_inr`` is the line's value at the median
+    rate that the model paid under its usual subheading that year, and null if it paid none.
+    """
+    key, model = line_key(lines), "PARSED_MODEL"
+    labels = [*key, "Year", model, "HS_CODE", "SUPPLIER_IEC"]
+    subheading, size, usual_lines = F.substring("HS_CODE", 1, 6), F.col("peer_count"), F.col("usual_lines")
+    peers = select_once(lines, *labels, "Duty_pct", "TOTAL_VALUE_INR", "DUTY_PAID_INR")
+    peers = materialize(peers.where((F.col(model) != "") & F.col("HS_CODE").rlike(r"\A[0-9]{8}\z")), "coded-models")
+    divided_models = (
+        peers.groupBy(model, subheading.alias("subheading"))
+        .count()
+        .groupBy(model)
+        .agg(
+            best_by("subheading", "count").alias("usual_subheading"),
+            F.sum("count").alias("peer_count"),
+            F.max("count").alias("usual_lines"),
+        )
+        .where((size >= min_peers) & (100 * usual_lines >= usual_percent * size) & (usual_lines < size))
+    )
+    judged = materialize(peers.join(join_side(divided_models), model), "divided-models")
+    is_usual = subheading == F.col("usual_subheading")
+    usual_rates = judged.where(is_usual & F.col("Duty_pct").isNotNull())
+    rates = group_medians(usual_rates, [model, "Year"], "Duty_pct", "usual_rate")
+    expected = (F.col("usual_rate") * F.col("TOTAL_VALUE_INR")).alias("expected_duty_inr")
+    return (
+        judged.where(~is_usual)
+        .join(join_side(rates), [model, "Year"], "left")
+        .select(*labels, "usual_subheading", size, usual_lines, "usual_rate", "DUTY_PAID_INR", expected)
+    )
+
+
 def duty_rate_periods(lines: DataFrame, min_change: float = 0.01, min_lines: int = 3) -> DataFrame:
     """The periods during which a code's monthly median duty rate moved by no more than ``min_change`` at a time.
 

@@ -6,7 +6,7 @@ pay only for what it reads.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quayside.functions.measures import SUMMARY_TOTALS, added_up
 from quayside.operators.classification import classify
@@ -23,10 +23,10 @@ def valued_lines(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     return typed.transform(parse_descriptions).transform(unit_economics).transform(split_generated_code)
 
 
-def classified_lines(valued: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The cleaned table except for the duty flag, which is the one column that depends on other lines."""
+def classified_lines(valued: DataFrame, lookup: DataFrame, *extra: Column | str) -> DataFrame:
+    """The cleaned table and any ``extra`` columns, but not the duty flag, which alone depends on other lines."""
     columns = [name for name in CLEANED_COLUMNS if name != "Duty_Exception"]
-    return classify(valued, lookup).select(*line_key(valued), *columns)
+    return classify(valued, lookup).select(*line_key(valued), *columns, *extra)
 
 
 def flagged_lines(classified: DataFrame, threshold: DataFrame) -> DataFrame:

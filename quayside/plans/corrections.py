@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.cleaning import raw_snapshot
-from quayside.operators.joins import looked_up
+from quayside.operators.frames import stacked
+from quayside.operators.joins import broadcast_if_small, looked_up
 from quayside.schema import SHEET_COLUMNS
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.store import Store
@@ -38,6 +39,13 @@ def _latest_per_line(corrections: DataFrame) -> DataFrame:
     return raw_snapshot(corrections).groupBy("line_id").agg(F.max_by(version, stamp).alias("version"))
 
 
+def with_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The ids and cells that merging all these corrections would leave, for a job that keeps no raw table."""
+    latest = materialize(_latest_per_line(corrections).select("line_id", "version.*"), "corrections")
+    untouched = raw_snapshot(raw).join(broadcast_if_small(latest.select("line_id")), "line_id", "left_anti")
+    return stacked(lines.select("line_id", *SHEET_COLUMNS) for lines in (untouched, latest.where(~F.col("cancelled"))))
+
+
 @scratch_scope()
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
     """Merge one delivery of corrections. Applying it again, or deliveries in another order, changes nothing.

@@ -11,24 +11,13 @@ from quayside.operators.joins import broadcast_if_small
 from quayside.operators.quality import with_file_totals
 from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.scratch import materialize, scratch_scope
-from quayside.sources.sheets import MALFORMED_RECORDS, is_usable
+from quayside.sources.sheets import MALFORMED_RECORDS, current_versions
 from quayside.sources.store import Store
 
 DELIVERY_LOG = "delivery_log"
 CURRENT_LINES = "current_lines"
 
 
-def _current_versions(log: DataFrame) -> DataFrame:
-    """Per file name with a usable version: the ``file_id`` and ``load_no`` of the current one, and all ``versions``."""
-    current = F.max(F.when(is_usable(), F.struct("received_at", "file_id", "load_no")))
-    return (
-        log.groupBy("file_name")
-        .agg(current.alias("current"), F.count("*").alias("versions"))
-        .where(F.col("current").isNotNull())
-        .select("file_name", "current.file_id", "current.load_no", "versions")
-    )
-
-
 @scratch_scope()
 def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     """Load the deliveries that are not in the ``delivery_log`` yet.
@@ -44,9 +33,9 @@ def load_deliveries(store: Store, deliveries: DataFrame) -> None:
     with store.change() as change:
         logged = change.append(DELIVERY_LOG, intake.files.withColumn("load_no", load_no))
         earlier = store.read(DELIVERY_LOG, or_empty=logged.schema).join(logged, "file_name", "left_semi")
-        winners = _current_versions(earlier.unionByName(logged)).where(F.col("load_no") == load_no)
+        winners = current_versions(earlier.unionByName(logged), "load_no").where(F.col("load_no") == load_no)
         winners = materialize(winners, "current-versions")
-        displaced = _current_versions(earlier).join(winners, "file_name", "left_semi")
+        displaced = current_versions(earlier).join(winners, "file_name", "left_semi")
         lines = intake.lines.join(broadcast_if_small(winners), "file_id", "left_semi")
         change.upsert(CURRENT_LINES, lines, ["file_id"], removed=displaced)
         change.append(MALFORMED_RECORDS, intake.malformed)
@@ -59,5 +48,5 @@ def current_lines(store: Store) -> DataFrame:
 
 def current_files(store: Store) -> DataFrame:
     """Per file name: its current version, how often it was delivered, and its stored lines and their landed cost."""
-    files = with_file_totals(_current_versions(store.read(DELIVERY_LOG)), current_lines(store))
+    files = with_file_totals(current_versions(store.read(DELIVERY_LOG)), current_lines(store))
     return files.select("file_name", "file_id", "versions", "row_count", "GrandTotal_INR")

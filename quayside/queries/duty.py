@@ -34,6 +34,24 @@ FROM rated WINDOW peers AS (PARTITION BY Year, HS_CODE)
 QUALIFY peer_count >= 5 AND round(abs(Duty_pct - median_rate), 12) > 0.05"""
 
 
+def miscoded_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines declared under another subheading than their model usually has, and the duty under the usual one."""
+    return as_doubles(duty.miscoded_shipments(inputs.valued(spark, data_dir)))
+
+
+MISCODED_SHIPMENTS_SQL = f"""{LINES_SQL}, peers AS (
+    SELECT *, left(HS_CODE, 6) AS subheading, mode(left(HS_CODE, 6)) OVER model AS usual_subheading,
+        count(*) OVER model AS peer_count
+    FROM valued WHERE PARSED_MODEL <> '' AND regexp_full_match(HS_CODE, '[0-9]{{8}}')
+    WINDOW model AS (PARTITION BY PARSED_MODEL)
+)
+SELECT line_id, Year, PARSED_MODEL, HS_CODE, SUPPLIER_IEC, usual_subheading, peer_count,
+    count(*) FILTER (subheading = usual_subheading) OVER (PARTITION BY PARSED_MODEL) AS usual_lines,
+    median(Duty_pct) FILTER (subheading = usual_subheading) OVER (PARTITION BY PARSED_MODEL, Year) AS usual_rate,
+    DUTY_PAID_INR::DOUBLE AS DUTY_PAID_INR, usual_rate * TOTAL_VALUE_INR AS expected_duty_inr
+FROM peers QUALIFY peer_count >= 5 AND 5 * usual_lines >= 4 * peer_count AND subheading <> usual_subheading"""
+
+
 def duty_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each commodity code's prevailing duty rate changed, as the payments show it."""
     return duty.duty_rate_periods(inputs.valued(spark, data_dir))

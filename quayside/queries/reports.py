@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.classification import classify
 from quayside.operators.frames import as_doubles
-from quayside.plans import reconciliation, report
+from quayside.plans import reconciliation, releases, report, review
 from quayside.plans.publishing import describe_report, write_report
-from quayside.queries import commodities, inputs, lines, models, suppliers, trends
+from quayside.queries import commodities, inputs, lines, models, suppliers, trends, upkeep
 from quayside.queries.inputs import LINES_SQL
+from quayside.sources.store import Store
 
 
 def import_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,3 +76,47 @@ SELECT table_name, measure, coalesce(max(overall), 0)::DOUBLE AS cleaned_total,
     coalesce(max(uncoded) FILTER (table_name LIKE 'hsn%'), 0)::DOUBLE AS left_out,
     abs(summary_total + left_out - cleaned_total) <= 1e-9 * abs(cleaned_total) AS balanced
 FROM ({_SUMMARY_AMOUNTS_SQL}) LEFT JOIN line_sums USING (measure) GROUP BY table_name, measure"""
+
+
+def report_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Release the report at fixed addresses, again after the corrections, and return the figures that changed."""
+    paths = [inputs.path(data_dir, name) for name in ("shipments", "shipment_corrections", "hsn_lookup")]
+    return releases.report_release(spark, *paths, inputs.output_folder(spark, output))
+
+
+_FIGURES_SQL = f"""{LINES_SQL}
+SELECT table_name, if(table_name = 'hsn_summary', 'ALL', Year::VARCHAR) AS year_label, item, sum(landed)::DOUBLE AS inr
+FROM (
+    SELECT Year, landed, unnest(['year_summary', 'hsn_summary', 'model_summary', 'supplier_summary']) AS table_name,
+        unnest(['ALL', HS_CODE, PARSED_MODEL, SUPPLIER_IEC]) AS item
+    FROM valued
+) WHERE item IS NOT NULL GROUP BY ALL"""
+REPORT_RELEASE_SQL = f"""
+WITH corrected AS (
+    SELECT *, NULL AS source_file, NULL AS received_at, NULL::VARCHAR AS remarks FROM ({upkeep.CORRECTIONS_MERGE_SQL})
+)
+SELECT table_name, year_label, item,
+    CASE WHEN a.inr IS NULL THEN 'added' WHEN b.inr IS NULL THEN 'removed' ELSE 'restated' END AS change,
+    a.inr AS old_inr, b.inr AS new_inr
+FROM ({_FIGURES_SQL}) a FULL JOIN ({_FIGURES_SQL.replace("FROM shipments", "FROM corrected")}) b
+    USING (table_name, year_label, item)
+WHERE a.inr IS DISTINCT FROM b.inr"""
+
+
+def stored_year_review(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the cleaned lines, and from them alone compare the latest year with the one before, item by item."""
+    store = Store(spark, inputs.output_folder(spark, output))
+    review.store_cleaned_lines(store, inputs.raw(spark, data_dir), inputs.lookup(spark, data_dir))
+    return as_doubles(review.review_stored_year(store))
+
+
+STORED_YEAR_REVIEW_SQL = f"""{LINES_SQL}, items AS (
+    SELECT unnest({list(review.DIMENSIONS)}) AS dimension, unnest([{", ".join(review.DIMENSIONS.values())}]) AS item,
+        Year AS shipped, (SELECT max(Year) FROM typed) AS latest, Duty_Exception, landed
+    FROM cleaned
+)
+SELECT dimension, item, latest AS Year, count(*) FILTER (shipped = latest) AS line_count,
+    count(*) FILTER (shipped = latest AND Duty_Exception) AS exception_count,
+    coalesce(sum(landed) FILTER (shipped = latest), 0)::DOUBLE AS GrandTotal_INR,
+    coalesce(sum(landed) FILTER (shipped < latest), 0)::DOUBLE AS previous_year_inr
+FROM items WHERE item IS NOT NULL AND shipped >= latest - 1 GROUP BY dimension, item, latest"""

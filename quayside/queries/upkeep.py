@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.arrivals import even_cuts, split_at
 from quayside.operators.frames import as_doubles
 from quayside.operators.lines import classified_lines
-from quayside.plans import corrections, lookup_upkeep, refresh, resent_files
+from quayside.plans import compaction, consolidation, corrections, lookup_upkeep, refresh, resent_files
 from quayside.queries import inputs
 from quayside.queries.inputs import LINES_SQL, SHEET_CELLS_SQL, TOTALS_SQL, cell_sql, classified_sql, code_sql
 from quayside.sources.scratch import materialize
@@ -113,3 +113,20 @@ def resent_files_reload(spark: SparkSession, data_dir: str, output: str | None =
     for deliveries in _deliveries(inputs.table(spark, data_dir, "csv_files"), "received_at", loads):
         resent_files.load_deliveries(store, deliveries)
     return as_doubles(resent_files.current_files(store))
+
+
+def consolidated_shipments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the lines of all channels as one cleaned table, and return how many rows met which fate."""
+    tables = ("shipments", "shipment_corrections", "workbook_files", "csv_files", "hsn_lookup")
+    paths = [inputs.path(data_dir, name) for name in tables]
+    store = consolidation.consolidated_shipments(spark, *paths, inputs.output_folder(spark, output))
+    return as_doubles(store.read(consolidation.ROW_ACCOUNT))
+
+
+def cleaned_table_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the cleaned lines quarter by quarter, compact the table, and return each year's lines and files."""
+    store = Store(spark, inputs.output_folder(spark, output))
+    loads = compaction.load_by_quarter(store, inputs.valued(spark, data_dir), inputs.lookup(spark, data_dir))
+    files = compaction.compact(store)
+    totals = compaction.year_totals(store.read(lookup_upkeep.CLASSIFIED_LINES))
+    return as_doubles(loads.join(totals, "Year").join(files, "Year"))

@@ -46,6 +46,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents, unless they exist, and return its path."""
     system, location = _locate(spark, path)
@@ -75,15 +82,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is still free. Nothing is ever replaced."""
+    system, location = _locate(spark, new_path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(f"Another writer has already created {new_path}")
+
+
 @contextmanager
 def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the block a hidden path to write a file or folder to, and then rename that to the new ``path``."""
     parent, _, name = path.rpartition("/")
     draft = f"{parent}/.{name}.{uuid4().hex}.draft"
     yield draft
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"Another writer has already created {path}")
+    rename(spark, draft, path)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

@@ -59,7 +59,7 @@ def side_by_side[T](rows: DataFrame, *steps: Callable[[DataFrame], T]) -> Iterat
             yield done.result()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows now, write them to shared storage and return them as a scan of that table.
 
     For rows that are used more than once or carried through a loop. Unlike a cache, the table outlives
@@ -68,7 +68,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

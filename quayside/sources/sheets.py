@@ -43,6 +43,20 @@ def is_usable() -> Column:
     return F.col("status") == "ok"
 
 
+def current_versions(audited: DataFrame, *carried: str) -> DataFrame:
+    """Per file name with a usable delivery: the ``file_id`` of the last one, and the number of all ``versions``.
+
+    The ``carried`` columns are those of that last usable delivery. Of two at one instant, the larger id is later.
+    """
+    current = F.max(F.when(is_usable(), F.struct("received_at", "file_id", *carried)))
+    return (
+        audited.groupBy("file_name")
+        .agg(current.alias("current"), F.count("*").alias("versions"))
+        .where(F.col("current").isNotNull())
+        .select("file_name", *(f"current.{name}" for name in ("file_id", *carried)), "versions")
+    )
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 

@@ -43,6 +43,10 @@ class NoSuchTableError(LookupError):
     """The store holds no table of that name."""
 
 
+class UnbalancedError(RuntimeError):
+    """What a job wrote does not add up to what it read, so its change is given up."""
+
+
 @dataclass(frozen=True)
 class _Table:
     fmt: str
@@ -85,6 +89,14 @@ class Store:
         """The folders that make up the table now. Those of an upserted table may also hold displaced rows."""
         return [f"{self.path}/{folder}" for folder in _find(self._tables, name).folders]
 
+    def partitions(self, name: str) -> dict[int, list[str]]:
+        """The :meth:`folders` of a partitioned table by the value of its partition column."""
+        found: dict[int, list[str]] = {}
+        for folder in self.folders(name):
+            if value := posixpath.basename(folder).partition("=")[2]:
+                found.setdefault(int(value), []).append(folder)
+        return found
+
     def location(self, name: str) -> str:
         """The one ordinary dataset that holds a table written all at once, as those of a report are."""
         table = _find(self._tables, name)
@@ -178,9 +190,9 @@ class Change:
         self._tables[name] = replace(written, folders=[*others, *written.folders])
         return self._store._scan(written)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows, leaving the stored ones where they are."""
-        return self._add_layer(name, self._write(name, rows, partition_by), partition_by)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, merge: bool = True) -> DataFrame:
+        """Add rows, leaving the stored ones where they are. A job that compacts afterwards can turn ``merge`` off."""
+        return self._add_layer(name, self._write(name, rows, partition_by), partition_by, merge)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
         """Add rows in place of all stored rows that have one of their keys, or one of the keys in ``removed``.
@@ -205,10 +217,10 @@ class Change:
         children = files.child_names(self._store.spark, path)
         return _Table(fmt, schema, [f"{folder}/{child}" for child in children if child.startswith(f"{partition_by}=")])
 
-    def _add_layer(self, name: str, written: _Table, partition_by: str | None = None) -> DataFrame:
+    def _add_layer(self, name: str, written: _Table, partition_by: str | None = None, merge: bool = True) -> DataFrame:
         earlier = self._tables[name].folders if name in self._tables else []
         self._tables[name] = replace(written, folders=[*earlier, *written.folders])
-        if len(self._tables[name].layers) > MAX_LAYERS:
+        if merge and len(self._tables[name].layers) > MAX_LAYERS:
             self._merge_newest_layers(name, partition_by)
         return self._store._scan(written)
 

@@ -12,6 +12,9 @@ from tests.helpers import CLUSTER_LIKE_SETTINGS, SCHEMAS, assert_same_rows, rows
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
+# What the queries that account for every row say about the one line of the undated tables.
+ACCOUNTS_OF_UNDATED_LINE = {"consolidated_shipments": [("table", "undated", "UNDATED", 1, 100.0, 0)]}
+
 
 @pytest.fixture(scope="module")
 def results(spark, request):
@@ -53,4 +56,4 @@ def test_query_without_sql_copes_with_odd_and_undated_input(results, folder, nam
     assert set(types.values()) <= {"string", "int", "bigint", "double", "date"}
     assert len(set(found)) == len(found)
     if folder == "undated_dir":
-        assert found == []
+        assert found == ACCOUNTS_OF_UNDATED_LINE.get(name, [])
