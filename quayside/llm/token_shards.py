@@ -7,6 +7,7 @@ position at which each shard starts, and is written last.
 """
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from quayside.llm.batches import cut_at, per_worker, small_batches
 from quayside.llm.columns import doc_id, whole_text
 from quayside.llm.wavelet import BitPlane, WaveletMatrix
-from quayside.llm.word_cache import WordCache
+from quayside.llm.word_cache import Compute, WordCache
 from quayside.operators.joins import broadcast_if_small
 from quayside.operators.ordering import with_running_totals
 
@@ -30,6 +31,49 @@ SHARD_TOKENS = 2**22
 
 _SHARD_SCHEMA = "shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_ends array<bigint>, planes array<binary>"
 _PROBE = "It's one text,  cut: in\n\nwords. Café no.7!? "
+# The letters of the Latin, Greek and Cyrillic blocks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """The letters that reach the tokenizer's model the same way wherever they stand in a word, and in what form.
+
+    There are none if the tokenizer keeps the white space before a word, or has an added token made of letters.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.strip().isalpha() for token in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normalised = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+
+    def is_steady(letter: str) -> bool:
+        words = (letter, f" {letter}", f"\n a{letter}{letter}B{letter}")
+        return all(pieces(word) == ["".join(map(alone.get, word.strip()))] for word in words)
+
+    return {letter: spelling for letter, spelling in alone.items() if is_steady(letter)}
+
+
+def _with_shortcut(encode: Compute, tokenizer: Tokenizer) -> Compute:
+    """Give words of letters alone straight to the model. Normalising and splitting one costs thrice its merges."""
+    spellings = _letter_spellings(tokenizer)
+    if not spellings:
+        return encode
+    is_plain = re.compile(f"[ \n]*[{''.join(spellings)}]+").fullmatch
+    spelt, tokenize = str.maketrans(spellings), tokenizer.model.tokenize
+
+    def merged(word: str) -> bytes:
+        return array("I", [token.id for token in tokenize(word.lstrip().translate(spelt))]).tobytes()
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        mixed = [word for word in words if not is_plain(word)]
+        encoded = dict(zip(mixed, encode(mixed)))
+        return [encoded[word] if word in encoded else merged(word) for word in words]
+
+    return encode_words
 
 
 def _encoder(tokenizer_file: bytes, by_word: bool) -> WordCache:
@@ -42,7 +86,7 @@ def _encoder(tokenizer_file: bytes, by_word: bool) -> WordCache:
     def encode(texts: list[str]) -> list[bytes]:
         return [array("I", one.ids).tobytes() for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    encoder = WordCache(encode, np.uint32, by_word)
+    encoder = WordCache(_with_shortcut(encode, tokenizer) if by_word else encode, np.uint32, by_word)
     probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     if [encoder.apply(pa.array([probe]))[0].tobytes()] != encode([probe]):
         raise ValueError("This tokenizer joins across words, so it cannot encode by word")

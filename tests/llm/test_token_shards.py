@@ -55,6 +55,17 @@ def test_odd_rows_are_read_back_and_searched(spark, like_a_cluster, tokenizer_fi
     assert rows(shards.occurrences(1)) == [(start + n - 1, number, n - 1) for number, start, n, _ in expected]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_BPE_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_of_any_letters_are_encoded_as_in_a_whole_text(spark, tmp_path, name):
+    # Words made up for the test, from the letters and combining marks of several scripts.
+    draw, tokenizer_file = random.Random(11), queries.vocabulary(name)
+    letters = [*filter(str.isalpha, map(chr, range(0x560))), *map(chr, range(0x300, 0x310)), *"aeinrstAEΣ" * 40]
+    words = [draw.choice([" ", "\n", "  \n"]) + "".join(draw.choices(letters, k=n % 7 + 1)) for n in range(40_000)]
+    texts = ["".join(words[start::40]).strip() for start in range(40)]
+    shards = write_token_shards(documents(spark, texts), str(tmp_path), tokenizer_file, end_id=1, by_word=True)
+    assert rows(shards.documents()) == laid_out(enumerate(texts), tokenizer_file)
+
+
 def test_any_tokenizer_can_encode_whole_texts(spark, tmp_path):
     tokenizer_file = queries.vocabulary("byte_bpe_50k.json")
     shards = write_token_shards(documents(spark, ODD_TEXTS), str(tmp_path), tokenizer_file, end_id=1)
