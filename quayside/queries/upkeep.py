@@ -10,6 +10,7 @@ from quayside.operators.lines import classified_lines
 from quayside.plans import compaction, consolidation, corrections, lookup_upkeep, refresh, resent_files
 from quayside.queries import inputs
 from quayside.queries.inputs import LINES_SQL, SHEET_CELLS_SQL, TOTALS_SQL, cell_sql, classified_sql, code_sql
+from quayside.schema import SHEET_COLUMNS
 from quayside.sources.scratch import materialize
 from quayside.sources.store import Store
 
@@ -123,6 +124,35 @@ def consolidated_shipments(spark: SparkSession, data_dir: str, output: str | Non
     return as_doubles(store.read(consolidation.ROW_ACCOUNT))
 
 
+# SQL cannot unpack files, so this takes their lines and header audits as <channel>_lines and <channel>_audit.
+_DELIVERED_ROWS_SQL = " UNION ALL BY NAME ".join(
+    f"""SELECT *, '{channel}' AS source_file, file_id NOT IN (
+        SELECT arg_max(file_id, (received_at, file_id)) FROM {channel}_audit WHERE status = 'ok' GROUP BY file_name
+    ) AS superseded FROM {channel}_lines"""
+    for channel in consolidation.CHANNELS[1:]
+)
+ACCOUNT_OF_UNPACKED_ROWS_SQL = f"""
+WITH received AS MATERIALIZED (
+    SELECT * REPLACE (row_number() OVER () AS line_id), NULL AS received_at, NULL::VARCHAR AS remarks FROM (
+        SELECT *, 'table' AS source_file, false AS superseded FROM ({CORRECTIONS_MERGE_SQL})
+        UNION ALL BY NAME {_DELIVERED_ROWS_SQL}
+    )
+), fates AS (
+    SELECT e.*, CASE WHEN superseded THEN 'superseded' WHEN DATE IS NULL THEN 'undated'
+        WHEN 1 < row_number() OVER (
+            PARTITION BY superseded, {", ".join(SHEET_COLUMNS)}
+            ORDER BY list_position({list(consolidation.CHANNELS)}, source_file)
+        ) THEN 'copy' ELSE 'kept' END AS fate,
+        CASE WHEN fate = 'kept' AND TOTAL_VALUE_INR > 0 THEN DUTY_PAID_INR::DOUBLE / TOTAL_VALUE_INR::DOUBLE END AS rate
+    FROM ({LINES_SQL.replace("FROM shipments", "FROM received")} FROM every_line) e
+    JOIN (SELECT line_id, superseded FROM received) USING (line_id)
+)
+SELECT source_file AS channel, fate, coalesce(year(DATE)::VARCHAR, 'UNDATED') AS year_label, count(*) AS row_count,
+    sum(coalesce(TOTAL_VALUE_INR, 0) + coalesce(DUTY_PAID_INR, 0))::DOUBLE AS GrandTotal_INR,
+    count(*) FILTER (round(rate, 12) > (SELECT round(avg(rate), 12) FROM fates)) AS exception_count
+FROM fates GROUP BY 1, 2, 3"""
+
+
 def cleaned_table_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cleaned lines quarter by quarter, compact the table, and return each year's lines and files."""
     store = Store(spark, inputs.output_folder(spark, output))
@@ -130,3 +160,9 @@ def cleaned_table_compaction(spark: SparkSession, data_dir: str, output: str | N
     files = compaction.compact(store)
     totals = compaction.year_totals(store.read(lookup_upkeep.CLASSIFIED_LINES))
     return as_doubles(loads.join(totals, "Year").join(files, "Year"))
+
+
+QUARTERLY_LOADS_SQL = f"""{LINES_SQL}
+SELECT Year, count(DISTINCT date_trunc('quarter', received_at)) AS load_count, count(*) AS line_count,
+    sum(landed)::DOUBLE AS GrandTotal_INR
+FROM typed GROUP BY Year"""

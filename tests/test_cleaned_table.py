@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from quayside.cli import main
@@ -10,8 +11,11 @@ from quayside.operators.duty import miscoded_shipments
 from quayside.operators.models import model_summary
 from quayside.plans import compaction, consolidation, review
 from quayside.plans.lookup_upkeep import CLASSIFIED_LINES
+from quayside.queries import inputs, upkeep
+from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.store import Store, UnbalancedError
+from quayside.sources.workbooks import parse_workbooks
 from tests.helpers import assert_same_rows, at, line, raw, rows, rows_on_disk, table, valued
 from tests.workbook_builder import workbook
 
@@ -21,6 +25,30 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
+@pytest.fixture
+def supplied(medium_dir):
+    with duckdb.connect() as connection:
+        for name in ("shipments", "shipment_corrections", "hsn_lookup"):
+            connection.read_parquet(inputs.path(medium_dir, name)).create_view(name)
+        yield connection
+
+
+def test_the_account_of_the_supplied_tables(spark, medium_dir, supplied):
+    for channel, parse in {"workbook": parse_workbooks, "csv": parse_csv_files}.items():
+        intake = parse(inputs.table(spark, medium_dir, f"{channel}_files"))
+        supplied.register(f"{channel}_lines", intake.lines.drop("extra_cells").toArrow())
+        supplied.register(f"{channel}_audit", intake.files.toArrow())
+    expected = supplied.sql(upkeep.ACCOUNT_OF_UNPACKED_ROWS_SQL).fetchall()
+    assert {row[1] for row in expected} == {"kept", "copy", "undated", "superseded"}
+    assert_same_rows(rows(upkeep.consolidated_shipments(spark, medium_dir)), expected)
+
+
+def test_compaction_of_the_supplied_lines(spark, medium_dir, supplied):
+    years = rows(upkeep.cleaned_table_compaction(spark, medium_dir))
+    assert_same_rows([year[:4] for year in years], supplied.sql(upkeep.QUARTERLY_LOADS_SQL).fetchall())
+    assert all(before >= loads and after == 1 for _, loads, _, _, before, after, _ in years)
+
+
 def test_every_row_of_every_channel_has_one_fate(spark, store):
     def sheet(*values):
         return workbook([["Date", "Total Value INR", "Duty Paid INR"], *(["2021-03-04", *pair] for pair in values)])
