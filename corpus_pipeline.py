@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id`` and byte-level BPE ``ids`` of every row, still in training order."""
-    return byte_bpe.encode(curriculum.in_stored_order(docs), vocabulary(BYTE_BPE_RANKS))
+    """The ``doc_id``, the ``sequence`` number in training order and the byte-level BPE ``ids`` of every row."""
+    return byte_bpe.encode(curriculum.with_sequence(docs), vocabulary(BYTE_BPE_RANKS), carried=["sequence"])
 
 
 STAGES = [

@@ -5,11 +5,12 @@ Both directions run in the stage of the scan, without a shuffle, and give one ro
 
 from array import array
 from base64 import b64decode
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -17,6 +18,7 @@ from quayside.llm.batches import end_to_end, int_lists, per_worker, small_batche
 from quayside.llm.columns import doc_id, whole_text
 from quayside.llm.transducer import Transducer, Utf8Stream
 from quayside.llm.word_cache import WordCache
+from quayside.operators.frames import named
 
 # The usual split of byte-level BPE: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,7 +89,7 @@ def _codec(rows: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Cal
 
 def _encoded(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
+        yield batch.drop_columns("text").append_column("ids", codec.encode(batch["text"]))
 
 
 def _decoded(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,15 +97,17 @@ def _decoded(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.append_column("text", codec.decode(batch["ids"]))
 
 
-def encode(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The ``doc_id`` and token ``ids`` of every row, repeated ones and those without an id too.
+def encode(
+    documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The ``doc_id``, the ``carried`` columns and the token ``ids`` of every row, also if repeated or without an id.
 
     A null or empty text has no ids, a text of any length is encoded whole, and other columns are ignored.
     """
     codec = _codec(documents, rank_file, pattern)
-    return documents.select(doc_id(), whole_text()).mapInArrow(
-        lambda batches: _encoded(codec(), batches), "doc_id bigint, ids array<int>"
-    )
+    rows = documents.select(doc_id(), *map(named, carried), whole_text())
+    schema = rows.drop("text").schema.add("ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(lambda batches: _encoded(codec(), batches), schema)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -9,6 +9,7 @@ gives a training order in which every source follows the shape of its schedule.
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,11 +157,29 @@ def training_order(plan: DataFrame) -> DataFrame:
     return draws.orderBy("position", "doc_id").select("document.*")
 
 
-def in_stored_order(stored: DataFrame) -> DataFrame:
-    """The rows of a table that Spark wrote, in the order in which it did. A plain scan takes the files by size."""
-    place = F.struct(
-        F.regexp_extract(F.input_file_name(), "/part-([0-9]+)[^/]*$", 1).try_cast("bigint").alias("part"),
-        F.input_file_block_start().alias("split"),
-        F.monotonically_increasing_id().alias("row"),
+def _in_files(rows: DataFrame) -> DataFrame:
+    """Each ``document`` with its Parquet ``file`` and its ``row`` there, which hold however a scan is split."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        return rows.select(whole_row(), origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+    except AnalysisException:
+        stored = materialize(rows.select(whole_row()), "in-order")
+        return stored.select("document", "_metadata.file_path", "_metadata.row_index").toDF("document", "file", "row")
+
+
+def with_sequence(stored: DataFrame) -> DataFrame:
+    """Add ``sequence``, which numbers the rows of a Parquet table from 0 in the order in which Spark wrote them.
+
+    A scan takes files by size, so only such a number keeps the training order through later steps. It is the row's
+    place in its file plus the lengths of the files before, and no text is sorted for it. Rows from any other source
+    are stored first, in their present order. Repeated rows get a number each, and an earlier ``sequence`` is replaced.
+    """
+    rows = _in_files(stored)
+    part = F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1).try_cast("bigint")
+    lengths = rows.groupBy("file").agg((F.max("row") + 1).alias("n_rows"))
+    files = with_running_totals(
+        lengths, {"start": F.col("n_rows")}, [part, F.length("file"), "file"], including_own=False
     )
-    return stored.select(whole_row(), place.alias("place")).orderBy("place").select("document.*")
+    starts = broadcast_if_small(materialize(files.select("file", "start"), "file-starts"))
+    numbered = F.col("document").withField("sequence", F.col("start") + F.col("row"))
+    return rows.join(starts, "file").select(numbered.alias("document")).select("document.*")

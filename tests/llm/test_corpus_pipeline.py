@@ -40,6 +40,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert all(text == clean[number] for number, text in rows(decoded, "doc_id", "text"))
 
 
+def test_the_training_order_survives_storing_the_ids(spark, like_a_cluster, tmp_path):
+    draw = random.Random(23)
+    docs = documents(spark, [(number, prose(draw, draw.randrange(1, 30)), "ab"[number % 2]) for number in range(200)])
+    plan = rows(queries.standard_curriculum(docs), "doc_id", "positions")
+    planned = sorted((position, number) for number, positions in plan for position in positions)
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    assert rows(docs, "sequence", "doc_id") == [(place, number) for place, (_, number) in enumerate(planned)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(spark, []), []))
-    assert (result.columns, rows(result)) == (["doc_id", "ids"], [])
+    assert (result.columns, rows(result)) == (["doc_id", "sequence", "ids"], [])

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import curriculum, queries
 from tests.helpers import assert_same_rows, rows
@@ -43,8 +44,8 @@ def test_the_stored_order_follows_the_changing_weights(spark, like_a_cluster, tm
     curriculum.training_order(plan).write.parquet(str(tmp_path / "mix"))
     stored = pq.read_table(tmp_path / "mix")
     assert stored.column_names == ["doc_id", "text", "source", *CLASHING_NAMES]
-    reread = curriculum.in_stored_order(spark.read.parquet(str(tmp_path / "mix")))
-    assert reread.toArrow().to_pylist() == stored.to_pylist()
+    reread = curriculum.with_sequence(spark.read.parquet(str(tmp_path / "mix"))).toArrow().sort_by("sequence")
+    assert reread.to_pylist() == [row | {"sequence": number} for number, row in enumerate(stored.to_pylist())]
     assert set(Counter(stored["doc_id"].to_pylist()).values()) == {1, 2}
     words = "".join(row["source"] * len(row["text"].split()) for row in stored.to_pylist())
     fifth = len(words) // 5
@@ -52,6 +53,24 @@ def test_the_stored_order_follows_the_changing_weights(spark, like_a_cluster, tm
     assert shares == pytest.approx([0.1, 0.3, 0.5, 0.7, 0.9], abs=0.01)
 
 
+def test_sequence_numbers_do_not_depend_on_how_files_are_cut_or_scanned(spark, settings, tmp_path):
+    written = spark.range(0, 900, 1, 3).withColumns(dict.fromkeys(("_metadata", "file", "row", "sequence"), F.lit("x")))
+    small_files = written.write.options(maxRecordsPerFile=250, **{"parquet.block.size": 256})
+    small_files.parquet(str(tmp_path / "mix"))
+    numbered = curriculum.with_sequence(spark.read.parquet(str(tmp_path / "mix")))
+    # Splits change like this when a cluster loses executors between two scans.
+    settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    assert rows(numbered) == [(number, "x", "x", "x", number) for number in range(900)]
+    assert "Shuffle" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_are_not_stored_are_numbered_as_they_come(spark):
+    records = [(7, "b"), (None, None), (3, ""), (7, "b")]
+    numbered = curriculum.with_sequence(documents(spark, records, clashing=True))
+    assert rows(numbered, "sequence", "doc_id", "text") == [(number, *row) for number, row in enumerate(records)]
+    assert rows(curriculum.with_sequence(documents(spark, []))) == []
+
+
 def test_odd_rows_and_any_partitioning(spark, settings):
     records = [
         *((number, "a b c", "hot") for number in range(60)),
