@@ -14,7 +14,7 @@ from quayside.operators.classification import classify
 from quayside.operators.cleaning import type_cells
 from quayside.operators.costing import avg_duty_pct, duty_pct, flag_duty_exceptions, grand_total
 from quayside.operators.frames import line_key, stacked
-from quayside.operators.joins import broadcast_if_small, join_side
+from quayside.operators.joins import broadcast_if_small, join_side, sifted
 from quayside.operators.lines import valued_lines
 from quayside.operators.quality import shipment_fingerprint
 from quayside.plans.corrections import with_corrections
@@ -51,27 +51,38 @@ def _rows_read(table: DataFrame, intakes: Mapping[str, Intake]) -> DataFrame:
     # The records of a CSV file have no number, so a serial tells its equal rows apart. It is fixed once stored.
     rank = F.array_position(F.lit(list(CHANNELS)), F.col("channel"))
     place = F.struct(rank.alias("rank"), *LINE_KEYS, F.monotonically_increasing_id().alias("serial"))
-    deciding = ("superseded", shipment_fingerprint().alias("fingerprint"), place.alias("place"))
+    deciding = ("superseded", F.xxhash64(*SHEET_COLUMNS).alias("digest"), place.alias("place"))
     described = typed.select("channel", *LINE_KEYS, "cells.*", "Year", "GrandTotal_INR", "Duty_pct", *deciding)
     return materialize(described, "rows-read")
 
 
-def _with_fate(rows: DataFrame) -> DataFrame:
-    """Only digests are grouped, and only those of repeated rows are joined back."""
+def _with_first_place(rows: DataFrame, can_be_copy: Column) -> DataFrame:
+    """Give each repeated row the ``first_place`` at which its typed cells stand."""
+    typed = type_cells(rows.select(F.struct("*").alias("READ"), *SHEET_COLUMNS))
+    rows = materialize(typed.select("READ.*", shipment_fingerprint().alias("fingerprint")), "possible-copies")
     repeated = (
-        rows.where(~F.col("superseded") & F.col("Year").isNotNull())
+        rows.where(can_be_copy)
         .groupBy("fingerprint")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    repeated = broadcast_if_small(materialize(repeated.drop("copies"), "repeated-rows"))
+    return rows.join(repeated, "fingerprint", "left").drop("fingerprint")
+
+
+def _with_fate(rows: DataFrame) -> DataFrame:
+    """Only short digests are grouped. Rows whose digest occurs once are no copies, and are never shuffled."""
+    can_be_copy = ~F.col("superseded") & F.col("Year").isNotNull()
+    repeated = rows.where(can_be_copy).groupBy("digest").count().where(F.col("count") > 1)
+    possible_copies, single = sifted(rows, materialize(repeated.select("digest"), "repeated-digests"), "digest")
     fate = (
         F.when(F.col("superseded"), "superseded")
         .when(F.col("Year").isNull(), "undated")
         .when(F.col("place") > F.col("first_place"), "copy")
         .otherwise("kept")
     )
-    repeated = broadcast_if_small(materialize(repeated.drop("copies"), "repeated-rows"))
-    return rows.join(repeated, "fingerprint", "left").withColumn("fate", fate)
+    compared = _with_first_place(possible_copies, can_be_copy)
+    return single.unionByName(compared, allowMissingColumns=True).withColumn("fate", fate)
 
 
 def _cleaned(kept: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Building small inputs and comparing rows."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -121,6 +123,22 @@ def rows_on_disk(folder):
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, once the block has ended, holds Spark's figures for each stage that ran in it."""
+    context, stages = spark.sparkContext, []
+    tag = uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(engine.statusStore().lastStageAttempt, sorted({one for job in jobs for one in job.stageIds})))
+
+
 def in_order(records):
     """Sort rows column by column, with nulls last and regardless of noise in the last digits of a float."""
 

@@ -1,5 +1,6 @@
 """The stored cleaned table: consolidating it from several channels, reviewing a year and compacting its files."""
 
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 
 from quayside.cli import main
+from quayside.operators import joins
 from quayside.operators.duty import miscoded_shipments
 from quayside.operators.models import model_summary
 from quayside.plans import compaction, consolidation, review
@@ -16,7 +18,7 @@ from quayside.sources.csv_files import parse_csv_files
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.store import Store, UnbalancedError
 from quayside.sources.workbooks import parse_workbooks
-from tests.helpers import assert_same_rows, at, line, raw, rows, rows_on_disk, table, valued
+from tests.helpers import assert_same_rows, at, line, raw, rows, rows_on_disk, stages_run, table, valued
 from tests.workbook_builder import workbook
 
 
@@ -82,6 +84,25 @@ def test_every_row_of_every_channel_has_one_fate(spark, store):
     assert store.read("malformed_records").count() == 1
 
 
+def test_consolidation_shuffles_no_cells_of_unrepeated_lines(spark, store, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(consolidation, "broadcast_if_small", lambda stored: stored)
+    draw = random.Random(3)
+    texts = [draw.randbytes(500).hex() for _ in range(1000)]
+    lines = raw(spark, [line(text=text, value=1) for text in texts + texts[:10]])
+    deliveries = table(spark, "workbook_files", []), table(spark, "csv_files", [])
+    with stages_run(spark) as stages:
+        consolidation.consolidate(store, lines, *deliveries, hsn_lookup(spark))
+    assert rows(store.read(consolidation.ROW_ACCOUNT), "fate", "row_count") == [("copy", 10), ("kept", 1000)]
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 4
+
+
+def test_a_crowded_sieve_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SIEVE_WORDS", 3)
+    passed, held_back = map(rows, joins.sifted(spark.range(1000), spark.range(0, 1000, 10), "id"))
+    assert sorted(passed + held_back) == rows(spark.range(1000))
+    assert held_back and all(number % 10 for (number,) in held_back)
+
+
 def test_a_review_reads_only_its_two_years_and_stays_exact(spark, store, capsys):
     large = "123456789012345.000001"
     lines = [
