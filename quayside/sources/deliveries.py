@@ -3,6 +3,7 @@
 An optional column ``withheld`` says why a file's content was not read.
 """
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark import cloudpickle
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import stacked
 from quayside.sources import files, folders
 from quayside.sources.scratch import materialize_measuring
+from quayside.sources.settings import default_setting
 
 cloudpickle.register_pickle_by_value(folders)
 
@@ -28,6 +30,11 @@ def folder_options(extension: str) -> dict[str, str]:
     return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
 
 
+def few_files_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which tasks hand files to Python in small batches, and not thousands at once. No file is cut."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", folders.BYTES_PER_BATCH)
+
+
 def _location(uri: Column) -> Column:
     """A file's decoded path, without the scheme that Spark spells differently from place to place."""
     path = F.regexp_replace(uri, "^[^:/]+:/*", "")

@@ -14,8 +14,10 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 
 LISTING_SCHEMA = "name string, is_folder boolean, length bigint, modified timestamp"
 
+# A batch of file contents ends with the file that brings it to this size, on its way into Python or out of it.
+BYTES_PER_BATCH = 2**20
+
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 * 2**20
 
 
 def _opened(root: str) -> tuple[FileSystem, str]:
@@ -49,6 +51,6 @@ def add_contents(root: str, files: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             with system.open_input_stream(start + name, compression=None) as stream:
                 contents.append(stream.readall())
             held += len(contents[-1])
-            if held >= _BYTES_PER_BATCH or count == len(batch):
+            if held >= BYTES_PER_BATCH or count == len(batch):
                 yield batch[count - len(contents) : count].append_column("content", pa.array(contents, pa.binary()))
                 contents, held = [], 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_side
 from quayside.sources import xlsx
-from quayside.sources.deliveries import read_deliveries, withheld
+from quayside.sources.deliveries import few_files_at_a_time, read_deliveries, withheld
 from quayside.sources.sheets import (
     FILE_COLUMNS,
     Intake,
@@ -52,7 +52,8 @@ def parse_workbooks(deliveries: DataFrame) -> Intake:
 
     A file that turns out to be damaged anywhere gives no line at all.
     """
-    sheets = spread_parts(_decoded(deliveries, xlsx.ROWS_PER_PART))
+    with few_files_at_a_time(deliveries.sparkSession):
+        sheets = spread_parts(_decoded(deliveries, xlsx.ROWS_PER_PART))
     damaged = join_side(sheets.where(F.col("problem").isNotNull()).select("file_id"))
     records = sheets.where(is_usable()).join(damaged, "file_id", "left_anti").select("*", F.inline("rows"))
     return Intake(file_audit(sheets.where(F.col("part") == 0)), lines_by_header(records, "file_id", "row_no"))
