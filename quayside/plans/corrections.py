@@ -4,6 +4,8 @@ Each stored line remembers the correction that made it, and a cancelled line sta
 what keeps an old correction that arrives late from undoing a newer one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,19 @@ def _latest_per_line(corrections: DataFrame) -> DataFrame:
     return raw_snapshot(corrections).groupBy("line_id").agg(F.max_by(version, stamp).alias("version"))
 
 
-def with_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ids and cells that merging all these corrections would leave, for a job that keeps no raw table."""
+def with_corrections(
+    lines: DataFrame, corrections: DataFrame, clean: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The ids and cells that merging all these corrections would leave, for a job that keeps no raw table.
+
+    ``lines`` are raw or, given ``clean``, what that has made of the raw lines, each by itself. The amended lines then
+    go through it too, and no other line has to again.
+    """
     latest = materialize(_latest_per_line(corrections).select("line_id", "version.*"), "corrections")
-    untouched = raw_snapshot(raw).join(broadcast_if_small(latest.select("line_id")), "line_id", "left_anti")
-    return stacked(lines.select("line_id", *SHEET_COLUMNS) for lines in (untouched, latest.where(~F.col("cancelled"))))
+    amended = latest.where(~F.col("cancelled")).select("line_id", *SHEET_COLUMNS)
+    lines, amended = (raw_snapshot(lines), amended) if clean is None else (lines, clean(amended))
+    untouched = lines.join(broadcast_if_small(latest.select("line_id")), "line_id", "left_anti")
+    return stacked([untouched.select(*amended.columns), amended])
 
 
 @scratch_scope()

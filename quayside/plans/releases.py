@@ -13,6 +13,8 @@ rename a folder in one step, as HDFS and local ones do; on an object store, use
 """
 
 from collections.abc import Iterable
+from contextvars import copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import stacked
 from quayside.plans.corrections import with_corrections
 from quayside.plans.publishing import write_report
-from quayside.plans.report import derived_tables, report_tables, source_name
+from quayside.plans.report import derived_tables, report_tables, source_name, stored_lines
 from quayside.sources import files
 from quayside.sources.lookup import read_lookup
 from quayside.sources.scratch import materialize, scratch_scope
@@ -94,25 +96,46 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def release_as_received(spark: SparkSession, source: str, lookup: str | None, output: str) -> None:
-    """Release the thirteen tables of the report on a table of raw lines."""
-    tables = report_tables(read_shipments(spark, source), read_lookup(spark, lookup), source_name(source))
-    release(spark, tables, output)
+def release_as_received(
+    spark: SparkSession, source: str, lookup: str | None, output: str, classified: DataFrame | None = None
+) -> None:
+    """Release the thirteen tables of the report on a table of raw lines.
 
+    ``classified`` are the source's :func:`~quayside.plans.report.stored_lines`, if they are at hand.
+    """
+    raw, entries = read_shipments(spark, source), read_lookup(spark, lookup)
+    release(spark, report_tables(raw, entries, source_name(source), classified=classified), output)
+
+
+def release_corrected(
+    spark: SparkSession,
+    source: str,
+    corrections: str,
+    lookup: str | None,
+    output: str,
+    classified: DataFrame | None = None,
+) -> DataFrame:
+    """Follow a release with one on the corrected lines, and return the changed figures. The audit copy stays.
 
-def release_corrected(spark: SparkSession, source: str, corrections: str, lookup: str | None, output: str) -> DataFrame:
-    """Follow a release with one on the corrected lines, and return the changed figures. The audit copy stays."""
+    Given the ``classified`` lines of :func:`release_as_received`, only the amended lines are cleaned.
+    """
     raw, feed = read_shipments(spark, source), read_shipments(spark, corrections)
     finish_release(spark, output)
     old = released_figures(spark, output)
     with scratch_scope():
-        tables = derived_tables(with_corrections(raw, feed), read_lookup(spark, lookup), source_name(source))
-        release(spark, tables, output)
+        entries = materialize(read_lookup(spark, lookup), "lookup")
+        clean = partial(stored_lines, lookup=entries)
+        lines = clean(with_corrections(raw, feed)) if classified is None else with_corrections(classified, feed, clean)
+        release(spark, derived_tables(lines, entries, source_name(source)), output)
     return changed_figures(old, released_figures(spark, output))
 
 
 def report_release(spark: SparkSession, source: str, corrections: str, lookup: str | None, output: str) -> DataFrame:
     """Release the report as received and then as corrected, and return the figures that changed for its readers."""
     files.require(spark, corrections)
-    release_as_received(spark, source, lookup, output)
-    return release_corrected(spark, source, corrections, lookup, output)
+    # The compared figures belong to the caller's scratch scope, since they outlast the classified lines.
+    caller = copy_context()
+    with scratch_scope():
+        classified = stored_lines(read_shipments(spark, source), read_lookup(spark, lookup))
+        release_as_received(spark, source, lookup, output, classified)
+        return caller.run(release_corrected, spark, source, corrections, lookup, output, classified)

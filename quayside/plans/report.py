@@ -11,6 +11,7 @@ from quayside.functions.measures import SUMMARY_TOTALS
 from quayside.operators import commodities, models, suppliers, trends
 from quayside.operators.cleaning import raw_snapshot
 from quayside.operators.costing import avg_duty_pct
+from quayside.operators.frames import as_doubles
 from quayside.operators.lines import classified_lines, flagged_lines, valued_lines
 from quayside.plans.publishing import write_report
 from quayside.sources.csv_files import parse_csv_files
@@ -29,6 +30,9 @@ ASSUMPTIONS = (
     "All summaries are computed from the cleaned lines."
 )
 
+_SUMMED = (*SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL", "Duty_pct")
+_TIGHTLY_PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def run_notes(lines: DataFrame, source: str) -> DataFrame:
     """One row on where a report came from, what it assumes and the duty threshold behind its flags."""
@@ -46,10 +50,9 @@ def _notes(threshold: DataFrame, source: str) -> DataFrame:
 
 
 def summed_columns(classified: DataFrame) -> DataFrame:
-    """Store just the columns that the summaries and the duty threshold are made of, with their amounts still exact."""
+    """Just the columns that the summaries and the duty threshold are made of, with their amounts still exact."""
     groups = ("Year", "HS_CODE", "HSN_DESCRIPTION", "PARSED_MODEL", "SUPPLIER_IEC")
-    measures = (*SUMMARY_TOTALS.values(), "UNIT_PRICE_USD_FINAL", "Duty_pct")
-    return materialize(classified.select(*groups, *measures), "summed-columns")
+    return classified.select(*groups, *_SUMMED)
 
 
 def _code_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -82,12 +85,14 @@ def summary_tables(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         yield from tables.items()
 
 
-def derived_tables(
-    raw: DataFrame, lookup: DataFrame, source: str, date_formats: Sequence[str] = ()
-) -> Iterator[tuple[str, DataFrame]]:
-    """All tables of the report but the audit copy. The large one comes first, to be written during the rest."""
-    lookup = materialize(lookup, "lookup")
-    classified = classified_lines(valued_lines(raw, date_formats), lookup)
+def stored_lines(raw: DataFrame, lookup: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Clean and classify the lines once, and store them for all tables. The amounts that are summed stay exact."""
+    lines = classified_lines(valued_lines(raw, date_formats), lookup)
+    return materialize(as_doubles(lines, but=_SUMMED), "classified-lines", **_TIGHTLY_PACKED)
+
+
+def derived_tables(classified: DataFrame, lookup: DataFrame, source: str) -> Iterator[tuple[str, DataFrame]]:
+    """All tables of :func:`stored_lines`. The large one comes first, to be written during the rest."""
     summed = summed_columns(classified)
     threshold = materialize(avg_duty_pct(summed), "duty-threshold")
     yield "cleaned_shipments", flagged_lines(classified, threshold)
@@ -97,11 +102,18 @@ def derived_tables(
 
 
 def report_tables(
-    raw: DataFrame, lookup: DataFrame, source: str, date_formats: Sequence[str] = ()
+    raw: DataFrame,
+    lookup: DataFrame,
+    source: str,
+    date_formats: Sequence[str] = (),
+    classified: DataFrame | None = None,
 ) -> Iterator[tuple[str, DataFrame]]:
-    """All tables of the report with their names."""
+    """All tables of the report with their names. ``classified`` are the :func:`stored_lines`, if they are at hand."""
     yield "raw_snapshot", raw_snapshot(raw)
-    yield from derived_tables(raw, lookup, source, date_formats)
+    lookup = materialize(lookup, "lookup")
+    if classified is None:
+        classified = stored_lines(raw, lookup, date_formats)
+    yield from derived_tables(classified, lookup, source)
 
 
 def _publish(

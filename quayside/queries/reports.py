@@ -8,6 +8,7 @@ from quayside.plans import reconciliation, releases, report, review
 from quayside.plans.publishing import describe_report, write_report
 from quayside.queries import commodities, inputs, lines, models, suppliers, trends, upkeep
 from quayside.queries.inputs import LINES_SQL
+from quayside.sources.scratch import materialize
 from quayside.sources.store import Store
 
 
@@ -53,6 +54,7 @@ FROM typed"""
 def report_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five main summaries and check, measure by measure, that they add up to the cleaned lines."""
     classified = report.summed_columns(classify(inputs.valued(spark, data_dir), inputs.lookup(spark, data_dir)))
+    classified = materialize(classified, "summed-columns")
     tables = (table for table in report.summary_tables(classified) if table[0] in reconciliation.RECONCILED_TABLES)
     stored = write_report(tables, inputs.output_folder(spark, output))
     return as_doubles(reconciliation.report_reconciliation(classified, stored))

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.plans import releases
+from quayside.plans import releases, report
 from quayside.sources import files
 from quayside.sources.store import Store
 from tests.helpers import arrow_table, correction, line, rows, rows_on_disk
@@ -43,6 +43,30 @@ def test_a_corrected_release_takes_the_place_of_the_first(spark, tmp_path):
     assert read(output / "cleaned_shipments", "line_id") == [1, 3, 9]
 
 
+def test_two_releases_clean_each_version_of_a_line_once(spark, tmp_path, monkeypatch):
+    source, feed, output = (tmp_path / name for name in ("lines.parquet", "feed.parquet", "report"))
+    lines = [line(number, text="TRAY", value=100, duty=10 * number) for number in range(1, 6)]
+    changes = [correction(1, 5, "2024-02-01", text="TRAY", value=100, duty=0)]
+    pq.write_table(arrow_table("shipments", lines), source)
+    pq.write_table(arrow_table("shipment_corrections", changes), feed)
+    cleaned, valued_lines = spark.sparkContext.accumulator(0), report.valued_lines
+
+    def counted(batches):
+        for batch in batches:
+            cleaned.add(len(batch))
+            yield batch
+
+    def counted_lines(raw, date_formats):
+        return valued_lines(raw.mapInArrow(counted, raw.schema), date_formats)
+
+    monkeypatch.setattr(report, "valued_lines", counted_lines)
+    changed = releases.report_release(spark, str(source), str(feed), None, str(output))
+    assert cleaned.value == len(lines) + len(changes)
+    assert ("year_summary", "2021", "ALL", "restated", 650, 600) in rows(changed)
+    flagged = spark.read.parquet(str(output / "cleaned_shipments")).where("Duty_Exception")
+    assert rows(flagged, "line_id") == [(3,), (4,)]
+
+
 def test_releasing_twice_doubles_nothing_and_deletes_nothing(spark, tmp_path):
     for _ in range(2):
         releases.release(spark, numbers(spark, 3), str(tmp_path))
