@@ -18,6 +18,9 @@ from quayside.sources.store import Store, UnbalancedError
 COMPACT_FILE_BYTES = 32 * 2**20
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A quarter's lines mostly lie in one or two files, which tasks can share only by whole row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 class Footprint(NamedTuple):
     """The data files that a reader of one year must open."""
@@ -37,7 +40,7 @@ def load_by_quarter(store: Store, valued: DataFrame, lookup: DataFrame) -> DataF
     The lines are cleaned in one pass, and a load reads only its own. Finished loads are skipped.
     """
     quarter = (F.year("received_at") * 10 + F.quarter("received_at")).alias("quarter")
-    lines = materialize(classified_lines(valued, lookup, quarter), "quarterly-loads", partition_by="quarter")
+    lines = materialize(classified_lines(valued, lookup, quarter), "quarterly-loads", "quarter", **_SMALL_ROW_GROUPS)
     # Without any line, one empty load still gives the table its columns.
     for (number,) in lines.select("quarter").distinct().orderBy("quarter").collect() or [(0,)]:
         if not store.has_applied(f"quarter-{number}"):
@@ -68,6 +71,8 @@ def _rewrite(store: Store, name: str, years: dict[int, Footprint]) -> None:
         stored.where(F.col("Year") == year).coalesce(max(1, footprint.size // TARGET_FILE_BYTES))
         for year, footprint in years.items()
     )
+    # Spark runs a union of nothing but single partitions as one task. A scan of no files keeps the years apart.
+    merged = merged.unionByName(stored.where(F.col("Year") > max(store.partitions(name))))
     expected = set(year_totals(stored.where(F.col("Year").isin(*years))).collect())
     with store.change() as change:
         found = set(year_totals(change.replace_partitions(name, merged, "Year")).collect())

@@ -146,6 +146,23 @@ def test_compaction_changes_no_line_and_leaves_compact_years_unwritten(loaded, t
     assert rows_on_disk(tmp_path) == 5 + 4
 
 
+def test_each_year_is_compacted_by_a_task_of_its_own(spark, store):
+    lines = [line(date=f"{year}-01-01", received=f"2022-0{month}-01") for year in (2019, 2020, 2021) for month in "14"]
+    compaction.load_by_quarter(store, valued(spark, lines), hsn_lookup(spark))
+    with stages_run(spark) as stages:
+        files = compaction.compact(store)
+    assert rows(files, "files_before", "files_after") == [(2, 1)] * 3
+    assert [stage.numTasks() for stage in stages if stage.outputRecords()] == [3]
+
+
+def test_a_large_load_is_shared_between_tasks(spark, store):
+    draw = random.Random(5)
+    lines = [line(port_code=draw.randbytes(2000).hex()) for _ in range(4000)]
+    compaction.load_by_quarter(store, valued(spark, lines).coalesce(1), hsn_lookup(spark))
+    assert store.read(CLASSIFIED_LINES).count() == len(lines)
+    assert compaction.footprints(store)[2021].files >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_compaction_that_loses_a_line_never_becomes_visible(spark, loaded, monkeypatch):
     monkeypatch.setattr(compaction, "stacked", lambda years: next(years).limit(3))
     with pytest.raises(UnbalancedError, match="2021"):
