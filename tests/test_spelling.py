@@ -5,10 +5,11 @@ from itertools import combinations
 
 import pytest
 
+from quayside.operators import joins
 from quayside.operators.similarity import nearest_coded_model
 from quayside.operators.spelling import model_families
 from quayside.queries import inputs
-from tests.helpers import assert_same_rows, line, rows, valued
+from tests.helpers import assert_same_rows, line, rows, stages_run, valued
 
 
 def one_edit_apart(first, second):
@@ -71,6 +72,17 @@ def test_nearest_models_agree_with_comparing_all_pairs(lines, tolerance, models_
         assert code == min(codes[match], key=lambda candidate: (-codes[match][candidate], candidate))
 
 
+def test_keys_that_no_model_seeks_are_not_shuffled(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    draw = random.Random(2)
+    models = ["".join(draw.choices("ABEFGHJKLMNOPRSTVWXYZ", k=60)) for _ in range(300)]
+    lines = valued(spark, [*(line(text=model, code=1) for model in models), line(text=models[0][:42])])
+    with stages_run(spark) as stages:
+        assert rows(nearest_coded_model(lines), "matched_model") == [(models[0],)]
+    # Each model has some 60 trigrams, and over 400 pairs of them as keys.
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 200 * len(models)
+
+
 def test_very_long_models_are_compared_in_full(spark):
     # These letters cannot spell QTY or a currency, which would end the model early.
     model = "".join(random.Random(14).choices("ABEFGHJKLMNOPRSTVWXYZ", k=10_000)) + "7"
