@@ -2,10 +2,15 @@
 
 import pytest
 
+from quayside.operators.lines import classified_lines, valued_lines
+from quayside.plans import review
 from quayside.sources import xlsx
+from quayside.sources.lookup import hsn_lookup
+from quayside.sources.scratch import materialize
 from quayside.sources.settings import default_setting
+from quayside.sources.store import Store
 from quayside.sources.workbooks import parse_workbooks
-from tests.helpers import at, rows, table
+from tests.helpers import at, line, raw, rows, stages_run, table
 from tests.workbook_builder import workbook
 
 
@@ -41,3 +46,41 @@ def test_a_setting_lasts_until_its_last_user_ends_and_yields_to_the_session(spar
         assert spark.conf.get(key) == "7"
     assert spark.conf.get(key) == "7"
     spark.conf.unset(key)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path))
+
+
+@pytest.fixture
+def history(spark):
+    """Lines of ten years in mixed order."""
+    return raw(spark, [line(date=f"{2010 + number % 10}-01-01", code=8215, value=1) for number in range(100)])
+
+
+def memory_of_line_writes(stages):
+    """The most MiB that Spark gave the tasks of a stage that wrote the history, per task."""
+    writes = [stage for stage in stages if stage.outputRecords() == 100]
+    return max(stage.peakExecutionMemory() // stage.numTasks() // 2**20 for stage in writes)
+
+
+@pytest.fixture
+def memory_of_lookup(spark, history):
+    """What a task needs to classify the lines and write them as they come."""
+    with stages_run(spark) as stages:
+        materialize(classified_lines(valued_lines(history), hsn_lookup(spark)), "lines")
+    return memory_of_line_writes(stages)
+
+
+def test_cleaned_lines_are_stored_by_year_without_being_held(spark, store, history, memory_of_lookup):
+    with stages_run(spark) as stages:
+        stored = review.store_cleaned_lines(store, history, hsn_lookup(spark))
+    assert rows(stored.groupBy("Year").count()) == [(year, 10) for year in range(2010, 2020)]
+    assert memory_of_line_writes(stages) <= memory_of_lookup
+
+
+def test_a_task_with_more_years_than_open_files_loses_no_line(spark, store):
+    lines = raw(spark, [line(date=f"{1980 + number % 40}-01-01") for number in range(120)]).coalesce(1)
+    stored = review.store_cleaned_lines(store, lines, hsn_lookup(spark))
+    assert rows(stored.groupBy("Year").count()) == [(year, 3) for year in range(1980, 2020)]
