@@ -3,7 +3,7 @@
 import pytest
 
 from quayside.operators.lines import classified_lines, valued_lines
-from quayside.plans import review
+from quayside.plans import refresh, review
 from quayside.sources import xlsx
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.scratch import materialize
@@ -84,3 +84,10 @@ def test_a_task_with_more_years_than_open_files_loses_no_line(spark, store):
     lines = raw(spark, [line(date=f"{1980 + number % 40}-01-01") for number in range(120)]).coalesce(1)
     stored = review.store_cleaned_lines(store, lines, hsn_lookup(spark))
     assert rows(stored.groupBy("Year").count()) == [(year, 3) for year in range(1980, 2020)]
+
+
+def test_a_load_is_appended_without_being_held(spark, store, history, memory_of_lookup):
+    with stages_run(spark) as stages:
+        refresh.apply_load(store, 1, history, hsn_lookup(spark))
+    assert rows(store.read(refresh.YEAR_SUMMARY), "GrandTotal_INR") == [(10,)] * 10
+    assert memory_of_line_writes(stages) <= memory_of_lookup
