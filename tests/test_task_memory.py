@@ -3,7 +3,7 @@
 import pytest
 
 from quayside.operators.lines import classified_lines, valued_lines
-from quayside.plans import refresh, review
+from quayside.plans import lookup_upkeep, refresh, review
 from quayside.sources import xlsx
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.scratch import materialize
@@ -91,3 +91,13 @@ def test_a_load_is_appended_without_being_held(spark, store, history, memory_of_
         refresh.apply_load(store, 1, history, hsn_lookup(spark))
     assert rows(store.read(refresh.YEAR_SUMMARY), "GrandTotal_INR") == [(10,)] * 10
     assert memory_of_line_writes(stages) <= memory_of_lookup
+
+
+def test_a_history_is_stored_and_restated_without_being_held(spark, store, history, memory_of_lookup):
+    lookup = hsn_lookup(spark)
+    unlisted = classified_lines(valued_lines(history), lookup.where("HS_CODE <> '8215'"))
+    with stages_run(spark) as stages:
+        lookup_upkeep.store_classified_lines(store, unlisted)
+        lookup_upkeep.reclassify(store, lookup)
+    assert rows(store.read(lookup_upkeep.CLASSIFIED_LINES), "SUB_CATEGORY") == [("Cutlery",)] * 100
+    assert memory_of_line_writes(stages) <= memory_of_lookup
