@@ -126,7 +126,7 @@ def release_corrected(
         entries = materialize(read_lookup(spark, lookup), "lookup")
         clean = partial(stored_lines, lookup=entries)
         lines = clean(with_corrections(raw, feed)) if classified is None else with_corrections(classified, feed, clean)
-        release(spark, derived_tables(lines, entries, source_name(source)), output)
+        release(spark, derived_tables(lines, entries, source_name(source), stored=True), output)
     return changed_figures(old, released_figures(spark, output))
 
 

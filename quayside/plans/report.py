@@ -86,14 +86,19 @@ def summary_tables(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 
 def stored_lines(raw: DataFrame, lookup: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Clean and classify the lines once, and store them for all tables. The amounts that are summed stay exact."""
+    """Clean and classify the lines once, and store them for several reports. The summed amounts stay exact."""
     lines = classified_lines(valued_lines(raw, date_formats), lookup)
     return materialize(as_doubles(lines, but=_SUMMED), "classified-lines", **_TIGHTLY_PACKED)
 
 
-def derived_tables(classified: DataFrame, lookup: DataFrame, source: str) -> Iterator[tuple[str, DataFrame]]:
-    """All tables of :func:`stored_lines`. The large one comes first, to be written during the rest."""
-    summed = summed_columns(classified)
+def derived_tables(
+    classified: DataFrame, lookup: DataFrame, source: str, stored: bool = False
+) -> Iterator[tuple[str, DataFrame]]:
+    """All tables of the report but the audit copy. The large one comes first, to be written during the rest.
+
+    Unless the classified lines are ``stored`` already, their summed columns are stored for the summaries.
+    """
+    summed = summed_columns(classified) if stored else materialize(summed_columns(classified), "summed-columns")
     threshold = materialize(avg_duty_pct(summed), "duty-threshold")
     yield "cleaned_shipments", flagged_lines(classified, threshold)
     yield "lookup", lookup
@@ -111,9 +116,9 @@ def report_tables(
     """All tables of the report with their names. ``classified`` are the :func:`stored_lines`, if they are at hand."""
     yield "raw_snapshot", raw_snapshot(raw)
     lookup = materialize(lookup, "lookup")
-    if classified is None:
-        classified = stored_lines(raw, lookup, date_formats)
-    yield from derived_tables(classified, lookup, source)
+    stored = classified is not None
+    lines = classified if stored else classified_lines(valued_lines(raw, date_formats), lookup)
+    yield from derived_tables(lines, lookup, source, stored)
 
 
 def _publish(
