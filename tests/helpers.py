@@ -136,7 +136,9 @@ def stages_run(spark):
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages.extend(map(engine.statusStore().lastStageAttempt, sorted({one for job in jobs for one in job.stageIds})))
+    # In a long session, Spark soon forgets the stages that a job skipped.
+    known = filter(context.statusTracker().getStageInfo, sorted({one for job in jobs for one in job.stageIds}))
+    stages.extend(map(engine.statusStore().lastStageAttempt, known))
 
 
 def in_order(records):
