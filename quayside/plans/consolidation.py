@@ -26,7 +26,7 @@ from quayside.sources.lookup import read_lookup
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.sheets import MALFORMED_RECORDS, REJECTED_FILES, Intake, current_versions
 from quayside.sources.store import Store, UnbalancedError
-from quayside.sources.tables import read_shipments
+from quayside.sources.tables import rare_partitions_apart, read_shipments
 from quayside.sources.workbooks import parse_workbooks
 
 SET_ASIDE_ROWS = "set_aside_rows"
@@ -121,8 +121,9 @@ def consolidate(store: Store, table: DataFrame, workbooks: DataFrame, csv_files:
     rejected = stacked(
         intake.quarantine()[REJECTED_FILES].withColumn("channel", F.lit(channel)) for channel, intake in intakes.items()
     )
+    cleaned = rare_partitions_apart(_cleaned(rows.where(is_kept), lookup), "Year", source=read)
     with store.change() as change:
-        kept = change.replace(CLEANED_LINES, _cleaned(rows.where(is_kept), lookup), "Year")
+        kept = change.replace(CLEANED_LINES, cleaned, "Year")
         aside = change.replace(SET_ASIDE_ROWS, aside)
         change.replace(REJECTED_FILES, rejected)
         change.replace(MALFORMED_RECORDS, intakes["csv"].malformed)

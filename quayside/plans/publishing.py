@@ -12,6 +12,7 @@ from quayside.functions.measures import stored_sum
 from quayside.operators.frames import as_doubles, stacked
 from quayside.operators.ordering import by_landed_cost
 from quayside.sources.store import Store
+from quayside.sources.tables import rare_partitions_apart
 
 # Most report tables are small, so several are written at a time to keep the cluster busy.
 CONCURRENT_WRITES = 6
@@ -57,7 +58,9 @@ def write_report(
             change.drop(name)
 
         def write(name: str, rows: DataFrame) -> None:
-            change.replace(name, as_doubles(order_summary(rows, name)), _PARTITION_COLUMNS.get(name), fmt)
+            if partition_by := _PARTITION_COLUMNS.get(name):
+                rows = rare_partitions_apart(rows, partition_by)
+            change.replace(name, as_doubles(order_summary(rows, name)), partition_by, fmt)
 
         writes = [pool.submit(inheritable_thread_target(spark)(write), *table) for table in chain([first], named)]
         for pending in writes:

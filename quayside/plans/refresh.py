@@ -8,6 +8,7 @@ from quayside.operators.lines import classified_lines, flagged_lines, valued_lin
 from quayside.operators.trends import yoy_growth
 from quayside.plans.lookup_upkeep import CLASSIFIED_LINES
 from quayside.sources.store import Store
+from quayside.sources.tables import rare_partitions_apart
 
 YEAR_SUMMARY = "year_summary"
 SUMMARY_HISTORY = "year_summary_history"
@@ -25,8 +26,9 @@ def apply_load(store: Store, load_no: int, raw: DataFrame, lookup: DataFrame) ->
     load_id = f"load-{load_no}"
     if store.has_applied(load_id):
         return False
+    lines = classified_lines(valued_lines(raw), lookup)
     with store.change(load_id) as change:
-        added = change.append(CLASSIFIED_LINES, classified_lines(valued_lines(raw), lookup), "Year")
+        added = change.append(CLASSIFIED_LINES, rare_partitions_apart(lines, "Year"), "Year")
         years = added.groupBy("Year").agg(
             *summary_totals(), F.count("Duty_pct").alias("rated_lines"), F.sum("Duty_pct").alias("rate_sum")
         )

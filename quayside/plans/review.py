@@ -7,6 +7,7 @@ from quayside.functions.measures import or_zero, stored_sum
 from quayside.operators.lines import cleaned_data
 from quayside.schema import FIRST_YEAR
 from quayside.sources.store import Store
+from quayside.sources.tables import rare_partitions_apart
 
 CLEANED_LINES = "cleaned_shipments"
 
@@ -16,7 +17,7 @@ DIMENSIONS = {"code": "HS_CODE", "category": "MAIN_CATEGORY", "model": "PARSED_M
 def store_cleaned_lines(store: Store, raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Store the cleaned table by ``Year`` and return it. Its amounts stay exact, so any analysis can start from it."""
     with store.change() as change:
-        return change.replace(CLEANED_LINES, cleaned_data(raw, lookup), "Year")
+        return change.replace(CLEANED_LINES, rare_partitions_apart(cleaned_data(raw, lookup), "Year"), "Year")
 
 
 def year_review(cleaned: DataFrame, year: int) -> DataFrame:

@@ -1,14 +1,17 @@
 """What a task holds in memory does not grow with the rows that pass through it."""
 
+from contextlib import contextmanager
+
 import pytest
 
-from quayside.operators.lines import classified_lines, valued_lines
-from quayside.plans import lookup_upkeep, refresh, review
+from quayside.operators.lines import classified_lines, cleaned_data, valued_lines
+from quayside.plans import consolidation, lookup_upkeep, publishing, refresh, review
 from quayside.sources import xlsx
 from quayside.sources.lookup import hsn_lookup
 from quayside.sources.scratch import materialize
 from quayside.sources.settings import default_setting
 from quayside.sources.store import Store
+from quayside.sources.tables import rare_partitions_apart
 from quayside.sources.workbooks import parse_workbooks
 from tests.helpers import at, line, raw, rows, stages_run, table
 from tests.workbook_builder import workbook
@@ -101,3 +104,58 @@ def test_a_history_is_stored_and_restated_without_being_held(spark, store, histo
         lookup_upkeep.reclassify(store, lookup)
     assert rows(store.read(lookup_upkeep.CLASSIFIED_LINES), "SUB_CATEGORY") == [("Cutlery",)] * 100
     assert memory_of_line_writes(stages) <= memory_of_lookup
+
+
+@pytest.fixture
+def mistyped_history(spark):
+    """The lines of one task. The first 30 have wrong years, made up for the test, and 3,000 of three years follow."""
+    years = [*range(1960, 1990), *[2021, 2022, 2023] * 1000]
+    lines = [line(date=f"{year}-01-01", iec=str(number), code=8215, value=1) for number, year in enumerate(years)]
+    return materialize(raw(spark, lines).coalesce(1), "history")
+
+
+@contextmanager
+def holding_at_most(spark, n_rows):
+    """Fail if a task in the block sorts more rows than this: Spark is told to spill them, and nothing may spill."""
+    conf, key = spark.sparkContext._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf.set(key, str(n_rows))
+    try:
+        with stages_run(spark) as stages:
+            yield
+    finally:
+        conf.remove(key)
+    assert sum(stage.diskBytesSpilled() for stage in stages) == 0
+
+
+def test_mistyped_years_do_not_make_a_task_hold_its_load(spark, store, mistyped_history):
+    with holding_at_most(spark, 500):
+        refresh.apply_load(store, 1, mistyped_history, hsn_lookup(spark))
+    assert rows(store.read(refresh.YEAR_SUMMARY), "GrandTotal_INR") == [(1,)] * 30 + [(1000,)] * 3
+    assert rows(refresh.cleaned_lines(store)) == rows(cleaned_data(mistyped_history, hsn_lookup(spark)))
+
+
+@pytest.mark.parametrize("n_nulls", [1, 50])
+def test_setting_rare_partitions_apart_keeps_nulls_and_equal_rows(spark, n_nulls):
+    parts = spark.range(80 + n_nulls).selectExpr("if(id < 80, id % 40, NULL) AS part")
+    assert rows(rare_partitions_apart(parts, "part")) == rows(parts)
+
+
+def test_mistyped_years_do_not_make_a_task_hold_its_cleaned_lines(spark, store, mistyped_history):
+    with holding_at_most(spark, 500):
+        stored = review.store_cleaned_lines(store, mistyped_history, hsn_lookup(spark))
+    assert rows(stored) == rows(cleaned_data(mistyped_history, hsn_lookup(spark)))
+
+
+def test_mistyped_years_do_not_make_a_task_hold_its_published_lines(spark, tmp_path, mistyped_history):
+    cleaned = cleaned_data(mistyped_history, hsn_lookup(spark))
+    with holding_at_most(spark, 500):
+        report = publishing.write_report({"cleaned_shipments": cleaned}, str(tmp_path))
+    assert rows(report.read("cleaned_shipments"), "line_id", "Year") == rows(cleaned, "line_id", "Year")
+
+
+def test_mistyped_years_do_not_make_a_task_hold_its_consolidated_lines(spark, store, mistyped_history):
+    no_files = table(spark, "workbook_files", []), table(spark, "csv_files", [])
+    with holding_at_most(spark, 500):
+        consolidation.consolidate(store, mistyped_history, *no_files, hsn_lookup(spark))
+    expected = rows(valued_lines(mistyped_history), "line_id", "Year")
+    assert rows(store.read(review.CLEANED_LINES), "line_id", "Year") == expected
