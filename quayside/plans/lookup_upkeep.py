@@ -8,6 +8,7 @@ from quayside.operators.classification import classify, subheading
 from quayside.operators.frames import line_key
 from quayside.schema import LOOKUP_ATTRIBUTES
 from quayside.sources.store import Store
+from quayside.sources.tables import rare_partitions_apart
 
 LOOKUP = "lookup"
 REJECTED_EDITS = "rejected_edits"
@@ -78,7 +79,7 @@ def stored_lookup(store: Store) -> DataFrame:
 def store_classified_lines(store: Store, lines: DataFrame) -> None:
     """Store classified lines by year, as the history that :func:`reclassify` restates."""
     with store.change() as change:
-        change.replace(CLASSIFIED_LINES, lines, "Year")
+        change.replace(CLASSIFIED_LINES, rare_partitions_apart(lines, "Year"), "Year")
 
 
 def _control_totals(lines: DataFrame) -> Row:

@@ -140,6 +140,14 @@ def test_setting_rare_partitions_apart_keeps_nulls_and_equal_rows(spark, n_nulls
     assert rows(rare_partitions_apart(parts, "part")) == rows(parts)
 
 
+def test_mistyped_years_do_not_make_a_task_hold_its_history(spark, store, mistyped_history):
+    lines, lookup = valued_lines(mistyped_history), hsn_lookup(spark)
+    with holding_at_most(spark, 500):
+        lookup_upkeep.store_classified_lines(store, classified_lines(lines, lookup.where("HS_CODE <> '8215'")))
+        lookup_upkeep.reclassify(store, lookup)
+    assert rows(store.read(lookup_upkeep.CLASSIFIED_LINES)) == rows(classified_lines(lines, lookup))
+
+
 def test_mistyped_years_do_not_make_a_task_hold_its_cleaned_lines(spark, store, mistyped_history):
     with holding_at_most(spark, 500):
         stored = review.store_cleaned_lines(store, mistyped_history, hsn_lookup(spark))
