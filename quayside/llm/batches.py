@@ -22,6 +22,12 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         lengths = pc.binary_length(batch["text"]).to_numpy()
         for start, stop in runs((np.cumsum(lengths, dtype=np.int64) - lengths) // BATCH_BYTES):
             yield batch.slice(start, stop - start)
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Give the memory of freed Arrow arrays back to the system. A worker would keep it, even idle between stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

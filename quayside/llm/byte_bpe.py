@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from quayside.llm.batches import end_to_end, int_lists, per_worker, small_batches
+from quayside.llm.batches import end_to_end, int_lists, per_worker, release_freed_memory, small_batches
 from quayside.llm.columns import doc_id, whole_text
 from quayside.llm.transducer import Transducer, Utf8Stream
 from quayside.llm.word_cache import WordCache
@@ -90,6 +90,8 @@ def _codec(rows: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Cal
 def _encoded(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         yield batch.drop_columns("text").append_column("ids", codec.encode(batch["text"]))
+        # Each batch leaves a freed copy of the word cache behind.
+        release_freed_memory()
 
 
 def _decoded(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
